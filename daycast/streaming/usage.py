@@ -1,0 +1,42 @@
+"""Clean events and user features from usage data as it arrives."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from daycast.columns import EVENT_TIME, LABEL, ROW_ID, SESSION, USER
+from daycast.operators.events import clean_events
+from daycast.operators.joins import align_by_key, broadcast_if_small
+from daycast.operators.sessions import GAP_FEATURES, gap_stats
+from daycast.operators.user_features import usage_aggregates, with_known_user
+from daycast.sources.csv_lines import check_lines, rejected_lines, valid_rows
+from daycast.sources.deliveries import USAGE_LAYOUT
+from daycast.sources.outputs import Outputs, UpsertTable
+from daycast.streaming.sinks import append_to_table, for_each_batch
+
+
+def clean_delivered_lines(lines: DataFrame, outputs: Outputs, every: str | None = None) -> list[StreamingQuery]:
+    """Append first-day events to ``clean_events`` and invalid lines to ``rejected_lines``. No state is kept."""
+    checked = check_lines(lines, USAGE_LAYOUT)
+    return [
+        append_to_table(clean_events(valid_rows(checked)), outputs, "clean_events", every),
+        append_to_table(rejected_lines(checked), outputs, "rejected_lines", every),
+    ]
+
+
+def usage_features_table(outputs: Outputs) -> UpsertTable:
+    return UpsertTable(outputs.path("usage_features"), [USER])
+
+
+def maintain_usage_features(events: DataFrame, outputs: Outputs, every: str | None = None) -> StreamingQuery:
+    """Keep each user's first-day usage features current, however late or out of order events arrive."""
+    archive = UpsertTable(outputs.path("first_day_events"), [USER, ROW_ID])
+
+    def refresh(batch: DataFrame, batch_no: int) -> None:
+        touched = broadcast_if_small(archive.upsert(batch, batch_no).select(USER).distinct())
+        known = archive.read(batch.sparkSession, matching=touched)
+        blocks = [usage_aggregates(known).drop("subscriber_mean"), gap_stats(known).drop("gaps")]
+        usage_features_table(outputs).upsert(align_by_key(blocks, [USER]).fillna(0.0, GAP_FEATURES), batch_no)
+
+    needed = [USER, ROW_ID, SESSION, EVENT_TIME, "feature_name", "usage_duration", "accepted", LABEL]
+    first_day = with_known_user(clean_events(events)).select(*needed)
+    return for_each_batch(first_day, outputs, "usage_features", every, refresh, mode="append")
