@@ -17,7 +17,6 @@ from daycast.operators.forecasts import (
     with_store_forecast,
 )
 from daycast.operators.panel import STORE_CODES, learn_store_codes, with_store_features
-from daycast.storage import checkpoint
 
 OFFSET_FEATURES = (STORE, CATEGORY, PROMOTION, *STORE_CODES)
 
@@ -68,7 +67,7 @@ def fit_hierarchy(
     minimize squared error, for which one row with the mean offset and a weight does the work of them all.
     Any other MLlib regressor, given as ``learner``, sees the single rows.
     """
-    codes = checkpoint(learn_store_codes(stores, rows))
+    codes = learn_store_codes(stores, rows)
     residuals = store_residuals(rows, _category_forecasts(category, design)).dropna(subset=["residual"])
     keys, weight = [ROW_ID], None
     if learner is None:

@@ -23,10 +23,10 @@ RESIDUAL_PART = "residual_forecast"
 FORECAST = "forecast"
 
 
-def boosted_regressor(trees: int = 20, depth: int = 6, learning_rate: float = 0.2) -> GBTRegressor:
-    """The default learner for residuals and store offsets."""
+def boosted_regressor(trees: int = 8, depth: int = 8, learning_rate: float = 0.3) -> GBTRegressor:
+    """The default learner for residuals and offsets. Telling ids apart takes depth and bins, not many trees."""
     return GBTRegressor(
-        maxIter=trees, maxDepth=depth, stepSize=learning_rate, maxBins=128, minInstancesPerNode=5, seed=0
+        maxIter=trees, maxDepth=depth, stepSize=learning_rate, maxBins=256, minInstancesPerNode=5, seed=0
     )
 
 

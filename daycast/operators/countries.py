@@ -9,6 +9,20 @@ from daycast.operators.quantiles import QUARTILES, tier_of
 
 GDP_YEAR = 2020
 
+# Starting content of the overrides table, as country, manual tier and alias: countries that the public
+# GDP series has no figure for, or that app stores name differently.
+DEFAULT_OVERRIDES = (
+    ("Bosnia & Herzegovina", 2, None),
+    ("Congo - Brazzaville", 0, None),
+    ("Eritrea", 0, None),
+    ("Hong Kong (China)", None, "Hong Kong"),
+    ("Macedonia", 2, None),
+    ("Myanmar (Burma)", None, "Myanmar"),
+    ("Taiwan", 3, None),
+    ("Venezuela", 0, None),
+    ("Yemen", 0, None),
+)
+
 
 def computed_tiers(gdp: DataFrame, year: int = GDP_YEAR) -> DataFrame:
     """Each entity's quartile of GDP per head, 0 to 3. The window holds one row per country."""

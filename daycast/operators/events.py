@@ -48,6 +48,12 @@ def clean_events(events: DataFrame, window_minutes: int = MINUTES_PER_DAY) -> Da
     return with_elapsed_hours(events.where(all_of(cleaning_rules(window_minutes).values())))
 
 
+def discarded_events(events: DataFrame, window_minutes: int = MINUTES_PER_DAY) -> DataFrame:
+    """The other events, with their elapsed hours and the first rule that they fail as ``rule_name``."""
+    failures = [F.when(~rule.eqNullSafe(True), name) for name, rule in cleaning_rules(window_minutes).items()]
+    return with_elapsed_hours(events).withColumn("rule_name", F.coalesce(*failures)).dropna(subset=["rule_name"])
+
+
 def late_converter_events(events: DataFrame, window_minutes: int = MINUTES_PER_DAY) -> DataFrame:
     """Events of any time whose subscription came after the observation window."""
     late = events.where(_minutes_to(SUBSCRIPTION_TIME) > window_minutes)

@@ -73,6 +73,11 @@ def with_trend(series: DataFrame, dates: DataFrame) -> DataFrame:
     return series.join(F.broadcast(dates), DATE).select(*series.columns, TREND)
 
 
+def with_trend_powers(df: DataFrame, order: int) -> DataFrame:
+    """Add ``trend_2`` up to ``trend_<order>``, for fitting curved trends with a linear learner."""
+    return df.select("*", *(F.pow(TREND, power).alias(f"{TREND}_{power}") for power in range(2, order + 1)))
+
+
 def with_future_trend(series: DataFrame, history_days: int) -> DataFrame:
     """Add ``horizon_step``, from 1, and the time index that carries on after ``history_days``."""
     steps = F.broadcast(date_index(series, "horizon_step"))
@@ -89,7 +94,7 @@ def with_residual_features(series: DataFrame, tiers: DataFrame) -> DataFrame:
 def learn_store_codes(stores: DataFrame, history: DataFrame) -> DataFrame:
     """Ordinal codes for the text attributes of the stores that occur in ``history``."""
     active = stores.join(history.select(STORE).distinct(), STORE, "left_semi")
-    return learn_ordinal_codes(active, STORE_TEXT_ATTRIBUTES, STORE)
+    return checkpoint(learn_ordinal_codes(active, STORE_TEXT_ATTRIBUTES, STORE))
 
 
 def with_store_features(df: DataFrame, stores: DataFrame, codes: DataFrame) -> DataFrame:

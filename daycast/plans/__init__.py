@@ -1,6 +1,21 @@
 """Runnable jobs.
 
-Every job takes a session and the folder of the input tables, and returns its main result. Jobs that
-also write tables or models take an ``output_dir``; without one they use a new folder under
-``spark.checkpoint.dir``.
+Every job takes a session and the folder of its input, and returns its main result. Jobs that also write
+tables or models take an ``output_dir``; without one they use a new folder under ``spark.checkpoint.dir``.
 """
+
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+JOBS: dict[str, Callable[..., DataFrame]] = {}
+
+
+def job(function: Callable[..., DataFrame] | None = None, *, stores_result: bool = False):
+    """Offer a function on the command line. ``stores_result`` says that it writes what it returns."""
+    if function is None:
+        return partial(job, stores_result=stores_result)
+    function.stores_result = stores_result
+    JOBS[function.__name__] = function
+    return function

@@ -7,7 +7,7 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daycast.columns import CATEGORY, DATE, ROW_ID, SALES, SPLIT, STORE
+from daycast.columns import CATEGORY, DATE, SALES, SPLIT, STORE
 from daycast.functions.metrics import forecast_errors, named
 from daycast.models.hierarchy import fit_hierarchy
 from daycast.models.hybrid import FORECAST, TREND_PART, fit_hybrid
@@ -17,6 +17,7 @@ from daycast.operators.forecasts import CATEGORY_FORECAST, STORE_FORECAST
 from daycast.operators.joins import broadcast_if_small
 from daycast.operators.ordering import with_row_number
 from daycast.operators.splits import time_split
+from daycast.plans import job
 from daycast.plans.forecasts import STORE_COLUMNS
 from daycast.plans.sales import category_daily_mean, sales_history
 from daycast.sources.outputs import Outputs
@@ -52,6 +53,7 @@ def _overlay(predicted: DataFrame, *ids: str) -> DataFrame:
     )
 
 
+@job
 def actual_fit_forecast(
     spark: SparkSession, input_dir: str, *, train_end: date = TRAIN_END, val_start: date = VAL_START
 ) -> DataFrame:
@@ -65,6 +67,7 @@ def actual_fit_forecast(
     return _overlay(model.transform(days, FORECAST).join(broadcast_if_small(numbers), CATEGORY), "category_no")
 
 
+@job
 def sales_forecast_backtest(
     spark: SparkSession,
     input_dir: str,
@@ -98,6 +101,7 @@ def sales_forecast_backtest(
     )
 
 
+@job
 def store_forecast_backtest(
     spark: SparkSession,
     input_dir: str,
@@ -128,6 +132,7 @@ def store_forecast_backtest(
     )
 
 
+@job
 def rolling_origin_backtest(
     spark: SparkSession, input_dir: str, *, cutoffs: Sequence[date] = MONTH_ENDS, horizon_days: int = 28
 ) -> DataFrame:
@@ -135,12 +140,14 @@ def rolling_origin_backtest(
     return rolling_origin_errors(sales_history(spark, input_dir).series, cutoffs, horizon_days)
 
 
+@job
 def forecast_metrics_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score the planners' logged forecasts against daily mean sales, and rank the categories, best first."""
     daily = category_daily_mean(spark, input_dir).join(_planner_forecasts(spark, input_dir), [CATEGORY, DATE])
     return forecasts.error_report(daily, CATEGORY_FORECAST)
 
 
+@job
 def store_residuals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure how far each sales row fell short of the planners' forecast for its category and day."""
     history = read_table(spark, input_dir, "sales_history")
@@ -148,6 +155,7 @@ def store_residuals(spark: SparkSession, input_dir: str) -> DataFrame:
     return residuals.select(ROW_ID, STORE, CATEGORY, DATE, CATEGORY_FORECAST, SALES, "residual")
 
 
+@job
 def store_forecast_from_residuals(
     spark: SparkSession, input_dir: str, *, train_end: date = TRAIN_END, val_start: date = VAL_START
 ) -> DataFrame:
@@ -155,6 +163,7 @@ def store_forecast_from_residuals(
     return forecasts.forecast_by_mean_offset(store_residuals(spark, input_dir), train_end, val_start)
 
 
+@job
 def approx_store_error_medians(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate each store's median sales, forecast and absolute error, in one pass over its many rows."""
     return forecasts.approx_store_medians(store_residuals(spark, input_dir))

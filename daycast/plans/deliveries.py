@@ -9,6 +9,7 @@ from daycast.operators.countries import GDP_YEAR
 from daycast.operators.events import clean_events, cleaning_rules
 from daycast.operators.rows import filter_loss, last_row_per_key
 from daycast.operators.user_features import feature_table
+from daycast.plans import job
 from daycast.plans.usage import tier_lookup
 from daycast.sources.csv_lines import check_lines, rejected_lines, valid_rows
 from daycast.sources.deliveries import INDICATOR_LAYOUT, USAGE_LAYOUT, check_sales_lines
@@ -21,6 +22,7 @@ def _checked_usage(spark: SparkSession, input_dir: str) -> DataFrame:
     return check_lines(read_table(spark, input_dir, "usage_csv_lines"), USAGE_LAYOUT)
 
 
+@job(stores_result=True)
 def read_usage_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type the lines of a usage delivery and write the valid ones as ``delivered_events``."""
     with cached(_checked_usage(spark, input_dir)) as checked:
@@ -30,6 +32,7 @@ def read_usage_csv(spark: SparkSession, input_dir: str, output_dir: str | None =
     return written["delivered_events"]
 
 
+@job(stores_result=True)
 def read_indicator_csv(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, year: int = GDP_YEAR
 ) -> DataFrame:
@@ -43,6 +46,7 @@ def read_indicator_csv(
     return written["gdp_per_head"]
 
 
+@job(stores_result=True)
 def read_sales_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type the lines of a sales delivery and write them as ``sales_train`` and ``sales_test``.
 
@@ -60,6 +64,7 @@ def read_sales_csv(spark: SparkSession, input_dir: str, output_dir: str | None =
     return written["sales_train"].unionByName(written["sales_test"], allowMissingColumns=True)
 
 
+@job(stores_result=True)
 def usage_csv_to_features(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the user feature table from a usage delivery, in which line order says what came first.
 
@@ -74,6 +79,7 @@ def usage_csv_to_features(spark: SparkSession, input_dir: str, output_dir: str |
     return written["delivered_features"]
 
 
+@job(stores_result=True)
 def merge_sales_delivery(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, delivery_no: int = 1
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from daycast.models.hybrid import FORECAST, RESIDUAL_PART, TREND_PART, fit_hybri
 from daycast.models.trend import fit_trend
 from daycast.operators.forecasts import CATEGORY_FORECAST, STORE_FORECAST, STORE_OFFSET
 from daycast.operators.panel import TREND, with_residual_features
+from daycast.plans import job
 from daycast.plans.sales import sales_history
 from daycast.sources.outputs import Outputs
 from daycast.sources.tables import read_table
@@ -18,6 +19,7 @@ _CATEGORY_COLUMNS = (CATEGORY, DATE, TREND_PART, RESIDUAL_PART, FORECAST)
 STORE_COLUMNS = (ROW_ID, STORE, CATEGORY, DATE, CATEGORY_FORECAST, STORE_OFFSET, STORE_FORECAST)
 
 
+@job
 def trend_fit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit a line to each category's daily sales, and return its value and residual on every day.
 
@@ -32,6 +34,7 @@ def trend_fit(spark: SparkSession, input_dir: str, output_dir: str | None = None
     return days.join(model.table, CATEGORY).withColumns(line).select(CATEGORY, DATE, TREND, SALES, *line)
 
 
+@job
 def polynomial_trend_forecast(spark: SparkSession, input_dir: str, *, order: int = 2) -> DataFrame:
     """Extend each category's polynomial trend over the horizon."""
     history = sales_history(spark, input_dir)
@@ -42,6 +45,7 @@ def polynomial_trend_forecast(spark: SparkSession, input_dir: str, *, order: int
     return forecast.select(CATEGORY, DATE, TREND, "degree", FORECAST)
 
 
+@job
 def linear_hybrid_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
     """Forecast each category as its trend plus weekday and promotion effects: the bar for the trees."""
     history = sales_history(spark, input_dir)
@@ -50,6 +54,7 @@ def linear_hybrid_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
     return forecast.dropna(subset=[FORECAST]).select(*_CATEGORY_COLUMNS)
 
 
+@job
 def hybrid_fit(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, learner: Estimator | None = None
 ) -> DataFrame:
@@ -72,6 +77,7 @@ def hybrid_fit(
     )
 
 
+@job(stores_result=True)
 def hybrid_forecast(
     spark: SparkSession,
     input_dir: str,
@@ -79,21 +85,28 @@ def hybrid_forecast(
     *,
     learner: Estimator | None = None,
     order: int = 1,
+    reuse_dir: str | None = None,
 ) -> DataFrame:
     """Forecast each category's mean daily sales over the horizon; null for a category without history.
 
-    Writes ``category_forecasts``. Saves ``category_model`` with the ``sales_tiers`` that it expects.
+    Writes ``category_forecasts``, and saves ``category_model`` with the ``sales_tiers`` that it expects.
+    With ``reuse_dir``, the output folder of such a run, that run's model is applied and nothing is fitted.
     """
     outputs, history = Outputs(spark, output_dir), sales_history(spark, input_dir)
-    tiers = history.tiers()
-    model = fit_hybrid(with_residual_features(history.series, tiers), learner, order)
-    model.save(outputs.path("category_model"))
+    if reuse_dir:
+        earlier = Outputs(spark, reuse_dir)
+        tiers, model = earlier.read("sales_tiers"), HybridModel.load(spark, earlier.path("category_model"))
+    else:
+        tiers = history.tiers()
+        model = fit_hybrid(with_residual_features(history.series, tiers), learner, order)
+        model.save(outputs.path("category_model"))
+        outputs.write("sales_tiers", tiers)
 
-    future = history.future_series(read_table(spark, input_dir, "sales_horizon"))
-    forecasts = model.transform(with_residual_features(future, tiers)).select(*_CATEGORY_COLUMNS)
-    return outputs.write_all(category_forecasts=forecasts, sales_tiers=tiers)["category_forecasts"]
+    future = with_residual_features(history.future_series(read_table(spark, input_dir, "sales_horizon")), tiers)
+    return outputs.write("category_forecasts", model.transform(future).select(*_CATEGORY_COLUMNS))
 
 
+@job(stores_result=True)
 def hierarchy_forecast(
     spark: SparkSession,
     input_dir: str,
@@ -101,19 +114,25 @@ def hierarchy_forecast(
     *,
     category_learner: Estimator | None = None,
     store_learner: Estimator | None = None,
+    reuse_dir: str | None = None,
 ) -> DataFrame:
     """Forecast every horizon row of a listed store as its category's forecast minus the store's offset.
 
-    Writes ``store_forecasts``. Saves ``store_model``, which holds all three stages and the store codes,
-    with the ``sales_tiers`` that it expects.
+    Writes ``store_forecasts``, and saves ``store_model``, which holds all three stages and the store codes,
+    with the ``sales_tiers`` that it expects. ``reuse_dir`` works as in ``hybrid_forecast``.
     """
     outputs, history = Outputs(spark, output_dir), sales_history(spark, input_dir)
     stores, horizon = read_table(spark, input_dir, "stores"), read_table(spark, input_dir, "sales_horizon")
-    tiers = history.tiers()
-    design = with_residual_features(history.series, tiers)
-    model = fit_hierarchy(fit_hybrid(design, category_learner), history.rows, design, stores, store_learner)
-    model.save(outputs.path("store_model"))
+    if reuse_dir:
+        earlier = Outputs(spark, reuse_dir)
+        tiers, model = earlier.read("sales_tiers"), HierarchyModel.load(spark, earlier.path("store_model"))
+    else:
+        tiers = history.tiers()
+        design = with_residual_features(history.series, tiers)
+        model = fit_hierarchy(fit_hybrid(design, category_learner), history.rows, design, stores, store_learner)
+        model.save(outputs.path("store_model"))
+        outputs.write("sales_tiers", tiers)
 
     future = with_residual_features(history.future_series(horizon), tiers)
-    forecasts = model.transform(history.selling(horizon), future, stores).select(*STORE_COLUMNS)
-    return outputs.write_all(store_forecasts=forecasts, sales_tiers=tiers)["store_forecasts"]
+    forecasts = model.transform(history.selling(horizon), future, stores)
+    return outputs.write("store_forecasts", forecasts.select(*STORE_COLUMNS))

@@ -9,6 +9,7 @@ from daycast.operators import panel
 from daycast.operators.history import SalesHistory
 from daycast.operators.ordering import with_row_number
 from daycast.operators.panel import STORE_CODES, TIER, TREND
+from daycast.plans import job
 from daycast.sources.outputs import Outputs
 from daycast.sources.tables import read_table
 
@@ -18,12 +19,14 @@ def sales_history(spark: SparkSession, input_dir: str) -> SalesHistory:
     return SalesHistory(read_table(spark, input_dir, "sales_history"))
 
 
+@job
 def zero_selling_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the pairs of store and category whose sales add up to 0, numbered by category and store."""
     pairs = panel.zero_selling_pairs(read_table(spark, input_dir, "sales_history"))
     return with_row_number(pairs, "pair_no", [CATEGORY, STORE])
 
 
+@job
 def remove_zero_selling(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Drop the history of pairs that never sell, which would pull category means down.
 
@@ -34,6 +37,7 @@ def remove_zero_selling(spark: SparkSession, input_dir: str, output_dir: str | N
     return history.rows
 
 
+@job
 def remove_zero_selling_test(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Drop the horizon rows of pairs that never sold. Pairs without any history stay.
 
@@ -44,17 +48,20 @@ def remove_zero_selling_test(spark: SparkSession, input_dir: str, output_dir: st
     return history.selling(horizon)
 
 
+@job
 def category_daily_mean(spark: SparkSession, input_dir: str) -> DataFrame:
     """Average sales and promotions over the stores that reported, per category and day."""
     return panel.daily_means(read_table(spark, input_dir, "sales_history"))
 
 
+@job
 def category_sales_tier(spark: SparkSession, input_dir: str) -> DataFrame:
     """Sort the categories that sell into four equally large tiers of total sales."""
     pairs = panel.sales_totals(read_table(spark, input_dir, "sales_history"), panel.PAIR)
     return panel.sales_tiers(pairs.where(pairs.total_sales != 0), "total_sales")
 
 
+@job
 def store_features(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every sales row of a listed store that store's attributes, the text ones as ordinal codes.
 
@@ -67,6 +74,21 @@ def store_features(spark: SparkSession, input_dir: str, output_dir: str | None =
     )
 
 
+@job
+def horizon_store_features(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Encode the stores of the horizon by the history's codes, so that a model reads both alike."""
+    stores = read_table(spark, input_dir, "stores")
+    codes = panel.learn_store_codes(stores, read_table(spark, input_dir, "sales_history"))
+    return panel.with_store_features(read_table(spark, input_dir, "sales_horizon"), stores, codes)
+
+
+@job
+def trend_terms(spark: SparkSession, input_dir: str, *, order: int = 3) -> DataFrame:
+    """List the time index of each date in the history, and its powers up to ``order``."""
+    return panel.with_trend_powers(sales_history(spark, input_dir).dates, order)
+
+
+@job
 def hybrid_train_design(spark: SparkSession, input_dir: str) -> DataFrame:
     """Build the category model's training table: mean sales, time index, promotions, calendar and tier."""
     history = sales_history(spark, input_dir)
@@ -74,6 +96,7 @@ def hybrid_train_design(spark: SparkSession, input_dir: str) -> DataFrame:
     return design.select(CATEGORY, DATE, SALES, TREND, PROMOTION, *CALENDAR_FIELDS, TIER)
 
 
+@job
 def hybrid_test_design(spark: SparkSession, input_dir: str, *, restart_trend: bool = False) -> DataFrame:
     """Build the category model's input for the horizon, with the history's tiers and time index.
 

@@ -9,6 +9,7 @@ from daycast.operators.correlation import series_correlations
 from daycast.operators.encoding import attribute_values
 from daycast.operators.ordering import with_row_number
 from daycast.operators.rows import constant_table
+from daycast.plans import job
 from daycast.plans.sales import category_daily_mean, sales_history
 from daycast.sources.outputs import Outputs
 from daycast.sources.tables import read_table
@@ -16,6 +17,7 @@ from daycast.sources.tables import read_table
 _STORE_PAIR_NAMES = {"a": "store_a", "b": "store_b"}
 
 
+@job
 def category_totals(spark: SparkSession, input_dir: str, *, after_year: int = 2016) -> DataFrame:
     """Rank the categories by their total sales after a year, smallest first."""
     recent = panel.after_year(read_table(spark, input_dir, "sales_history"), after_year)
@@ -23,6 +25,7 @@ def category_totals(spark: SparkSession, input_dir: str, *, after_year: int = 20
     return with_row_number(totals, "sales_rank", ["total_sales", CATEGORY])
 
 
+@job
 def pivot_series(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, top: int = 10
 ) -> DataFrame:
@@ -39,29 +42,42 @@ def pivot_series(
     return series.pivot_series(history, CATEGORY, columns)
 
 
+@job
 def unpivot_series(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the daily category means in long form, one row per measure that has a value."""
     return series.unpivot_series(category_daily_mean(spark, input_dir), [CATEGORY, DATE], [SALES, PROMOTION])
 
 
+@job
 def seasonal_profile(spark: SparkSession, input_dir: str, *, after_year: int = 2015) -> DataFrame:
     """Follow each category through each year, by day of the year and by week, so that years can be compared."""
     recent = panel.after_year(read_table(spark, input_dir, "sales_history"), after_year)
     return series.seasonal_profile(panel.daily_means(recent))
 
 
+@job
+def weekday_profile(spark: SparkSession, input_dir: str, *, after_year: int = 2015) -> DataFrame:
+    """Show each category's weekly rhythm per year, as mean sales from ``dayofweek`` 0, Monday, to 6."""
+    recent = panel.after_year(read_table(spark, input_dir, "sales_history"), after_year)
+    profile = series.seasonal_profile(panel.daily_means(recent), axes=["dayofweek"])
+    return profile.drop("axis").withColumnRenamed("slot", "dayofweek")
+
+
+@job
 def moving_average(spark: SparkSession, input_dir: str, *, rows: int = series.MOVING_AVERAGE_ROWS) -> DataFrame:
     """Smooth each category's daily mean over its last ``rows`` observed days, to bring out the trend."""
     daily = category_daily_mean(spark, input_dir).select(CATEGORY, DATE, SALES)
     return series.with_moving_average(daily, rows)
 
 
+@job
 def attribute_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the stores per town, province, type and group."""
     values = attribute_values(read_table(spark, input_dir, "stores"), panel.STORE_ATTRIBUTES)
     return values.groupBy("attribute", "attribute_value").agg(F.count("*").alias("n_stores"))
 
 
+@job
 def store_correlation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Correlate all stores with each other, pairing their first rows, their second rows and so on.
 
@@ -73,6 +89,7 @@ def store_correlation(spark: SparkSession, input_dir: str) -> DataFrame:
     return series_correlations(numbered, STORE, ["ordinal"], SALES).withColumnsRenamed(_STORE_PAIR_NAMES)
 
 
+@job
 def store_correlation_aligned(spark: SparkSession, input_dir: str) -> DataFrame:
     """Correlate each pair of stores over the categories and days on which both have sales figures."""
     daily = panel.daily_means(read_table(spark, input_dir, "sales_history"), panel.PAIR)
@@ -80,11 +97,13 @@ def store_correlation_aligned(spark: SparkSession, input_dir: str) -> DataFrame:
     return matrix.where((F.col("a") < F.col("b")) & (F.col("n") > 0)).withColumnsRenamed(_STORE_PAIR_NAMES)
 
 
+@job
 def periodogram(spark: SparkSession, input_dir: str, *, detrend: str = "linear") -> DataFrame:
     """Split the variance of each category's daily sales by frequency, in cycles per year."""
     return spectrum.periodogram(category_daily_mean(spark, input_dir), [CATEGORY], detrend)
 
 
+@job
 def dominant_cycles(spark: SparkSession, input_dir: str, *, top: int = 3) -> DataFrame:
     """Find the strongest cycles in the daily sales of every pair of store and category that sells."""
     daily = panel.daily_means(sales_history(spark, input_dir).rows, panel.PAIR)

@@ -21,6 +21,7 @@ from daycast.operators.encoding import apply_scaling, learn_scaling
 from daycast.operators.profiling import FEATURE, POPULATION, VALUE, melt
 from daycast.operators.splits import FOLDS, REPEATS
 from daycast.operators.user_features import FEATURES, MEASURED_FEATURES
+from daycast.plans import job
 from daycast.plans.deliveries import usage_csv_to_features
 from daycast.plans.scores import THRESHOLD_MULTIPLIERS
 from daycast.plans.training_data import outlier_rules, split_users
@@ -62,6 +63,7 @@ def _explain(users: DataFrame, outputs: Outputs, learner: Learner, model_dir: st
     return _explain_test_users(model, users, outputs)
 
 
+@job
 def boosted_classifier_scores(
     spark: SparkSession,
     input_dir: str,
@@ -80,6 +82,7 @@ def boosted_classifier_scores(
     return _scores(model, users)
 
 
+@job
 def class_weight_search(
     spark: SparkSession,
     input_dir: str,
@@ -100,6 +103,7 @@ def class_weight_search(
     return trials
 
 
+@job
 def fit_threshold(
     spark: SparkSession,
     input_dir: str,
@@ -124,6 +128,7 @@ def fit_threshold(
     return decided.select(*scored.columns, "threshold", "val_gmean", "predicted")
 
 
+@job
 def evaluate_classifier(
     spark: SparkSession,
     input_dir: str,
@@ -147,6 +152,7 @@ def evaluate_classifier(
     return decisions.classification_report(decisions.count_outcomes(scored, [POPULATION], threshold))
 
 
+@job(stores_result=True)
 def score_new_users(
     spark: SparkSession,
     input_dir: str,
@@ -174,12 +180,14 @@ def saved_model(outputs: Outputs, input_dir: str, learner: Learner, model_dir: s
     return SubscriberModel.load(outputs.spark, model_dir)
 
 
+@job
 def logistic_baseline(spark: SparkSession, input_dir: str) -> DataFrame:
     """Fit a class-balanced logistic model to the standardized features of plausible users; list its terms."""
     users = checkpoint(outlier_rules(spark, input_dir))
     return balanced_logistic_terms(apply_scaling(users, learn_scaling(users, MEASURED_FEATURES)), FEATURES)
 
 
+@job
 def shapley_values(
     spark: SparkSession,
     input_dir: str,
@@ -196,6 +204,7 @@ def shapley_values(
     return _explain(split_users(spark, input_dir), Outputs(spark, output_dir), learner, model_dir)
 
 
+@job
 def feature_importance(
     spark: SparkSession,
     input_dir: str,
@@ -209,6 +218,7 @@ def feature_importance(
     return shapley.feature_importance(values)
 
 
+@job
 def top_features(
     spark: SparkSession,
     input_dir: str,
@@ -228,6 +238,7 @@ def top_features(
     )
 
 
+@job(stores_result=True)
 def subscriber_study(
     spark: SparkSession,
     input_dir: str,

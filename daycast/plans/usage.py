@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from daycast.columns import EVENT_TIME, ROW_ID, SESSION, USER
 from daycast.operators import countries, events, rows, sessions, user_features
 from daycast.operators.ordering import with_row_number
+from daycast.plans import job
 from daycast.sources.outputs import Outputs
 from daycast.sources.tables import read_table
 from daycast.storage import checkpoint
@@ -30,6 +31,7 @@ def known_users(spark: SparkSession, input_dir: str) -> DataFrame:
     return user_features.feature_table(first_day_events(spark, input_dir), tier_lookup(spark, input_dir))
 
 
+@job(stores_result=True)
 def clean_usage_events(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the events of each user's first 24 hours, unless the user subscribed within them.
 
@@ -41,16 +43,25 @@ def clean_usage_events(spark: SparkSession, input_dir: str, output_dir: str | No
     return written["clean_events"]
 
 
+@job
 def filter_loss(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the events that each cleaning rule removes from what the rule before it left."""
     return rows.filter_loss(read_table(spark, input_dir, "usage_events"), events.cleaning_rules())
 
 
+@job
+def discarded_usage_events(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the events behind the counts of ``filter_loss``, each with the rule that removed it."""
+    return events.discarded_events(read_table(spark, input_dir, "usage_events"))
+
+
+@job
 def keep_late_converters(spark: SparkSession, input_dir: str) -> DataFrame:
     """List every event, of any day, whose user subscribed more than 24 hours after installing."""
     return events.late_converter_events(read_table(spark, input_dir, "usage_events"))
 
 
+@job
 def user_event_lookup(spark: SparkSession, input_dir: str, *, user_id: str = SHARED_USER_ID) -> DataFrame:
     """Number one user's first-day events in time order. The id filter reaches the file scan."""
     own = first_day_events(spark, input_dir).where(F.col(USER) == user_id)
@@ -59,6 +70,7 @@ def user_event_lookup(spark: SparkSession, input_dir: str, *, user_id: str = SHA
     return numbered.select(ROW_ID, "event_no", *details)
 
 
+@job(stores_result=True)
 def country_gdp_tiers(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, year: int = countries.GDP_YEAR
 ) -> DataFrame:
@@ -75,6 +87,7 @@ def country_gdp_tiers(
     return written["country_tiers"]
 
 
+@job(stores_result=True)
 def user_feature_table(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the classifier's table from the raw log: 14 first-day features and the label per user.
 
@@ -84,37 +97,44 @@ def user_feature_table(spark: SparkSession, input_dir: str, output_dir: str | No
     return Outputs(spark, output_dir).write("user_features", known_users(spark, input_dir))
 
 
+@job
 def user_usage_aggregates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Total each user's first day: hours of use, distinct features and sessions, acceptance and label."""
     return user_features.usage_aggregates(first_day_events(spark, input_dir)).drop("action_per_session")
 
 
+@job
 def actions_per_session(spark: SparkSession, input_dir: str) -> DataFrame:
     """Average each user's number of actions over their first-day sessions."""
     return sessions.actions_per_session(first_day_events(spark, input_dir))
 
 
+@job
 def event_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
     """Link each first-day event to the one before it in its session, with the seconds in between."""
     return sessions.event_gaps(first_day_events(spark, input_dir))
 
 
+@job
 def event_gap_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Describe each user's pace by the mean, median and spread of the gaps inside their sessions."""
     return sessions.gap_stats(first_day_events(spark, input_dir))
 
 
+@job
 def session_opening_duration(spark: SparkSession, input_dir: str) -> DataFrame:
     """Add up, per user, how long the first timed action of each first-day session took."""
     return sessions.opening_durations(first_day_events(spark, input_dir))
 
 
+@job
 def user_gdp_tier(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each user the wealth tier of the country on their first clean event."""
     origins = user_features.user_origins(first_day_events(spark, input_dir))
     return user_features.with_gdp_tier(origins.select(USER, "country"), tier_lookup(spark, input_dir))
 
 
+@job
 def device_one_hot(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reduce each user's first known device to a family and its 0/1 columns.
 
@@ -127,9 +147,16 @@ def device_one_hot(spark: SparkSession, input_dir: str, output_dir: str | None =
     return user_features.with_device_flags(users)
 
 
+@job
 def first_non_null_per_user(spark: SparkSession, input_dir: str) -> DataFrame:
     """Build a profile per user from the earliest delivered known value of each column."""
     log = read_table(spark, input_dir, "usage_events")
     columns = [name for name in log.columns if name not in (ROW_ID, USER, EVENT_TIME)]
     clean = user_features.with_known_user(events.clean_events(log))
     return rows.first_non_null_per_key(clean, [USER], ROW_ID, columns)
+
+
+@job
+def first_event_per_user(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Take each user's earliest delivered clean event whole, nulls included. It decides their country."""
+    return rows.first_row_per_key(user_features.with_known_user(first_day_events(spark, input_dir)), [USER], ROW_ID)

@@ -14,6 +14,7 @@ from daycast.operators.events import conversion_waits
 from daycast.operators.profiling import FEATURE, POPULATION
 from daycast.operators.rows import constant_table
 from daycast.operators.user_features import FEATURES, REQUIRED_COLUMNS, assemble_features, with_known_user
+from daycast.plans import job
 from daycast.plans.usage import first_day_events, known_users, session_opening_duration, tier_lookup
 from daycast.storage import checkpoint
 
@@ -42,6 +43,7 @@ def _labelled_opening_times(spark: SparkSession, input_dir: str) -> DataFrame:
     return openings.select(LABEL, settled("opening_seconds").alias("opening_seconds"))
 
 
+@job
 def rows_with_nulls(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the users with a null among their features, and whether the feature table drops them for it."""
     users = assemble_features(first_day_events(spark, input_dir), tier_lookup(spark, input_dir))
@@ -49,6 +51,7 @@ def rows_with_nulls(spark: SparkSession, input_dir: str) -> DataFrame:
     return rows.rows_with_nulls(users).select(USER, "null_columns", (~complete).alias("dropped"))
 
 
+@job
 def class_balance(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count both classes among events, users and feature rows, which shows what assembly loses."""
     events = first_day_events(spark, input_dir)
@@ -64,6 +67,7 @@ def class_balance(spark: SparkSession, input_dir: str) -> DataFrame:
     return among_events.union(among_users).union(among_features)
 
 
+@job
 def approx_class_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate distinct users and sessions per country and class, shuffling sketches instead of ids."""
     labelled = with_known_user(first_day_events(spark, input_dir)).where(F.col(LABEL).isin(0, 1))
@@ -75,12 +79,14 @@ def approx_class_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     return labelled.groupBy("country", LABEL).agg(F.count("*").alias("n_events"), *estimates)
 
 
+@job
 def describe_numeric(spark: SparkSession, input_dir: str) -> DataFrame:
     """Summarize every feature and the label: count, mean, deviation, extremes and exact quartiles."""
     users = checkpoint(known_users(spark, input_dir).drop(USER))
     return profiling.describe(profiling.melt(users, users.columns), _feature_list(spark, users.columns))
 
 
+@job
 def describe_by_class(spark: SparkSession, input_dir: str, *, containing: str = "") -> DataFrame:
     """Set the two classes' summaries side by side, for all features or those ``containing`` a fragment."""
     users = known_users(spark, input_dir)
@@ -89,12 +95,14 @@ def describe_by_class(spark: SparkSession, input_dir: str, *, containing: str =
     return profiling.side_by_side(summary, list(profiling.class_populations(LABEL)))
 
 
+@job
 def approx_describe_numeric(spark: SparkSession, input_dir: str) -> DataFrame:
     """Summarize the features by class and overall in one pass, with estimated quartiles."""
     values = profiling.melt(_by_class_and_overall(known_users(spark, input_dir)), FEATURES, [POPULATION])
     return profiling.approx_describe(values, [POPULATION, FEATURE]).drop("std")
 
 
+@job
 def box_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compute the box plot of every feature and the label, by class and overall."""
     users = checkpoint(known_users(spark, input_dir).drop(USER))
@@ -102,18 +110,21 @@ def box_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     return profiling.box_stats(values, [POPULATION, FEATURE])
 
 
+@job
 def correlation_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Correlate all features and the label with each other, each pair over the users who have both."""
     matrix = column_correlations(known_users(spark, input_dir), [*FEATURES, LABEL])
     return matrix.withColumnsRenamed({"a": "feature_a", "b": "feature_b"})
 
 
+@job
 def label_correlation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure how strongly each feature goes with subscribing."""
     correlations = profiling.label_correlation(known_users(spark, input_dir), FEATURES, LABEL)
     return _feature_list(spark, list(FEATURES)).join(correlations, FEATURE, "left").fillna(0, ["n"])
 
 
+@job
 def time_to_convert(spark: SparkSession, input_dir: str) -> DataFrame:
     """Summarize, in one row, how many days pass before late subscribers subscribe."""
     waits = conversion_waits(first_day_events(spark, input_dir))
@@ -122,6 +133,7 @@ def time_to_convert(spark: SparkSession, input_dir: str) -> DataFrame:
     return summary.drop(FEATURE).withColumnRenamed("n", "users")
 
 
+@job
 def time_to_convert_histogram(spark: SparkSession, input_dir: str, *, bins: int = 10) -> DataFrame:
     """Count late subscribers in equal bins from the shortest to the longest wait, in days.
 
@@ -140,6 +152,7 @@ def time_to_convert_histogram(spark: SparkSession, input_dir: str, *, bins: int
     )
 
 
+@job
 def opening_duration_histogram(
     spark: SparkSession, input_dir: str, *, bins: int = 50, max_seconds: float = 400.0
 ) -> DataFrame:
@@ -150,6 +163,7 @@ def opening_duration_histogram(
     return counts.drop("upper").withColumnsRenamed({"lower": "lower_seconds", "n": "users"})
 
 
+@job
 def opening_duration_by_class(spark: SparkSession, input_dir: str) -> DataFrame:
     """Summarize each class's session-opening time, including the long tail that the histogram cuts off."""
     return _describe_classes(_labelled_opening_times(spark, input_dir), ["opening_seconds"]).drop(FEATURE)

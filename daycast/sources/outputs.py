@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from daycast.operators.rows import last_row_per_key
 from daycast.session import run_together
