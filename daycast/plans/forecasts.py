@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daycast.columns import CATEGORY, DATE, ROW_ID, SALES, STORE
-from daycast.models.hierarchy import fit_hierarchy
-from daycast.models.hybrid import FORECAST, RESIDUAL_PART, TREND_PART, fit_hybrid, fit_linear_hybrid
+from daycast.models.hierarchy import HierarchyModel, fit_hierarchy
+from daycast.models.hybrid import FORECAST, RESIDUAL_PART, TREND_PART, HybridModel, fit_hybrid, fit_linear_hybrid
 from daycast.models.trend import fit_trend
 from daycast.operators.forecasts import CATEGORY_FORECAST, STORE_FORECAST, STORE_OFFSET
 from daycast.operators.panel import TREND, with_residual_features

@@ -3,6 +3,8 @@ import os
 import pytest
 
 from daycast.session import build_session
+from tests import odd_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -12,7 +14,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -30,6 +32,16 @@ def small_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.all_tables())
+
+
+@pytest.fixture(scope="session")
+def no_data(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
@@ -40,7 +52,7 @@ def configure(spark):
         spark.conf.set(name, value)
 
     yield change
-    for name, value in originals.items():
+    for name, value in reversed(originals.items()):
         if value is None:
             spark.conf.unset(name)
         else:

@@ -1,6 +1,8 @@
 """Building small input tables, and comparing results."""
 
+import io
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -90,6 +92,12 @@ def tuples(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, picked.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(name: str, input_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table_name in SCHEMAS:
