@@ -1,11 +1,11 @@
 """Pearson correlations between many series, each pair over the observations that both have.
 
-No row is ever made per pair of values. An observation is one row that lists the series present in it;
-each task folds its observations into one set of moments per pair of series, and Spark merges those.
+No row is ever made per pair of values. Each task lays its observations out as small matrices and folds
+them into one set of moments per pair of series, and Spark merges those sets.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,42 +23,46 @@ ship_with_tasks(__name__)
 # With more pairs than this, the result matrix is computed in several bands of rows.
 PAIRS_PER_TASK = 2_000_000
 
-_CELLS_PER_CHUNK = 250_000
+_CELLS_PER_CHUNK = 1_000_000
 _MOMENTS = "a bigint, b bigint, n bigint, mean_x double, mean_y double, xx double, yy double, xy double"
 
 
 def column_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The full matrix between numeric columns: ``a``, ``b``, ``n`` and ``correlation``."""
-    observations = df.select(
-        F.sequence(F.lit(0), F.lit(len(columns) - 1)).alias("slots"),
-        F.array(*(finite(F.col(name).cast("double")) for name in columns)).alias("values"),
-    )
+    values = df.select(*(finite(F.col(name).cast("double")).alias(name) for name in columns))
     names = constant_table(df.sparkSession, enumerate(columns), "slot bigint, name string")
-    return _matrix(observations, names, len(columns), PAIRS_PER_TASK)
+    return _matrix(values, _chunks_of_columns, names, len(columns), PAIRS_PER_TASK)
 
 
 def series_correlations(
     df: DataFrame, series: str, align_on: Sequence[str], value: str, pairs_per_task: int = PAIRS_PER_TASK
 ) -> DataFrame:
-    """The full matrix between the series of a long table that has one row per series and ``align_on``."""
+    """The full matrix between the series of a long table that has one row per series and ``align_on``.
+
+    The shuffle is by ``align_on``, so a key has at most one row per series, however long a series is.
+    """
     numbered = with_row_number(df.select(F.col(series).alias("name")).distinct(), "slot", ["name"])
     names = broadcast_if_small(numbered.withColumn("slot", F.col("slot") - 1))
-    observations = (
+    cells = (
         df.where(is_finite(value))
+        .dropna(subset=list(align_on))
         .join(names.withColumnRenamed("name", series), series)
-        .groupBy(*align_on)
-        .agg(F.collect_list(F.struct("slot", F.col(value).alias("value"))).alias("present"))
-        .select(F.col("present.slot").alias("slots"), F.col("present.value").alias("values"))
+        .select("slot", value, *align_on)
+        .repartition(*align_on)
+        .sortWithinPartitions(*align_on)
     )
-    return _matrix(observations, names, names.count(), pairs_per_task)
+    return _matrix(cells, _chunks_of_cells, names, names.count(), pairs_per_task)
 
 
-def _matrix(observations: DataFrame, names: DataFrame, width: int, pairs_per_task: int) -> DataFrame:
+def _matrix(rows: DataFrame, chunks_of: Callable, names: DataFrame, width: int, pairs_per_task: int) -> DataFrame:
     """Compute the upper triangle, then mirror it onto every cell and give the series their names back."""
+
+    def moments(band: range) -> DataFrame:
+        return rows.mapInArrow(lambda batches: _fold(chunks_of(batches, width), band, width), _MOMENTS)
+
     band_height = max(1, pairs_per_task // max(width, 1))
     bands = [range(top, min(top + band_height, width)) for top in range(0, max(width, 1), band_height)]
-    partials = [observations.mapInArrow(partial(_fold, band=band, width=width), _MOMENTS) for band in bands]
-    triangle = _merge(reduce(DataFrame.union, partials))
+    triangle = _merge(reduce(DataFrame.union, map(moments, bands)))
 
     right = names.select(F.col("slot").alias("other_slot"), F.col("name").alias("other_name"))
     cells = names.withColumn("other_slot", F.explode(F.sequence(F.lit(0), F.lit(width - 1))))
@@ -70,26 +74,40 @@ def _matrix(observations: DataFrame, names: DataFrame, width: int, pairs_per_tas
     )
 
 
-def _dense_chunks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
-    """Observations as matrices of bounded size, with NaN where a series is absent."""
-    height = max(1, _CELLS_PER_CHUNK // max(width, 1))
+def _chunks_of_columns(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
+    """Rows with a column per series as matrices, with NaN for null."""
     for batch in batches:
-        for start in range(0, batch.num_rows, height):
-            slots, values = batch.slice(start, height).columns
-            rows = np.repeat(np.arange(len(slots)), slots.value_lengths().to_numpy())
-            chunk = np.full((len(slots), width), np.nan)
-            chunk[rows, slots.flatten().to_numpy()] = values.flatten().to_numpy(zero_copy_only=False)
-            yield chunk
+        yield batch.to_pandas().to_numpy().reshape(-1, width)
+
 
+def _chunks_of_cells(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
+    """Sorted rows of slot, value and keys as matrices with a row per key, and NaN where a series is absent.
 
-def _fold(batches: Iterator[pa.RecordBatch], band: range, width: int) -> Iterator[pa.RecordBatch]:
+    The last row of a chunk may continue in the next one, so it is held back and becomes that one's first.
+    """
+    step = max(1, _CELLS_PER_CHUNK // max(width, 1))
+    open_key, open_row = None, np.full(width, np.nan)
+    for batch in batches:
+        for start in range(0, batch.num_rows, step):
+            slots, values, *keys = (column.to_numpy(zero_copy_only=False) for column in batch.slice(start, step))
+            key_changes = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+            rows = np.r_[[key[0] for key in keys] != open_key, key_changes].cumsum()
+            chunk = np.full((rows[-1] + 1, width), np.nan)
+            chunk[0] = open_row
+            chunk[rows, slots] = values
+            open_key, open_row = [key[-1] for key in keys], chunk[-1]
+            yield chunk[:-1]
+    yield open_row[np.newaxis]
+
+
+def _fold(chunks: Iterator[np.ndarray], band: range, width: int) -> Iterator[pa.RecordBatch]:
     """One task's moments of the pairs (a, b) with a in ``band`` and b >= a.
 
     Sums are taken around a pair's first shared observation. That avoids cancellation, and a series that
     is constant within the pair gets a spread of exactly 0.
     """
     origin_x, origin_y, n, x, y, xx, yy, xy = np.zeros((8, len(band), width))
-    for chunk in _dense_chunks(batches, width):
+    for chunk in chunks:
         for row, a in enumerate(band):
             block = chunk[~np.isnan(chunk[:, a]), a:]
             if not len(block):

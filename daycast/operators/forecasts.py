@@ -43,11 +43,12 @@ def with_store_forecast(df: DataFrame) -> DataFrame:
     return df.withColumn(STORE_FORECAST, F.col(CATEGORY_FORECAST) - F.col(STORE_OFFSET))
 
 
-def forecast_by_mean_offset(residuals: DataFrame, train_end: date, val_start: date) -> DataFrame:
+def forecast_by_mean_offset(history: DataFrame, forecasts: DataFrame, train_end: date, val_start: date) -> DataFrame:
     """Forecast the days from ``val_start`` with each pair's mean offset through ``train_end``, or none."""
-    past = residuals.where(F.col(DATE) <= train_end)
-    offsets = past.groupBy(*PAIR).agg(F.avg("residual").alias(STORE_OFFSET))
-    days = residuals.where(F.col(DATE) >= val_start).select(*PAIR, DATE, CATEGORY_FORECAST).distinct()
+    past, later = F.col(DATE) <= train_end, F.col(DATE) >= val_start
+    residuals = store_residuals(history.where(past), forecasts.where(past))
+    offsets = residuals.groupBy(*PAIR).agg(F.avg("residual").alias(STORE_OFFSET))
+    days = with_category_forecast(history.where(later).select(*PAIR, DATE).distinct(), forecasts.where(later))
     return with_store_forecast(days.join(offsets, PAIR, "left").fillna(0.0, [STORE_OFFSET]))
 
 

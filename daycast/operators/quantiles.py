@@ -21,18 +21,19 @@ def exact_quantiles(
     """
     counts = df.where(is_finite(value)).groupBy(*keys, value).agg(F.count("*").alias("copies"))
     ranked = scan_in_order(counts, [value], keys, sums=["copies"])
-    end = F.col("running_copies")
-    start = end - F.col("copies")
-
-    def value_at(rank: Column) -> Column:
-        return F.max(F.when((start <= rank) & (rank < end), F.col(value).cast("double")))
+    return ranked.groupBy(*keys).agg(*(quantile_of_counts(value, p).alias(name) for name, p in probabilities.items()))
 
-    def quantile(probability: float) -> Column:
-        position = (F.col("total_copies") - 1) * float(probability)
-        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-        return below + (above - below) * F.max(position % 1)
 
-    return ranked.groupBy(*keys).agg(*(quantile(p).alias(name) for name, p in probabilities.items()))
+def quantile_of_counts(value: str, probability: float) -> Column:
+    """Aggregate: a quantile of distinct values that carry ``copies``, ``running_copies`` and ``total_copies``."""
+    end = F.col("running_copies")
+    start = end - F.col("copies")
+    position = (F.col("total_copies") - 1) * float(probability)
+    below, above = (
+        F.max(F.when((start <= rank) & (rank < end), F.col(value).cast("double")))
+        for rank in (F.floor(position), F.ceil(position))
+    )
+    return below + (above - below) * F.max(position % 1)
 
 
 def tier_of(value: Column, edges: Column) -> Column:

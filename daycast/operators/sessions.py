@@ -4,6 +4,8 @@ A session is a pair of user and session id; events that lack either belong to no
 read their id all report the same one, so no operator here assumes that a user or a session is small.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from daycast.columns import EVENT_TIME, ROW_ID, SESSION, USER
 from daycast.functions.durations import MICROS_PER_DAY, MICROS_PER_SECOND, epoch_micros, whole_seconds
 from daycast.functions.numeric import floor_to, is_finite, total
 from daycast.operators.ordering import scan_in_order
+from daycast.operators.quantiles import quantile_of_counts
 
 # Despite their names, these describe gaps within sessions.
 GAP_MEAN = "delta_s_between_sessions_mean"
@@ -51,8 +54,8 @@ def event_gaps(events: DataFrame) -> DataFrame:
     )
 
 
-def gap_stats(events: DataFrame) -> DataFrame:
-    """Count, mean, median and sample deviation of each user's gaps, for users who have a gap.
+def gap_counts(events: DataFrame) -> DataFrame:
+    """How many ``copies`` each user has of each ``gap`` of whole seconds.
 
     Events are first reduced to the seconds and the days in which a session was active. Every gap then
     lies inside a second, where it is 0, between two seconds of a day, or between two days. So a window
@@ -64,43 +67,49 @@ def gap_stats(events: DataFrame) -> DataFrame:
         {"day": floor_to(micros, MICROS_PER_DAY), "second": floor_to(micros, MICROS_PER_SECOND)}
     )
     by_day, by_second = [USER, SESSION, "day"], [USER, SESSION, "day", "second"]
-    spans = slotted.groupingSets([by_day, by_second], *by_second).agg(*span_of(micros))
+    spans = slotted.groupingSets([by_day, by_second], *by_second).agg(
+        F.count("*").alias("events"), F.min(micros).alias("start"), F.max(micros).alias("end")
+    )
 
     is_second = F.col("second").isNotNull()
+    peers = Window.partitionBy(USER, SESSION, F.when(is_second, F.col("day"))).orderBy("start")
     gaps = spans.select(
         USER,
-        gap_to_previous_span(USER, SESSION, F.when(is_second, F.col("day"))).alias("gap"),
+        whole_seconds(F.col("start") - F.lag("end").over(peers)).alias("gap"),
         F.when(is_second, F.col("events") - 1).alias("zero_gaps"),
     )
     counted = F.stack(F.lit(2), "gap", F.lit(1).cast("bigint"), F.lit(0).cast("bigint"), "zero_gaps")
-    return summarize_gaps(gaps.select(USER, counted.alias("gap", "copies")))
-
-
-def span_of(micros: Column) -> list[Column]:
-    """Aggregates that describe a stretch of a session: its number of events and where it starts and ends."""
-    return [F.count("*").alias("events"), F.min(micros).alias("start"), F.max(micros).alias("end")]
-
-
-def gap_to_previous_span(*keys: Column | str) -> Column:
-    """Whole seconds since the end of the span before, among the spans that share ``keys``."""
-    return whole_seconds(F.col("start") - F.lag("end").over(Window.partitionBy(*keys).orderBy("start")))
+    return (
+        gaps.select(USER, counted.alias("gap", "copies"))
+        .where(F.col("gap").isNotNull() & (F.col("copies") > 0))
+        .groupBy(USER, "gap")
+        .agg(F.sum("copies").alias("copies"))
+    )
 
 
-def summarize_gaps(gaps: DataFrame) -> DataFrame:
-    """Per-user statistics of rows that each stand for ``copies`` gaps of ``gap`` whole seconds.
+def summarize_gaps(counts: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
+    """Count, mean, median and sample deviation per user from ``gap_counts``, and any ``extra`` aggregates.
 
-    The median keeps one counter per distinct number of seconds, which the length of the log bounds.
+    A user has one row per distinct number of seconds, so the length of the log bounds the window.
     """
+    rising = Window.partitionBy(USER).orderBy("gap")
+    everything = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     gap, copies = F.col("gap").cast("double"), F.col("copies")
     count, linear, square = F.sum(copies), F.sum(gap * copies), F.sum(gap * gap * copies)
     variance = F.try_divide(count * square - linear * linear, count * (count - 1.0))
     return (
-        gaps.where(gap.isNotNull() & (copies > 0))
+        counts.withColumns({"running_copies": count.over(rising), "total_copies": count.over(everything)})
         .groupBy(USER)
         .agg(
             count.alias("gaps"),
             (linear / count).alias(GAP_MEAN),
-            F.percentile("gap", 0.5, copies).alias(GAP_MEDIAN),
+            quantile_of_counts("gap", 0.5).alias(GAP_MEDIAN),
             F.sqrt(F.greatest(variance, F.lit(0.0))).alias(GAP_STD),
+            *extra,
         )
     )
+
+
+def gap_stats(events: DataFrame) -> DataFrame:
+    """The statistics of each user's gaps, pooled over their sessions, for users who have a gap."""
+    return summarize_gaps(gap_counts(events))

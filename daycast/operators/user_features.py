@@ -6,12 +6,13 @@ partitioned alike, so joining them needs no further shuffle.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daycast.columns import LABEL, ROW_ID, SESSION, USER
 from daycast.functions.devices import DEVICE_FAMILIES, device_family
 from daycast.functions.durations import SECONDS_PER_HOUR
+from daycast.functions.metrics import named
 from daycast.functions.numeric import total
 from daycast.operators.encoding import one_hot
 from daycast.operators.joins import align_by_key, broadcast_if_small
@@ -54,23 +55,35 @@ def with_known_user(events: DataFrame) -> DataFrame:
     return events.where(F.col(USER).isNotNull())
 
 
+def usage_tallies() -> dict[str, Column]:
+    """Aggregates by user: the sums and counts from which ``usage_features`` follow."""
+    return {
+        "usage_seconds": total("usage_duration"),
+        "feature_names": F.count_distinct("feature_name"),
+        "sessions": F.count_distinct(SESSION),
+        "actions": F.count("accepted"),
+        "accepted_actions": F.sum("accepted"),
+        "actions_in_sessions": F.count(F.when(F.col(SESSION).isNotNull(), F.col("accepted"))),
+    }
+
+
+def usage_features() -> dict[str, Column]:
+    """A user's hours of use, variety, acceptance and actions per session, from their ``usage_tallies``."""
+    return {
+        "total_usage_time": F.col("usage_seconds") / SECONDS_PER_HOUR,
+        "num_unique_features": F.col("feature_names"),
+        "num_of_unique_sessions": F.col("sessions"),
+        "accepted_mean": F.try_divide("accepted_actions", "actions"),
+        "actions_count": F.col("actions"),
+        "action_per_session": F.try_divide("actions_in_sessions", "sessions"),
+    }
+
+
 def usage_aggregates(events: DataFrame) -> DataFrame:
-    """Each user's hours of use, variety, acceptance, actions per session and mean label."""
-    sessions = F.count_distinct(SESSION)
-    actions_in_sessions = F.count(F.when(F.col(SESSION).isNotNull(), F.col("accepted")))
-    return (
-        with_known_user(events)
-        .groupBy(USER)
-        .agg(
-            (total("usage_duration") / SECONDS_PER_HOUR).alias("total_usage_time"),
-            F.count_distinct("feature_name").alias("num_unique_features"),
-            sessions.alias("num_of_unique_sessions"),
-            F.avg("accepted").alias("accepted_mean"),
-            F.count("accepted").alias("actions_count"),
-            F.try_divide(actions_in_sessions, sessions).alias("action_per_session"),
-            F.avg(LABEL).alias("subscriber_mean"),
-        )
-    )
+    """Each user's usage features and mean label."""
+    label = F.avg(LABEL).alias("subscriber_mean")
+    tallies = with_known_user(events).groupBy(USER).agg(*named(usage_tallies()), label)
+    return tallies.select(USER, *named(usage_features()), "subscriber_mean")
 
 
 def user_origins(events: DataFrame, order: str = ROW_ID) -> DataFrame:

@@ -160,7 +160,8 @@ def store_forecast_from_residuals(
     spark: SparkSession, input_dir: str, *, train_end: date = TRAIN_END, val_start: date = VAL_START
 ) -> DataFrame:
     """Turn the planners' category forecasts into store forecasts by each store's mean offset so far."""
-    return forecasts.forecast_by_mean_offset(store_residuals(spark, input_dir), train_end, val_start)
+    history = read_table(spark, input_dir, "sales_history")
+    return forecasts.forecast_by_mean_offset(history, _planner_forecasts(spark, input_dir), train_end, val_start)
 
 
 @job

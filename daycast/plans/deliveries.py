@@ -108,7 +108,7 @@ def merge_sales_delivery(
         .when(F.min(REVISION) == delivery_no, "inserted")
         .otherwise("updated")
     )
-    versions = stored.revisions(spark).where(F.col(REVISION) <= delivery_no)
+    versions = stored.revisions(spark, before=delivery_no + 1)
     return versions.groupBy(*keys).agg(
         *(F.max_by(name, REVISION).alias(name) for name in figures), outcome.alias("outcome")
     )

@@ -106,5 +106,6 @@ def periodogram(spark: SparkSession, input_dir: str, *, detrend: str = "linear")
 @job
 def dominant_cycles(spark: SparkSession, input_dir: str, *, top: int = 3) -> DataFrame:
     """Find the strongest cycles in the daily sales of every pair of store and category that sells."""
-    daily = panel.daily_means(sales_history(spark, input_dir).rows, panel.PAIR)
+    history = sales_history(spark, input_dir)
+    daily = history.selling(panel.daily_means(history.raw, panel.PAIR))
     return spectrum.dominant_cycles(daily, panel.PAIR, top)

@@ -62,9 +62,10 @@ class UpsertTable:
         rows.write.mode("append").parquet(folder)
         return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
-    def revisions(self, spark: SparkSession) -> DataFrame:
-        """Every stored version of every row."""
-        return spark.read.parquet(self.path)
+    def revisions(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """Every stored version of every row, or only those from before a revision."""
+        rows = spark.read.parquet(self.path)
+        return rows if before is None else rows.where(rows[REVISION] < before)
 
     def read(self, spark: SparkSession, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key columns appear in ``matching``."""

@@ -12,7 +12,7 @@ from daycast.operators.events import cleaning_rules
 from daycast.operators.joins import broadcast_if_small
 from daycast.operators.rows import all_of
 from daycast.operators.user_features import assemble_features
-from daycast.sources.outputs import REVISION, Outputs, UpsertTable
+from daycast.sources.outputs import Outputs, UpsertTable
 from daycast.storage import checkpoint
 from daycast.streaming.sinks import for_each_batch
 
@@ -65,7 +65,7 @@ def score_closed_days(
     def score(closed: DataFrame, batch_no: int) -> None:
         closed = checkpoint(closed)
         if batch_no > 0:
-            earlier = scores.revisions(closed.sparkSession).where(F.col(REVISION) < batch_no).select(USER)
+            earlier = scores.revisions(closed.sparkSession, before=batch_no).select(USER)
             returning = earlier.join(broadcast_if_small(closed.select(USER).distinct()), USER, "left_semi")
             closed = closed.join(broadcast_if_small(returning), USER, "left_anti")
         decided = model.decide(assemble_features(closed, tiers))
