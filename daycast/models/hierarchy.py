@@ -2,13 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daycast.columns import CATEGORY, PROMOTION, ROW_ID, STORE
 from daycast.models.hybrid import FORECAST, HybridModel, boosted_regressor
-from daycast.models.tabular import fit_pipeline, with_prediction
+from daycast.models.tabular import TabularModel, fit_tabular
 from daycast.operators.forecasts import (
     CATEGORY_FORECAST,
     STORE_OFFSET,
@@ -29,7 +29,7 @@ def _category_forecasts(model: HybridModel, design: DataFrame) -> DataFrame:
 class HierarchyModel:
     category: HybridModel
     store_codes: DataFrame
-    offset: PipelineModel
+    offset: TabularModel
 
     def transform(self, rows: DataFrame, design: DataFrame, stores: DataFrame) -> DataFrame:
         """Forecast the store-level ``rows``, whose category-level table is ``design``.
@@ -38,19 +38,19 @@ class HierarchyModel:
         """
         forecast = with_category_forecast(rows, _category_forecasts(self.category, design))
         featured = with_store_features(forecast, stores, self.store_codes)
-        return with_store_forecast(with_prediction(featured, self.offset, STORE_OFFSET)).drop(*STORE_CODES)
+        return with_store_forecast(self.offset.predict(featured, STORE_OFFSET)).drop(*STORE_CODES)
 
-    def save(self, path: str) -> None:
-        self.category.save(f"{path}/category")
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.category.save(spark, f"{path}/category")
         self.store_codes.write.parquet(f"{path}/store_codes")
-        self.offset.save(f"{path}/offset")
+        self.offset.save(spark, f"{path}/offset")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "HierarchyModel":
         return cls(
             HybridModel.load(spark, f"{path}/category"),
             spark.read.parquet(f"{path}/store_codes"),
-            PipelineModel.load(f"{path}/offset"),
+            TabularModel.load(spark, f"{path}/offset"),
         )
 
 
@@ -74,4 +74,4 @@ def fit_hierarchy(
         learner, keys, weight = boosted_regressor().setMinInstancesPerNode(1), [STORE, CATEGORY, PROMOTION], "days"
         residuals = residuals.groupBy(*keys).agg(F.avg("residual").alias("residual"), F.count("*").alias(weight))
     training = with_store_features(residuals, stores, codes)
-    return HierarchyModel(category, codes, fit_pipeline(learner, training, OFFSET_FEATURES, "residual", keys, weight))
+    return HierarchyModel(category, codes, fit_tabular(learner, training, OFFSET_FEATURES, "residual", keys, weight))

@@ -5,14 +5,14 @@ Trees cannot extrapolate and lines cannot see weekdays or promotions, so each do
 
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daycast.columns import CATEGORY, DATE, PROMOTION, SALES
 from daycast.functions.dates import CALENDAR_FIELDS, calendar_features
-from daycast.models.tabular import fit_pipeline, with_prediction
+from daycast.models.tabular import TabularModel, fit_tabular
 from daycast.models.trend import TrendModel, fit_trend
 from daycast.operators.panel import TIER
 
@@ -43,20 +43,20 @@ def _trend_residuals(series: DataFrame, trend: TrendModel) -> DataFrame:
 @dataclass(frozen=True)
 class HybridModel:
     trend: TrendModel
-    residual: PipelineModel
+    residual: TabularModel
 
     def transform(self, design: DataFrame) -> DataFrame:
         """Add both parts and their sum, ``forecast``. All are null for a category without a trend."""
         with_trend = self.trend.transform(design, TREND_PART)
-        return _add_parts(with_prediction(with_trend, self.residual, RESIDUAL_PART))
+        return _add_parts(self.residual.predict(with_trend, RESIDUAL_PART))
 
-    def save(self, path: str) -> None:
+    def save(self, spark: SparkSession, path: str) -> None:
         self.trend.save(f"{path}/trend")
-        self.residual.save(f"{path}/residual")
+        self.residual.save(spark, f"{path}/residual")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "HybridModel":
-        return cls(TrendModel.load(spark, f"{path}/trend"), PipelineModel.load(f"{path}/residual"))
+        return cls(TrendModel.load(spark, f"{path}/trend"), TabularModel.load(spark, f"{path}/residual"))
 
 
 def fit_hybrid(design: DataFrame, learner: Estimator | None = None, order: int = 1) -> HybridModel:
@@ -64,7 +64,7 @@ def fit_hybrid(design: DataFrame, learner: Estimator | None = None, order: int =
     trend = fit_trend(design, order)
     residuals = _trend_residuals(design, trend)
     learner = learner or boosted_regressor()
-    return HybridModel(trend, fit_pipeline(learner, residuals, RESIDUAL_FEATURES, "residual", [CATEGORY, DATE]))
+    return HybridModel(trend, fit_tabular(learner, residuals, RESIDUAL_FEATURES, "residual", [CATEGORY, DATE]))
 
 
 @dataclass(frozen=True)

@@ -23,6 +23,6 @@ def balanced_logistic_terms(users: DataFrame, features: Sequence[str], penalty:
         learner = LogisticRegression(
             regParam=penalty / (2 * negatives), standardization=False, tol=1e-10, maxIter=1000
         )
-        model = fit_classifier(users, learner, negatives / positives, features).pipeline.stages[-1]
+        model = fit_classifier(users, learner, negatives / positives, features).classifier.fitted
         terms = [("intercept", model.intercept), *zip(features, model.coefficients.toArray().tolist())]
     return constant_table(users.sparkSession, terms, "term string, coefficient double")

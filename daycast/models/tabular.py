@@ -1,14 +1,16 @@
-"""Fitting MLlib learners on named feature columns."""
+"""MLlib learners on named feature columns."""
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daycast.functions.numeric import as_column
+from daycast.operators.rows import constant_table
 from daycast.storage import checkpoint
 
 # Stands for a missing feature. Counts and codes start at 0, so a tree can split it off.
@@ -18,54 +20,76 @@ MISSING = -1.0
 _MIN_ROWS_PER_TASK = 5_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
-_INPUT_PREFIX = "_input_"
+_FEATURES, _TARGET, _WEIGHT, _OUTPUT = "_features", "_target", "_weight", "_output"
+_OUTPUT_PARAMS = ("predictionCol", "rawPredictionCol", "probabilityCol")
 
 
-def input_expression(feature: str) -> str:
-    """SQL for a feature as learners see it. Single precision hides the noise of parallel sums."""
-    return f"coalesce(nanvl(cast(`{feature}` AS float), NULL), cast({MISSING} AS float))"
+def model_input(feature: str) -> Column:
+    """A feature as learners see it. Single precision hides the rounding noise of parallel sums."""
+    return F.nanvl(F.coalesce(F.col(feature).cast("float"), F.lit(MISSING)), F.lit(MISSING))
 
 
-def fit_pipeline(
+def _feature_vector(features: Sequence[str]) -> Column:
+    return array_to_vector(F.array(*map(model_input, features)))
+
+
+@dataclass(frozen=True)
+class TabularModel:
+    """A fitted MLlib model and the columns that it reads, in order."""
+
+    features: tuple[str, ...]
+    fitted: Model
+
+    def predict(self, df: DataFrame, name: str) -> DataFrame:
+        """Add the predicted value or class."""
+        return self._run(df, "predictionCol").withColumnRenamed(_OUTPUT, name)
+
+    def probability(self, df: DataFrame, name: str) -> DataFrame:
+        """Add the probability of class 1, or the predicted class if the model knows no probabilities."""
+        if not self.fitted.hasParam("probabilityCol"):
+            return self.predict(df, name)
+        of_class_one = F.zeroifnull(F.get(vector_to_array(_OUTPUT), 1))
+        return self._run(df, "probabilityCol").select(*df.columns, of_class_one.alias(name))
+
+    def _run(self, df: DataFrame, wanted: str) -> DataFrame:
+        """Compute only the wanted output: MLlib skips those whose column name is empty."""
+        offered = [name for name in _OUTPUT_PARAMS if self.fitted.hasParam(name)]
+        columns = {self.fitted.getParam(name): _OUTPUT if name == wanted else "" for name in offered}
+        return self.fitted.transform(df.withColumn(_FEATURES, _feature_vector(self.features)), columns).drop(_FEATURES)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        # A pipeline records the class of its stages, so any kind of model can be loaded again.
+        PipelineModel([self.fitted]).save(f"{path}/mllib")
+        constant_table(spark, [(list(self.features),)], "features array<string>").write.json(f"{path}/features")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "TabularModel":
+        (features,) = spark.read.json(f"{path}/features", schema="features array<string>").first()
+        return cls(tuple(features), PipelineModel.load(f"{path}/mllib").stages[0])
+
+
+def fit_tabular(
     learner: Estimator,
     df: DataFrame,
     features: Sequence[str],
     target: Column | str,
     keys: Sequence[str],
     weight: Column | str | None = None,
-) -> PipelineModel:
-    """Fit any MLlib learner, and return it behind the steps that turn ``features`` into its vector.
+) -> TabularModel:
+    """Fit any MLlib classifier or regressor.
 
-    The pipeline can be saved, and carries its own feature list. Rows are laid out by their unique
-    ``keys`` first, so that the learner's sampling does not depend on how the input happened to arrive.
+    Rows are laid out by their unique ``keys`` first, so that the learner's sampling does not depend on how
+    the input happened to arrive, and a rerun gives the same model.
     """
-    inputs = [_INPUT_PREFIX + name for name in features]
-    selected = ", ".join(f"{input_expression(name)} AS `{alias}`" for name, alias in zip(features, inputs))
-    steps = [
-        SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__"),
-        VectorAssembler(inputCols=inputs, outputCol="features"),
-    ]
-    columns = {"_target": as_column(target).cast("float").cast("double")}
-    settings = {learner.getParam("featuresCol"): "features", learner.getParam("labelCol"): "_target"}
+    columns = {_FEATURES: _feature_vector(features), _TARGET: as_column(target).cast("float").cast("double")}
+    settings = {learner.getParam("featuresCol"): _FEATURES, learner.getParam("labelCol"): _TARGET}
     if weight is not None:
-        columns["_weight"] = as_column(weight).cast("double")
-        settings[learner.getParam("weightCol")] = "_weight"
-
-    rows = checkpoint(df.withColumns(columns).select(*dict.fromkeys([*keys, *features, *columns])))
-    laid_out = rows.repartition(_task_count(rows), *keys).sortWithinPartitions(*keys)
-    vectors = checkpoint(PipelineModel(steps).transform(laid_out).select("features", *columns))
-    return PipelineModel([*steps, learner.fit(vectors, settings)])
-
-
-def feature_names(pipeline: PipelineModel) -> list[str]:
-    """The features that a pipeline from ``fit_pipeline`` was fitted on."""
-    return [name.removeprefix(_INPUT_PREFIX) for name in pipeline.stages[1].getInputCols()]
-
+        columns[_WEIGHT] = as_column(weight).cast("double")
+        settings[learner.getParam("weightCol")] = _WEIGHT
 
-def with_prediction(df: DataFrame, pipeline: PipelineModel, name: str) -> DataFrame:
-    """Add the prediction of a fitted pipeline, and none of its working columns."""
-    prediction = pipeline.stages[-1].getPredictionCol()
-    return pipeline.transform(df).select(*df.columns, F.col(prediction).alias(name))
+    rows = checkpoint(df.withColumns(columns).select(*keys, *columns))
+    laid_out = checkpoint(rows.repartition(_task_count(rows), *keys).sortWithinPartitions(*keys).drop(*keys))
+    return TabularModel(tuple(features), learner.fit(laid_out, settings))
 
 
 def _task_count(rows: DataFrame) -> int:

@@ -65,7 +65,7 @@ def hybrid_fit(
     history = sales_history(spark, input_dir)
     design = with_residual_features(history.series, history.tiers()).dropna(subset=[SALES])
     model = fit_hybrid(design, learner)
-    model.save(Outputs(spark, output_dir).path("category_model"))
+    model.save(spark, Outputs(spark, output_dir).path("category_model"))
     return model.transform(design).select(
         CATEGORY,
         DATE,
@@ -99,7 +99,7 @@ def hybrid_forecast(
     else:
         tiers = history.tiers()
         model = fit_hybrid(with_residual_features(history.series, tiers), learner, order)
-        model.save(outputs.path("category_model"))
+        model.save(spark, outputs.path("category_model"))
         outputs.write("sales_tiers", tiers)
 
     future = with_residual_features(history.future_series(read_table(spark, input_dir, "sales_horizon")), tiers)
@@ -130,7 +130,7 @@ def hierarchy_forecast(
         tiers = history.tiers()
         design = with_residual_features(history.series, tiers)
         model = fit_hierarchy(fit_hybrid(design, category_learner), history.rows, design, stores, store_learner)
-        model.save(outputs.path("store_model"))
+        model.save(spark, outputs.path("store_model"))
         outputs.write("sales_tiers", tiers)
 
     future = with_residual_features(history.future_series(horizon), tiers)

@@ -50,7 +50,7 @@ def _with_population(scored: DataFrame, held_out: str) -> DataFrame:
 def _explain_test_users(model: SubscriberModel, users: DataFrame, outputs: Outputs) -> DataFrame:
     test = users.where(_in_split("test"))
     background = outputs.write("background_users", shapley.sample_background(test, USER))
-    values = shapley.shapley_values(model.pipeline, test, background, USER)
+    values = shapley.shapley_values(model.classifier, test, background, USER)
     return values.withColumn("prediction", F.col("prediction").cast("int"))
 
 
@@ -167,17 +167,11 @@ def score_new_users(
     The delivered label is passed through for checking only.
     """
     outputs = Outputs(spark, output_dir)
-    model = saved_model(outputs, input_dir, learner, model_dir)
-    decided = model.decide(usage_csv_to_features(spark, input_dir, outputs.folder))
-    return outputs.write("new_user_scores", decided.select(USER, SCORE, "predicted", LABEL))
-
-
-def saved_model(outputs: Outputs, input_dir: str, learner: Learner, model_dir: str | None) -> SubscriberModel:
-    """Load the model in ``model_dir``. Without one, fit a model on all known users and save it first."""
     if model_dir is None:
         model_dir = outputs.path(MODEL_NAME)
-        fit_classifier(known_users(outputs.spark, input_dir), learner).save(outputs.spark, model_dir)
-    return SubscriberModel.load(outputs.spark, model_dir)
+        fit_classifier(known_users(spark, input_dir), learner).save(spark, model_dir)
+    decided = SubscriberModel.load(spark, model_dir).decide(usage_csv_to_features(spark, input_dir, outputs.folder))
+    return outputs.write("new_user_scores", decided.select(USER, SCORE, "predicted", LABEL))
 
 
 @job

@@ -69,6 +69,6 @@ def score_closed_days(
             returning = earlier.join(broadcast_if_small(closed.select(USER).distinct()), USER, "left_semi")
             closed = closed.join(broadcast_if_small(returning), USER, "left_anti")
         decided = model.decide(assemble_features(closed, tiers))
-        scores.upsert(decided.select(USER, *model.features, SCORE, "predicted"), batch_no)
+        scores.upsert(decided.select(USER, *model.classifier.features, SCORE, "predicted"), batch_no)
 
     return for_each_batch(closed_first_days(events, grace_minutes), outputs, "user_scores", every, score, "append")

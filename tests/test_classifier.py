@@ -12,7 +12,7 @@ from daycast.models import shapley
 from daycast.models.classifier import Boosting, SubscriberModel, fit_classifier
 from daycast.models.joint_boosting import cross_validate_jointly
 from daycast.models.logistic import balanced_logistic_terms
-from daycast.models.tabular import fit_pipeline, with_prediction
+from daycast.models.tabular import fit_tabular
 from daycast.models.weight_search import cross_validate_singly, search_weights, with_folds
 from tests.support import NAN, tuples
 
@@ -55,10 +55,10 @@ def test_scores_do_not_depend_on_the_layout_of_the_training_rows(users, model):
 
 
 def test_a_reloaded_model_decides_exactly_alike(spark, users, model, tmp_path):
-    strict = SubscriberModel(model.pipeline, threshold=0.1 + 0.7)
+    strict = SubscriberModel(model.classifier, threshold=0.1 + 0.7)
     strict.save(spark, str(tmp_path))
     loaded = SubscriberModel.load(spark, str(tmp_path))
-    assert (loaded.threshold, loaded.features) == (strict.threshold, FEATURES)
+    assert (loaded.threshold, list(loaded.classifier.features)) == (strict.threshold, FEATURES)
     assert tuples(loaded.decide(users)) == tuples(strict.decide(users))
 
 
@@ -124,12 +124,12 @@ def test_logistic_terms_match_newtons_method(users, people):
     assert balanced_logistic_terms(users.where("subscriber = 1"), ["a"]).isEmpty()
 
 
-def exact_shapley_values(spark, pipeline, rows, background):
+def exact_shapley_values(spark, classifier, rows, background):
     """Shapley values from the mean prediction of every coalition of features, as rows by features."""
     coalitions = list(product([False, True], repeat=len(FEATURES)))
     own, others = rows[FEATURES].to_numpy()[:, None], background[FEATURES].to_numpy()[None]
     mixed = pd.DataFrame(np.vstack([np.vstack(np.where(c, own, others)) for c in coalitions]), columns=FEATURES)
-    predicted = with_prediction(spark.createDataFrame(mixed.reset_index()), pipeline, "output").toPandas()
+    predicted = classifier.predict(spark.createDataFrame(mixed.reset_index()), "output").toPandas()
     outputs = predicted.sort_values("index").output.to_numpy().reshape(len(coalitions), len(rows), -1)
     worth = dict(zip(coalitions, outputs.mean(axis=2)))
 
@@ -149,12 +149,13 @@ def as_matrix(values, rows):
 
 def test_contributions_add_up_and_approach_the_exact_values(spark, users, people, model):
     rows, background = people.head(60), shapley.sample_background(users, "id_for_vendor", size=40)
-    explained = shapley.shapley_values(model.pipeline, spark.createDataFrame(rows), background, "id_for_vendor")
+    explained = shapley.shapley_values(model.classifier, spark.createDataFrame(rows), background, "id_for_vendor")
     values = explained.toPandas()
 
     by_user = values.groupby("id_for_vendor")
     assert by_user.contribution.sum().to_numpy() == pytest.approx(by_user.prediction.max() - by_user.base_value.max())
-    estimate, exact = as_matrix(values, rows), exact_shapley_values(spark, model.pipeline, rows, background.toPandas())
+    estimate = as_matrix(values, rows)
+    exact = exact_shapley_values(spark, model.classifier, rows, background.toPandas())
     assert np.abs(estimate.to_numpy() - exact).sum() < 0.1 * np.abs(exact).sum()
 
     ranking = shapley.feature_importance(explained).toPandas().sort_values("importance_rank")
@@ -164,9 +165,9 @@ def test_contributions_add_up_and_approach_the_exact_values(spark, users, people
 
 def test_a_linear_model_is_explained_exactly(spark, users, people):
     complete = users.dropna()
-    pipeline = fit_pipeline(LinearRegression(), complete, FEATURES[:3], F.expr("2 * a - 3 * c"), ["id_for_vendor"])
+    linear = fit_tabular(LinearRegression(), complete, FEATURES[:3], F.expr("2 * a - 3 * c"), ["id_for_vendor"])
     rows, background = people.dropna().head(5), shapley.sample_background(complete, "id_for_vendor", size=7)
-    values = shapley.shapley_values(pipeline, spark.createDataFrame(rows), background, "id_for_vendor", orders=1)
+    values = shapley.shapley_values(linear, spark.createDataFrame(rows), background, "id_for_vendor", orders=1)
     expected = (rows.set_index("id_for_vendor")[FEATURES[:3]] - background.toPandas()[FEATURES[:3]].mean()) * [2, 0, -3]
     for row in values.collect():
         assert row.contribution == pytest.approx(expected.loc[row.id_for_vendor, row.feature], abs=1e-6)
