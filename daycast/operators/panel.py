@@ -44,8 +44,8 @@ def without_pairs(df: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def pair_removal_loss(df: DataFrame, pairs: DataFrame) -> DataFrame:
     """One row that says how much of ``df`` belongs to the given pairs."""
-    marked = df.join(pairs.select(*PAIR, F.lit(True).alias("listed")), PAIR, "left")
-    return filter_loss(marked, {"pair_sells": F.col("listed").isNull()})
+    marked = df.groupBy(*PAIR).count().join(pairs.select(*PAIR, F.lit(True).alias("listed")), PAIR, "left")
+    return filter_loss(marked, {"pair_sells": F.col("listed").isNull()}, weight="count")
 
 
 def daily_means(df: DataFrame, keys: Sequence[str] = (CATEGORY,), extra: Sequence[Column] = ()) -> DataFrame:

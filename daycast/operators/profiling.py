@@ -50,10 +50,12 @@ def class_balance(df: DataFrame, label: str) -> DataFrame:
 
 
 def _moments() -> list[Column]:
+    """Merging partial variances leaves rounding noise, so a constant's deviation is set to 0 outright."""
+    constant = (F.count(VALUE) > 1) & (F.min(VALUE) == F.max(VALUE))
     return [
         F.count(VALUE).alias("n"),
         F.avg(VALUE).alias("mean"),
-        F.stddev_samp(VALUE).alias("std"),
+        F.when(constant, 0.0).otherwise(F.stddev_samp(VALUE)).alias("std"),
         F.min(VALUE).alias("min_value"),
         F.max(VALUE).alias("max_value"),
     ]

@@ -23,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
         if current is None or urlparse(configured).path.rstrip("/") not in current:
             context.setCheckpointDir(configured)
     elif current is None:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="daycast-"))
     return context.getCheckpointDir()

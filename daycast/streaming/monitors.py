@@ -12,10 +12,11 @@ from daycast.columns import CATEGORY, DATE, LABEL, SALES, SCORE, SPLIT
 from daycast.functions.metrics import decision, forecast_errors, named, outcome_counts, precision_recall_f1
 from daycast.functions.numeric import is_finite
 from daycast.operators.curves import is_usable
-from daycast.operators.forecasts import CATEGORY_FORECAST, with_category_forecast
+from daycast.operators.forecasts import CATEGORY_FORECAST
 from daycast.operators.joins import broadcast_if_small
 from daycast.operators.panel import daily_means
 from daycast.sources.outputs import Outputs, UpsertTable
+from daycast.storage import checkpoint
 from daycast.streaming.sinks import for_each_batch
 
 
@@ -46,16 +47,20 @@ def monitor_forecast_errors(
     days are therefore kept in ``forecast_days``, and the categories that a batch touches are rescored.
     """
     days = UpsertTable(outputs.path("forecast_days"), [CATEGORY, DATE])
+    forecasts = broadcast_if_small(forecasts)
+    first_day, last_day = forecasts.agg(F.min(DATE), F.max(DATE)).first()
 
     def rescore(changed_days: DataFrame, batch_no: int) -> None:
-        touched = broadcast_if_small(days.upsert(changed_days, batch_no).select(CATEGORY).distinct())
+        # A join may stop reading early, but the state is only committed once the whole batch has been read.
+        paired = checkpoint(changed_days).join(forecasts, [CATEGORY, DATE])
+        touched = broadcast_if_small(days.upsert(paired, batch_no).select(CATEGORY).distinct())
         errors = named(forecast_errors(SALES, CATEGORY_FORECAST), ["mse", "mae", "bias", "sum_of_sales"])
         current = days.read(changed_days.sparkSession, matching=touched)
         report = current.groupBy(CATEGORY).agg(F.count("*").alias("n_days"), *errors)
         forecast_errors_table(outputs).upsert(report, batch_no)
 
-    paired = with_category_forecast(sales.where(is_finite(SALES)).select(CATEGORY, DATE, SALES), forecasts)
-    daily = daily_means(paired, extra=[F.max(CATEGORY_FORECAST).alias(CATEGORY_FORECAST)])
+    in_period = F.coalesce(F.col(DATE).between(first_day, last_day), F.lit(True))
+    daily = daily_means(sales.where(is_finite(SALES) & in_period).select(CATEGORY, DATE, SALES))
     return for_each_batch(daily, outputs, "forecast_errors", every, rescore)
 
 

@@ -1,10 +1,16 @@
-"""Scoring users at the moment their first day is over."""
+"""Scoring users at the moment their first day is over.
+
+The stream's clock is the latest event time it has seen. A user's first-day events wait in the state store
+until that clock is a day and a grace period past their install. They are then scored and leave the store.
+A user whose first events arrive later than that is scored on arrival. Whatever comes after a user's score,
+be it a straggler or another install under the same id, changes nothing.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daycast.columns import EVENT_TIME, INSTALL_TIME, SCORE, USER
+from daycast.columns import EVENT_TIME, INSTALL_TIME, ROW_ID, SCORE, USER
 from daycast.functions.durations import MICROS_PER_MINUTE, MINUTES_PER_DAY, epoch_micros
 from daycast.functions.numeric import floor_to
 from daycast.models.classifier import SubscriberModel
@@ -23,29 +29,18 @@ def user_scores_table(outputs: Outputs) -> UpsertTable:
     return UpsertTable(outputs.path("user_scores"), [USER])
 
 
-def _clock_minute(timestamp: str) -> Column:
-    """A time for the watermark. One in the future is ignored, or it would close every open day at once."""
+def _minute(timestamp: str) -> Column:
+    """A time on the stream's clock. It is capped at the present, or one wrong device would close every day."""
     minute = F.timestamp_micros(floor_to(epoch_micros(timestamp), MICROS_PER_MINUTE))
-    return F.when(minute.isNotNull(), F.least(minute, F.current_timestamp()))
-
+    return F.when(minute.isNotNull(), F.least(minute, F.date_trunc("minute", F.current_timestamp())))
 
-def closed_first_days(events: DataFrame, grace_minutes: int = GRACE_MINUTES) -> DataFrame:
-    """Hold first-day events back, and release those of an install together once its day is over.
 
-    Every event moves the stream's clock on. First-day events also wait in the state store, filed under
-    their install time and spread by event, so that no user makes a large state row. They leave the store
-    when the clock is a day and ``grace_minutes`` past that time; any that come later are dropped.
-    """
+def _on_the_clock(events: DataFrame) -> DataFrame:
+    """Rows of ``clock`` and ``event``: a bare tick per event, and each first-day event under its install time."""
     is_first_day = all_of(cleaning_rules().values()) & F.col(USER).isNotNull()
-    event = F.when(is_first_day, F.struct(*events.columns))
-    waiting = F.struct(F.when(is_first_day, _clock_minute(INSTALL_TIME)).alias("clock"), event.alias("event"))
-    tick = F.struct(_clock_minute(EVENT_TIME).alias("clock"), F.lit(None).alias("event"))
-    timed = events.select(F.inline(F.array(waiting, tick))).dropna(subset=["clock"])
-
-    # One minute because minute 1440 still belongs to the day, and one because the clock is rounded down.
-    delay = MINUTES_PER_DAY + 2 + grace_minutes
-    released = timed.withWatermark("clock", f"{delay} minutes").groupBy("clock", "event").count()
-    return released.select(F.inline(F.array_compact(F.array_repeat("event", F.col("count").cast("int")))))
+    waiting = F.struct(_minute(INSTALL_TIME).alias("clock"), F.struct(*events.columns).alias("event"))
+    tick = F.struct(_minute(EVENT_TIME).alias("clock"), F.lit(None).alias("event"))
+    return events.select(F.inline(F.array(F.when(is_first_day, waiting), tick))).dropna(subset=["clock"])
 
 
 def score_closed_days(
@@ -56,19 +51,31 @@ def score_closed_days(
     every: str | None = None,
     grace_minutes: int = GRACE_MINUTES,
 ) -> StreamingQuery:
-    """Add each user's features, score and decision to ``user_scores`` when their first day closes.
-
-    An id that installs again later is recognized in the table, not in the state, and keeps its first score.
-    """
-    scores = user_scores_table(outputs)
-
-    def score(closed: DataFrame, batch_no: int) -> None:
-        closed = checkpoint(closed)
-        if batch_no > 0:
-            earlier = scores.revisions(closed.sparkSession, before=batch_no).select(USER)
-            returning = earlier.join(broadcast_if_small(closed.select(USER).distinct()), USER, "left_semi")
-            closed = closed.join(broadcast_if_small(returning), USER, "left_anti")
-        decided = model.decide(assemble_features(closed, tiers))
+    """Add each user's features, score and decision to ``user_scores``, once."""
+    scores, clocks = user_scores_table(outputs), UpsertTable(outputs.path("stream_clock"), keys=())
+    # Minute 1440 still belongs to the day, and the install time is rounded down by up to one more.
+    delay = f"{MINUTES_PER_DAY + 2 + grace_minutes} minutes"
+
+    def score(batch: DataFrame, batch_no: int) -> None:
+        spark, batch = batch.sparkSession, checkpoint(batch)
+        clocks.upsert(batch.agg(F.max("clock").alias("latest")), batch_no)
+        watermark = clocks.revisions(spark, before=batch_no).agg(F.max("latest") - F.expr(f"INTERVAL {delay}"))
+        is_due = F.col("event").isNotNull() & (F.col("released") | (F.col("clock") <= watermark.scalar()))
+        due = checkpoint(batch.where(is_due).select("event.*").dropDuplicates([USER, ROW_ID]))
+        if batch_no:
+            due = _without_users(due, scores.revisions(spark, before=batch_no))
+        decided = model.decide(assemble_features(due, tiers))
         scores.upsert(decided.select(USER, *model.classifier.features, SCORE, "predicted"), batch_no)
 
-    return for_each_batch(closed_first_days(events, grace_minutes), outputs, "user_scores", every, score, "append")
+    # The state has one row per event, so no user makes a large one. It turns away what is already behind the
+    # watermark, which is why new arrivals also go straight to the batch.
+    arrivals = _on_the_clock(events).withWatermark("clock", delay)
+    released = arrivals.groupBy("clock", "event").agg((F.count("*") > 0).alias("released"))
+    both = released.unionByName(arrivals.withColumn("released", F.lit(False)))
+    return for_each_batch(both, outputs, "user_scores", every, score, mode="append")
+
+
+def _without_users(events: DataFrame, scored: DataFrame) -> DataFrame:
+    """The batch's few users filter the scan of the many scored ones, and not the other way around."""
+    returning = scored.select(USER).join(broadcast_if_small(events.select(USER).distinct()), USER, "left_semi")
+    return events.join(broadcast_if_small(returning), USER, "left_anti")

@@ -37,6 +37,15 @@ def test_a_lookup_is_broadcast_only_if_its_bytes_fit(spark, configure, text_leng
     assert join in physical_plan(spark.range(100).join(lookup, "id"))
 
 
+def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, as_if_large, configure):
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    facts = spark.range(0, 40_000, 1, 8).withColumn("key", F.when(F.col("id") % 4 == 0, F.col("id")).otherwise(0))
+    joined = facts.join(broadcast_if_small(facts.groupBy("key").count()), "key")
+    assert joined.toArrow().num_rows == 40_000
+    assert "skew=true" in physical_plan(joined)
+
+
 def test_an_existing_output_is_never_replaced(spark, tmp_path):
     outputs = Outputs(spark, str(tmp_path))
     outputs.write("numbers", spark.range(3))
