@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from daycast.columns import LABEL, SCORE, SPLIT
 from daycast.functions.metrics import gmean
 from daycast.functions.numeric import is_finite
+from daycast.operators.joins import broadcast_if_small
 from daycast.operators.ordering import scan_in_order
 from daycast.storage import checkpoint
 
@@ -155,9 +156,8 @@ def near_best_threshold(
         promising = rated.where("is_promising").select(*cell, "low", "high")
         if promising.isEmpty():
             break
-        # Each promising cell adds over ``tolerance`` to the root of the recall, so a group has few.
         position = (score - F.col("low")) / (F.col("high") - F.col("low"))
-        rows = rows.join(F.broadcast(promising), cell)
+        rows = rows.join(broadcast_if_small(promising), cell)
         rows = rows.withColumns({"parent": F.col("low"), "part": F.floor(position * _PARTS_PER_CELL)})
         rows = rows.drop("low", "high")
         cells = rated.where(~F.col("is_promising")).select(cells.columns).unionByName(count_cells(rows))

@@ -40,7 +40,8 @@ def with_row_number(
     runs = rows.groupBy(*group, _RANGE).agg(F.count("*").alias("_rows"), F.min(_POSITION).alias("_start"))
     rows_before = F.sum("_rows").over(Window.partitionBy(*group).orderBy(_RANGE)) - F.col("_rows")
     shifts = runs.select(*group, _RANGE, (rows_before + 1 - F.col("_start")).alias("_shift"))
-    shifted = join_null_safe(rows, broadcast_if_small(shifts), [*group, _RANGE])
+    # Without keys there is one shift per range; with keys their number depends on the data.
+    shifted = join_null_safe(rows, broadcast_if_small(shifts) if keys else F.broadcast(shifts), [*group, _RANGE])
     return shifted.select(*df.columns, (F.col(_POSITION) + F.col("_shift")).alias(name))
 
 

@@ -86,22 +86,25 @@ def merge_sales_delivery(
     """Upsert restated sales into ``stored_sales``, leaving one row per store, category and day.
 
     The first delivery starts the stored table from the history. Later ones go to the same
-    ``output_dir`` under the next ``delivery_no`` and write only their own rows. Any of them can be run
-    again after a stop. ``outcome`` says whether this delivery kept, inserted or updated each row.
+    ``output_dir`` under the next ``delivery_no`` and write only their own rows. A rerun finishes what a
+    stop left undone. ``outcome`` says whether this delivery kept, inserted or updated each row.
     """
+    if delivery_no < 1:
+        raise ValueError(f"Deliveries are numbered from 1, not {delivery_no}.")
     keys, figures = [STORE, CATEGORY, DATE], [SALES, PROMOTION]
     outputs = Outputs(spark, output_dir)
     stored = UpsertTable(outputs.path("stored_sales"), keys)
+    rejected = UpsertTable(outputs.path("rejected_lines"), [REVISION, LINE_ID])
 
     def latest(rows: DataFrame, order: str) -> DataFrame:
         return last_row_per_key(rows, keys, order).select(*keys, finite(SALES).alias(SALES), PROMOTION)
 
-    if delivery_no == 1:
+    if not stored.has_revision(spark, 0):
         stored.upsert(latest(read_table(spark, input_dir, "sales_history"), ROW_ID), revision=0)
-    with cached(check_sales_lines(read_table(spark, input_dir, "sales_csv_lines"))) as checked:
-        restated = valid_rows(checked).where(F.col("dataset") == "train")
-        stored.upsert(latest(restated, LINE_ID), delivery_no)
-        UpsertTable(outputs.path("rejected_lines"), [LINE_ID]).upsert(rejected_lines(checked), delivery_no)
+    if not stored.has_revision(spark, delivery_no):
+        with cached(check_sales_lines(read_table(spark, input_dir, "sales_csv_lines"))) as checked:
+            rejected.upsert(rejected_lines(checked), delivery_no)
+            stored.upsert(latest(valid_rows(checked).where(F.col("dataset") == "train"), LINE_ID), delivery_no)
 
     outcome = (
         F.when(F.max(REVISION) < delivery_no, "kept")

@@ -1,7 +1,8 @@
 """Strict typing of delivered CSV lines.
 
-Spark's CSV reader repairs what it can: it pads short lines, accepts stray quotes and reads ``NaN`` or
-``1e3`` as numbers. Here a line either fits its declared layout or is set aside whole, with a reason.
+Spark's CSV reader repairs what it can: it pads short lines, accepts stray quotes, reads ``NaN`` or ``1e3`` as
+numbers, and drops some control characters. Here a line either fits its declared layout and keeps its text exactly,
+or is set aside whole, with a reason.
 """
 
 from collections.abc import Sequence
@@ -23,9 +24,8 @@ ISO_TIMESTAMP = ISO_DATE + r" \d\d:\d\d:\d\d"
 
 REASON = "reason"
 
-# Possessive quantifiers keep matching linear on very long fields.
-_CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# A quoted or bare cell with its comma, directly after the previous one. Possessive quantifiers keep long cells cheap.
+_NEXT_CELL = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
 
 
 @dataclass(frozen=True)
@@ -37,18 +37,16 @@ class Field:
     pattern: str | None = None
     required: bool = False
 
-    def parse(self) -> Column:
-        """The text column of this name as a typed value; null if it is empty or does not fit."""
-        text = F.col(self.name)
+    def parse(self, text: Column) -> Column:
+        """The text as a typed value; null if it is empty or does not fit."""
         fits = text.rlike(rf"\A{self.pattern}\z") if self.pattern else text != ""
-        value = F.when(fits, text.try_cast(self.data_type))
-        return finite(value) if self.data_type == "double" else value
+        value = text.try_cast(self.data_type)
+        return F.when(fits, finite(value) if self.data_type == "double" else value)
 
-    def problem(self) -> Column:
-        """Why the text column of this name is unacceptable; null if it is fine."""
-        empty = F.coalesce(F.col(self.name), F.lit("")) == ""
+    def problem(self, text: Column) -> Column:
+        """Why the text is unacceptable, given its parsed value in the field's own column; null if it is fine."""
         if_empty = f"missing {self.name}" if self.required else None
-        return F.when(empty, if_empty).when(self.parse().isNull(), f"invalid {self.name}")
+        return F.when(text == "", if_empty).when(F.col(self.name).isNull(), f"invalid {self.name}")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -73,21 +71,28 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
 
 
+def _unquote(cell: Column) -> Column:
+    inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.startswith('"'), inner).otherwise(cell)
+
+
+def _once(costly: Column) -> Column:
+    """Pass a value through a generator, so that later filters use the column instead of copies of its expression."""
+    return F.explode(F.array(costly))
+
+
 def check_lines(lines: DataFrame, layout: Sequence[Field]) -> DataFrame:
     """Add the typed fields to each data line, and a ``reason`` that is null if the line is valid."""
-    text = F.col("line_text")
-    cells = F.from_csv(text, ", ".join(f"{field.name} string" for field in layout), _CSV_OPTIONS)
-    has_layout = text.rlike(rf"\A{_CELL}(?:,{_CELL}){{{len(layout) - 1}}}\z")
+    cells = F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(_NEXT_CELL))
+    split = data_lines(lines).withColumn("cells", _once(cells)).withColumn("texts", F.transform("cells", _unquote))
+    texts = {field: F.get("texts", index) for index, field in enumerate(layout)}
+    typed = split.withColumns({field.name: field.parse(text) for field, text in texts.items()})
     reason = (
-        F.when(has_layout, F.coalesce(*(field.problem() for field in layout)))
-        .when(text.rlike(rf"\A{_CELL}(?:,{_CELL})*+\z"), "wrong field count")
-        .otherwise("malformed quoting")
-    )
-    # A generator splits each line once; a projection would split it again in every pushed-down filter.
-    split = data_lines(lines).select("*", F.inline(F.array(cells)))
-    return split.select(
-        *lines.columns, *(field.parse().alias(field.name) for field in layout), reason.alias(REASON)
+        F.when(F.array_join("cells", ",") != F.col("line_text"), "malformed quoting")
+        .when(F.size("cells") != len(layout), "wrong field count")
+        .otherwise(F.coalesce(*(field.problem(text) for field, text in texts.items())))
     )
+    return typed.select(*lines.columns, *(field.name for field in layout), _once(reason).alias(REASON))
 
 
 def valid_rows(checked: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daycast.operators.rows import last_row_per_key
 from daycast.session import run_together
-from daycast.storage import new_folder
+from daycast.storage import exists, new_folder
 
 logger = logging.getLogger(__name__)
 
@@ -58,10 +58,14 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, revision: int) -> DataFrame:
         """Store ``rows``, one per key, and return the stored rows of that revision."""
-        folder = f"{self.path}/{REVISION}={revision}"
+        folder = self._folder(revision)
         rows.write.mode("append").parquet(folder)
         return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
+    def has_revision(self, spark: SparkSession, revision: int) -> bool:
+        """Whether an upsert of this revision has run to its end."""
+        return exists(spark, f"{self._folder(revision)}/_SUCCESS")
+
     def revisions(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """Every stored version of every row, or only those from before a revision."""
         rows = spark.read.parquet(self.path)
@@ -73,3 +77,6 @@ class UpsertTable:
         if matching is not None:
             revisions = revisions.join(matching, matching.columns, "left_semi")
         return last_row_per_key(revisions, self.keys, REVISION).drop(REVISION)
+
+    def _folder(self, revision: int) -> str:
+        return f"{self.path}/{REVISION}={revision}"

@@ -34,6 +34,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on any file system that Spark can read."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into shared storage and cut its lineage."""
     shared_folder(df.sparkSession)

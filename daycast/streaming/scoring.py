@@ -64,6 +64,8 @@ def score_closed_days(
         due = checkpoint(batch.where(is_due).select("event.*").dropDuplicates([USER, ROW_ID]))
         if batch_no:
             due = _without_users(due, scores.revisions(spark, before=batch_no))
+            if due.isEmpty():
+                return
         decided = model.decide(assemble_features(due, tiers))
         scores.upsert(decided.select(USER, *model.classifier.features, SCORE, "predicted"), batch_no)
 

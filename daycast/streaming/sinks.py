@@ -5,8 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from daycast.session import with_setting
 from daycast.sources.outputs import Outputs
 
+_ADAPTIVE_EXECUTION = "spark.sql.adaptive.enabled"
+
 
 def _writer(stream: DataFrame, outputs: Outputs, name: str, every: str | None) -> DataStreamWriter:
     """Run at an interval such as ``"5 minutes"``, or without one take in what has arrived and stop."""
@@ -28,4 +31,11 @@ def for_each_batch(
     mode: str = "update",
 ) -> StreamingQuery:
     """Hand each batch and its number to ``apply``, which must tolerate getting the last one again."""
-    return _writer(stream, outputs, name, every).outputMode(mode).foreachBatch(apply).start()
+    adaptive = stream.sparkSession.conf.get(_ADAPTIVE_EXECUTION)
+
+    def apply_as_batch_job(batch: DataFrame, batch_no: int) -> None:
+        # A stateful stream turns adaptive execution off, but the work on its output has no state to protect.
+        with with_setting(batch.sparkSession, _ADAPTIVE_EXECUTION, adaptive):
+            apply(batch, batch_no)
+
+    return _writer(stream, outputs, name, every).outputMode(mode).foreachBatch(apply_as_batch_job).start()

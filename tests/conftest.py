@@ -1,8 +1,9 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 
-from daycast.session import build_session
+from daycast.session import build_session, with_setting
 from tests import odd_tables
 from tests.support import write_tables
 
@@ -45,18 +46,8 @@ def no_data(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    originals = {}
-
-    def change(name, value):
-        originals.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in reversed(originals.items()):
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(with_setting(spark, name, value))
 
 
 @pytest.fixture

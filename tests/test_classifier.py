@@ -4,7 +4,7 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import LinearSVC
+from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
@@ -104,6 +104,13 @@ def test_the_search_picks_the_weight_with_the_best_mean_f1(users, people):
     assert best == 2 and list(trials.is_best) == list(trials.mean_f1 == trials.mean_f1.max())
 
 
+def test_any_classifier_can_be_searched_by_another_metric(users):
+    learner = DecisionTreeClassifier(maxDepth=2)
+    best, trials = search_weights(users, learner, [2, 100], folds=2, repeats=1, features=FEATURES, metric="recall")
+    assert best == 100
+    assert trials.where("is_best").first().mean_recall > 0.9
+
+
 def test_equal_weights_tie_to_the_smallest_even_with_empty_folds(users):
     few = users.where("subscriber = 0").orderBy("id_for_vendor").limit(2)
     best, trials = search_weights(few, FEW_TREES, [50, 5], folds=3, repeats=1, features=FEATURES)

@@ -4,6 +4,8 @@ import csv
 import io
 from datetime import date
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,14 +15,15 @@ from daycast.sources.csv_lines import Field, check_lines, read_lines, valid_rows
 from daycast.sources.deliveries import USAGE_LAYOUT
 from daycast.sources.outputs import Outputs
 from daycast.sources.tables import read_table
-from tests.support import assert_same_rows, csv_file, sale, table, tuples, write_tables
+from tests.support import assert_same_rows, csv_file, run_sql, sale, table, tuples, write_tables
 
 USAGE_LINE = "1,u,2021-03-01 12:00:05,2021-03-01 12:00:00,,s,crop,2.5,1,iPad,Aland,0"
 GDP = [{"entity": name, "gdp_year": 2020, "gdp_pc": value} for name, value in [("Aland", 1.0), ("Borea", 2.0)]]
+CELLS = st.text(' \t",\\#\'aé模\0\ufeff\uffff', max_size=6)
 
 
 @settings(max_examples=12, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(st.text(' \t",\\#\'aé模', max_size=6), min_size=3, max_size=3), min_size=40, max_size=60))
+@given(st.lists(st.tuples(CELLS, CELLS, CELLS), min_size=40, max_size=60))
 def test_any_text_survives_a_round_trip(spark, records):
     text = io.StringIO()
     csv.writer(text).writerows(records)
@@ -80,12 +83,22 @@ def test_sales_deliveries_can_be_repeated_and_follow_each_other(spark, tmp_path)
     for _ in range(2):
         merged = deliveries.merge_sales_delivery(spark, folder, stored)
         assert [row[3:] for row in tuples(merged)] == [(2.0, 0, "kept"), (None, None, "updated"), (9.0, 0, "inserted")]
+        assert spark.read.parquet(f"{stored}/stored_sales").count() == 4
 
     folder = write_tables(tmp_path / "2", sales_csv_lines=csv_file("train_2.csv", "2017-01-04,1,1,4,1"))
     merged = deliveries.merge_sales_delivery(spark, folder, stored, delivery_no=2)
     assert [row[3:] for row in tuples(merged)] == [(2.0, 0, "kept"), (None, None, "kept"), (4.0, 1, "updated")]
 
 
+def test_a_merge_that_stopped_half_way_is_completed_by_a_rerun(spark, odd_data, tmp_path):
+    expected = run_sql("merge_sales_delivery", odd_data)
+    half_written = tmp_path / "stored_sales" / "revision=0"
+    half_written.mkdir(parents=True)
+    some_rows = expected.filter(pc.field("outcome") == "kept").drop_columns("outcome")[:100]
+    pq.write_table(some_rows, half_written / "part-0.parquet")
+    assert_same_rows(deliveries.merge_sales_delivery(spark, odd_data, str(tmp_path)), expected)
+
+
 def test_lines_keep_their_numbers_when_files_are_read_in_pieces(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "200")
     for name in "ab":
