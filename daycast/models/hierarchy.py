@@ -17,8 +17,10 @@ from daycast.operators.forecasts import (
     with_store_forecast,
 )
 from daycast.operators.panel import STORE_CODES, learn_store_codes, with_store_features
+from daycast.storage import checkpoint
 
-OFFSET_FEATURES = (STORE, CATEGORY, PROMOTION, *STORE_CODES)
+_ROW_FEATURES = (STORE, CATEGORY, PROMOTION)
+OFFSET_FEATURES = (*_ROW_FEATURES, *STORE_CODES)
 
 
 def _category_forecasts(model: HybridModel, design: DataFrame) -> DataFrame:
@@ -27,6 +29,8 @@ def _category_forecasts(model: HybridModel, design: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class HierarchyModel:
+    """The category model, the model of store offsets, and the store codes that the latter was fitted with."""
+
     category: HybridModel
     store_codes: DataFrame
     offset: TabularModel
@@ -67,11 +71,15 @@ def fit_hierarchy(
     minimize squared error, for which one row with the mean offset and a weight does the work of them all.
     Any other MLlib regressor, given as ``learner``, sees the single rows.
     """
-    codes = learn_store_codes(stores, rows)
-    residuals = store_residuals(rows, _category_forecasts(category, design)).dropna(subset=["residual"])
-    keys, weight = [ROW_ID], None
+    offsets = store_residuals(rows, _category_forecasts(category, design)).dropna(subset=["residual"])
     if learner is None:
-        learner, keys, weight = boosted_regressor().setMinInstancesPerNode(1), [STORE, CATEGORY, PROMOTION], "days"
-        residuals = residuals.groupBy(*keys).agg(F.avg("residual").alias("residual"), F.count("*").alias(weight))
-    training = with_store_features(residuals, stores, codes)
+        learner, keys, weight = boosted_regressor().setMinInstancesPerNode(1), _ROW_FEATURES, "days"
+        offsets = offsets.groupBy(*keys).agg(F.avg("residual").alias("residual"), F.count("*").alias(weight))
+    else:
+        keys, weight = (ROW_ID,), None
+        offsets = offsets.select(ROW_ID, *_ROW_FEATURES, "residual")
+
+    offsets = checkpoint(offsets)
+    codes = learn_store_codes(stores, offsets)
+    training = with_store_features(offsets, stores, codes)
     return HierarchyModel(category, codes, fit_tabular(learner, training, OFFSET_FEATURES, "residual", keys, weight))

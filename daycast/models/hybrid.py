@@ -42,6 +42,8 @@ def _trend_residuals(series: DataFrame, trend: TrendModel) -> DataFrame:
 
 @dataclass(frozen=True)
 class HybridModel:
+    """The trends of all categories, and the model of their residuals."""
+
     trend: TrendModel
     residual: TabularModel
 

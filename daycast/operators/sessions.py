@@ -72,6 +72,7 @@ def gap_counts(events: DataFrame) -> DataFrame:
     )
 
     is_second = F.col("second").isNotNull()
+    # A second follows the other seconds of its day, and a day the other days of its session.
     peers = Window.partitionBy(USER, SESSION, F.when(is_second, F.col("day"))).orderBy("start")
     gaps = spans.select(
         USER,
@@ -93,12 +94,14 @@ def summarize_gaps(counts: DataFrame, extra: Sequence[Column] = ()) -> DataFrame
     A user has one row per distinct number of seconds, so the length of the log bounds the window.
     """
     rising = Window.partitionBy(USER).orderBy("gap")
+    so_far = rising.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     everything = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     gap, copies = F.col("gap").cast("double"), F.col("copies")
+    # Sums of whole seconds are exact, so the features do not depend on the order of the rows.
     count, linear, square = F.sum(copies), F.sum(gap * copies), F.sum(gap * gap * copies)
     variance = F.try_divide(count * square - linear * linear, count * (count - 1.0))
     return (
-        counts.withColumns({"running_copies": count.over(rising), "total_copies": count.over(everything)})
+        counts.withColumns({"running_copies": count.over(so_far), "total_copies": count.over(everything)})
         .groupBy(USER)
         .agg(
             count.alias("gaps"),

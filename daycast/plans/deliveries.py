@@ -94,7 +94,7 @@ def merge_sales_delivery(
     keys, figures = [STORE, CATEGORY, DATE], [SALES, PROMOTION]
     outputs = Outputs(spark, output_dir)
     stored = UpsertTable(outputs.path("stored_sales"), keys)
-    rejected = UpsertTable(outputs.path("rejected_lines"), [REVISION, LINE_ID])
+    rejected = UpsertTable(outputs.path("rejected_lines"), [LINE_ID])
 
     def latest(rows: DataFrame, order: str) -> DataFrame:
         return last_row_per_key(rows, keys, order).select(*keys, finite(SALES).alias(SALES), PROMOTION)

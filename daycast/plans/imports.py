@@ -19,7 +19,7 @@ from daycast.sources.tables import SCHEMAS
 
 
 def _check(spark: SparkSession, csv_dir: str, files: str, layout: Sequence[Field]) -> DataFrame:
-    return check_lines(read_lines(spark, f"{csv_dir}/{files}"), layout)
+    return check_lines(read_lines(spark, csv_dir, files), layout)
 
 
 def _last_per_key(checked: DataFrame, *keys: str) -> DataFrame:

@@ -49,9 +49,9 @@ class Field:
         return F.when(text == "", if_empty).when(F.col(self.name).isNull(), f"invalid {self.name}")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """Number the lines of text files: ``line_id`` across files in name order, ``line_no`` within each."""
-    text = spark.read.text(path).select(
+    text = spark.read.text(folder, pathGlobFilter=pattern).select(
         "_metadata.file_path",
         "_metadata.file_name",
         "_metadata.file_block_start",

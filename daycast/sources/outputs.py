@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daycast.operators.joins import join_null_safe
 from daycast.operators.rows import last_row_per_key
 from daycast.session import run_together
 from daycast.storage import exists, new_folder
@@ -49,8 +50,8 @@ class Outputs:
 class UpsertTable:
     """A keyed Parquet table, partitioned by revision, in which each key's latest revision counts.
 
-    An upsert writes only the changed rows. Repeating one after a failure adds copies of the same rows
-    to the same revision, which reading ignores.
+    An upsert writes only the changed rows. Repeating one after a failure adds only the keys that the
+    revision still lacks, so nothing is stored twice and nothing has to be removed.
     """
 
     path: str
@@ -58,9 +59,12 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, revision: int) -> DataFrame:
         """Store ``rows``, one per key, and return the stored rows of that revision."""
-        folder = self._folder(revision)
+        spark, folder = rows.sparkSession, self._folder(revision)
+        reader = spark.read.schema(rows.schema)
+        if exists(spark, folder):
+            rows = join_null_safe(rows, reader.parquet(folder).select(*self.keys), self.keys, "left_anti")
         rows.write.mode("append").parquet(folder)
-        return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+        return reader.parquet(folder)
 
     def has_revision(self, spark: SparkSession, revision: int) -> bool:
         """Whether an upsert of this revision has run to its end."""

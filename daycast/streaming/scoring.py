@@ -52,7 +52,7 @@ def score_closed_days(
     grace_minutes: int = GRACE_MINUTES,
 ) -> StreamingQuery:
     """Add each user's features, score and decision to ``user_scores``, once."""
-    scores, clocks = user_scores_table(outputs), UpsertTable(outputs.path("stream_clock"), keys=())
+    scores, clocks = user_scores_table(outputs), UpsertTable(outputs.path("stream_clock"), ["latest"])
     # Minute 1440 still belongs to the day, and the install time is rounded down by up to one more.
     delay = f"{MINUTES_PER_DAY + 2 + grace_minutes} minutes"
 

@@ -97,6 +97,7 @@ def test_a_merge_that_stopped_half_way_is_completed_by_a_rerun(spark, odd_data,
     some_rows = expected.filter(pc.field("outcome") == "kept").drop_columns("outcome")[:100]
     pq.write_table(some_rows, half_written / "part-0.parquet")
     assert_same_rows(deliveries.merge_sales_delivery(spark, odd_data, str(tmp_path)), expected)
+    assert pq.read_table(half_written).num_rows == expected.filter(pc.field("outcome") != "inserted").num_rows
 
 
 def test_lines_keep_their_numbers_when_files_are_read_in_pieces(spark, tmp_path, configure):

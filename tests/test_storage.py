@@ -59,5 +59,6 @@ def test_upserts_replace_rows_whole_and_can_be_repeated(spark, tmp_path):
     table.upsert(spark.createDataFrame([(1, "kept"), (2, "old")], schema), revision=9)
     for _ in range(2):
         table.upsert(spark.createDataFrame([(2, None), (3, "new")], schema), revision=10)
+    assert table.revisions(spark).count() == 4
     assert tuples(table.read(spark)) == [(1, "kept"), (2, None), (3, "new")]
     assert tuples(table.read(spark, matching=spark.createDataFrame([(2,)], "key int"))) == [(2, None)]
