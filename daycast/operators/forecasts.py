@@ -26,10 +26,16 @@ def usable_forecasts(log: DataFrame) -> DataFrame:
     return finite_rows.groupBy(CATEGORY, DATE).agg(F.max("forecast").alias(CATEGORY_FORECAST))
 
 
+def in_period_of(df: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Cut ``df`` to the dates that ``forecasts`` spans, so that the scan skips what a join would drop."""
+    first, last = forecasts.agg(F.min(DATE), F.max(DATE)).first()
+    return df if first is None else df.where(F.col(DATE).between(first, last))
+
+
 def with_category_forecast(df: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Keep the rows whose category and day have a forecast, and add it."""
     lookup = broadcast_if_small(forecasts.select(CATEGORY, DATE, CATEGORY_FORECAST).dropna())
-    return df.join(lookup, [CATEGORY, DATE]).select(*df.columns, CATEGORY_FORECAST)
+    return in_period_of(df, lookup).join(lookup, [CATEGORY, DATE]).select(*df.columns, CATEGORY_FORECAST)
 
 
 def store_residuals(history: DataFrame, forecasts: DataFrame) -> DataFrame:

@@ -73,7 +73,9 @@ def scan_in_order(
         results[f"previous_{name}"] = inside_run.otherwise(F.col(f"_last_{name}"))
 
     carries = F.broadcast(_carries(rows, group, sums, previous))
-    joined = join_null_safe(rows, carries, [*group, _RANGE], "left")
+    # Left to itself, the window would hash the ranges to tasks and give some tasks several.
+    one_range_per_task = rows.repartitionById(max(rows.rdd.getNumPartitions(), 1), _RANGE)
+    joined = join_null_safe(one_range_per_task, carries, [*group, _RANGE], "left")
     return joined.withColumns(results).select(*df.columns, *results)
 
 

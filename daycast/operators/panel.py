@@ -39,7 +39,15 @@ def zero_selling_pairs(history: DataFrame) -> DataFrame:
 
 
 def without_pairs(df: DataFrame, pairs: DataFrame) -> DataFrame:
-    return df.join(pairs.select(*PAIR), PAIR, "left_anti").select(df.columns)
+    """The rows whose pair of store and category is not listed.
+
+    If the list is too long to broadcast, the rows should be shuffled by category alone: a day's stores then
+    share a task and are averaged before the next shuffle. Testing the store as a range keeps it out of the
+    join key, and the null-safe key leaves adaptive execution free to split a hot category.
+    """
+    listed = pairs.select(F.col(STORE).alias("_store"), F.col(CATEGORY).alias("_category"))
+    same_store = F.col(STORE).between(F.col("_store"), F.col("_store"))
+    return df.join(listed, F.col(CATEGORY).eqNullSafe(F.col("_category")) & same_store, "left_anti")
 
 
 def pair_removal_loss(df: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from daycast.operators.ordering import with_row_number
 from daycast.operators.splits import time_split
 from daycast.plans import job
 from daycast.plans.forecasts import STORE_COLUMNS
-from daycast.plans.sales import category_daily_mean, sales_history
+from daycast.plans.sales import sales_history
 from daycast.sources.outputs import Outputs
 from daycast.sources.tables import read_table
 
@@ -143,8 +143,9 @@ def rolling_origin_backtest(
 @job
 def forecast_metrics_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score the planners' logged forecasts against daily mean sales, and rank the categories, best first."""
-    daily = category_daily_mean(spark, input_dir).join(_planner_forecasts(spark, input_dir), [CATEGORY, DATE])
-    return forecasts.error_report(daily, CATEGORY_FORECAST)
+    log = read_table(spark, input_dir, "forecast_log")
+    daily = panel.daily_means(forecasts.in_period_of(read_table(spark, input_dir, "sales_history"), log))
+    return forecasts.error_report(daily.join(forecasts.usable_forecasts(log), [CATEGORY, DATE]), CATEGORY_FORECAST)
 
 
 @job

@@ -12,7 +12,7 @@ from daycast.columns import CATEGORY, DATE, LABEL, SALES, SCORE, SPLIT
 from daycast.functions.metrics import decision, forecast_errors, named, outcome_counts, precision_recall_f1
 from daycast.functions.numeric import is_finite
 from daycast.operators.curves import is_usable
-from daycast.operators.forecasts import CATEGORY_FORECAST
+from daycast.operators.forecasts import CATEGORY_FORECAST, in_period_of
 from daycast.operators.joins import broadcast_if_small
 from daycast.operators.panel import daily_means
 from daycast.sources.outputs import Outputs, UpsertTable
@@ -48,7 +48,6 @@ def monitor_forecast_errors(
     """
     days = UpsertTable(outputs.path("forecast_days"), [CATEGORY, DATE])
     forecasts = broadcast_if_small(forecasts)
-    first_day, last_day = forecasts.agg(F.min(DATE), F.max(DATE)).first()
 
     def rescore(changed_days: DataFrame, batch_no: int) -> None:
         # A join may stop reading early, but the state is only committed once the whole batch has been read.
@@ -59,8 +58,7 @@ def monitor_forecast_errors(
         report = current.groupBy(CATEGORY).agg(F.count("*").alias("n_days"), *errors)
         forecast_errors_table(outputs).upsert(report, batch_no)
 
-    in_period = F.coalesce(F.col(DATE).between(first_day, last_day), F.lit(True))
-    daily = daily_means(sales.where(is_finite(SALES) & in_period).select(CATEGORY, DATE, SALES))
+    daily = daily_means(in_period_of(sales, forecasts).where(is_finite(SALES)).select(CATEGORY, DATE, SALES))
     return for_each_batch(daily, outputs, "forecast_errors", every, rescore)
 
 

@@ -38,6 +38,11 @@ def odd_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.all_tables())
 
 
+@pytest.fixture(scope="session")
+def learnable_data(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("learnable"), **odd_tables.learnable_tables())
+
+
 @pytest.fixture(scope="session")
 def no_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

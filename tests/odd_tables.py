@@ -2,8 +2,9 @@
 
 import random
 from datetime import date, datetime, timedelta
+from itertools import product
 
-from tests.support import INF, NAN, csv_file, event
+from tests.support import INF, NAN, arrow_table, csv_file, event, sale
 
 DAY = 86_400
 
@@ -42,6 +43,25 @@ def usage_events(rng: random.Random) -> list[dict]:
     return rows
 
 
+def telling_events(rng: random.Random, prefix: str, users: int) -> list[dict]:
+    """Users of whom a fifth subscribe; those use the app longer on their first day, and accept more."""
+    rows = []
+    for user_no in range(users):
+        subscribes = int(user_no % 5 == 0)
+        country, session = rng.choice(["Aland", "Dorado"]), rng.choice(["1"] * 9 + [None])
+        for _ in range(rng.randint(2, 6 + 3 * subscribes)):
+            seconds = round(rng.expovariate(1 / (20 + 50 * subscribes)), 1)
+            behaviour = {"usage_duration": seconds, "accepted": int(rng.random() < 0.4 + 0.4 * subscribes)}
+            row = event(rng.randrange(600), f"{prefix}{user_no}", session, country=country, subscriber=subscribes)
+            rows.append({**row, **behaviour})
+    return rows
+
+
+def as_csv_lines(events: list[dict]) -> list[dict]:
+    records = arrow_table("usage_events", events).to_pylist()
+    return csv_file("new.csv", *(",".join("" if v is None else str(v) for v in row.values()) for row in records))
+
+
 def country_gdp() -> list[dict]:
     values = {"Aland": 1.0, "Borea": 2.0, "Cetus": 2.0, "Dorado": 4.0, "Eridu": 9.0, "Void": NAN, "Blank": None}
     latest = [{"entity": name, "gdp_year": 2020, "gdp_pc": value} for name, value in values.items()]
@@ -92,6 +112,17 @@ def sales(rng: random.Random, first: date, days: int, categories: int) -> list[d
     return rows
 
 
+def telling_sales(rng: random.Random) -> list[dict]:
+    """Half a year of trends, weekend peaks, promotions and store sizes, with holes, repeats and stray series."""
+    rows = []
+    for number, store, category in product(range(180), [1, 2, 3, 900], [1, 2, 3]):
+        promotion = rng.choice([0, 0, 0, 2, None])
+        amount = 30 * category + 0.1 * number + 15 * (number % 7 >= 4) + 3 * (promotion or 0) + 6 * (store % 7)
+        amount = rng.choice([round(rng.gauss(amount, 2), 2)] * 50 + [None, NAN])
+        rows += [sale(number, amount, store, category, promotion)] * rng.choice([1] * 30 + [0, 2])
+    return [*rows, sale(10, 5.0, category=4), sale(170, 5.0, category=5), sale(20, 0.0, category=6)]
+
+
 def stores() -> list[dict]:
     rows = [
         (0, "Unused", "North", "Z", 1),
@@ -174,3 +205,16 @@ def all_tables() -> dict[str, list[dict]]:
         "sales_csv_lines": sales_csv_lines(),
         "gdp_csv_lines": gdp_csv_lines(),
     }
+
+
+def learnable_tables() -> dict[str, list[dict]]:
+    """Awkward rows among enough telling ones for the models to learn from."""
+    rng = random.Random(6)
+    return {
+        "usage_events": usage_events(rng) + telling_events(rng, "known", 600),
+        "usage_csv_lines": usage_csv_lines() + as_csv_lines(telling_events(rng, "new", 150)),
+        "country_gdp": country_gdp(),
+        "country_overrides": country_overrides(),
+        "sales_history": telling_sales(rng),
+        "stores": stores(),
+    }

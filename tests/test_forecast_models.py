@@ -112,21 +112,26 @@ def test_held_out_sales_never_change_a_backtest_forecast(spark, tmp_path):
     assert_same_rows(*predictions)
 
 
-def test_the_hybrid_beats_the_trend_on_training_and_held_out_days(spark, small_data):
+@pytest.fixture(params=["small_data", "learnable_data"])
+def history_data(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_the_hybrid_beats_the_trend_on_training_and_held_out_days(spark, history_data):
     outputs = Outputs(spark)
-    report = backtests.sales_forecast_backtest(spark, small_data, outputs.folder).toPandas()
+    report = backtests.sales_forecast_backtest(spark, history_data, outputs.folder).toPandas()
     for _, split in report.groupby("split"):
         assert np.average(split.mse, weights=split.n_days) < 0.5 * np.average(split.trend_mse, weights=split.n_days)
 
-    lines = run_sql("actual_fit_forecast", small_data).to_pandas()
+    lines = run_sql("actual_fit_forecast", history_data).to_pandas()
     lines["miss"] = (lines.actual - lines.fitted.fillna(lines.forecast)) ** 2
     expected = lines.dropna(subset="miss").groupby(["sku_category", "split"]).miss.agg(n_days="count", trend_mse="mean")
     pd.testing.assert_frame_equal(report.set_index(["sku_category", "split"]).sort_index()[expected.columns], expected)
     assert outputs.read("daily_forecasts").count() == report.n_days.sum()
 
 
-def test_store_offsets_beat_the_category_forecast_on_held_out_days(spark, small_data):
-    report = backtests.store_forecast_backtest(spark, small_data).toPandas()
+def test_store_offsets_beat_the_category_forecast_on_held_out_days(spark, history_data):
+    report = backtests.store_forecast_backtest(spark, history_data).toPandas()
     with_offset, without = (np.average(report[name], weights=report.n_rows) for name in ("mse", "category_only_mse"))
     assert np.isfinite(report).all(axis=None)
     assert with_offset < 0.5 * without

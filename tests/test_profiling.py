@@ -80,11 +80,11 @@ def test_series_correlations_can_be_computed_in_bands(spark, awkward_columns, as
     assert_pairwise_correlations(matrix, awkward_columns)
 
 
-def test_estimated_quartiles_are_close_in_rank(spark, small_data):
-    users = usage.known_users(spark, small_data).toPandas()
+def test_estimated_quartiles_are_close_in_rank(spark, learnable_data):
+    users = usage.known_users(spark, learnable_data).toPandas()
     subscribes = users.subscriber == 1
     populations = {"all": users, "subscriber": users[subscribes], "no_subscriber": users[~subscribes]}
-    summaries = user_profiles.approx_describe_numeric(spark, small_data).collect()
+    summaries = user_profiles.approx_describe_numeric(spark, learnable_data).collect()
     assert len(summaries) == 3 * 14
     for row in summaries:
         sample = populations[row.population][row.feature].dropna()

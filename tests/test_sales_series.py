@@ -107,9 +107,9 @@ def test_a_zero_truth_counts_in_the_median_but_voids_the_deviation(spark):
     assert (result.median_relative_error, result.std_relative_error) == (20, None)
 
 
-def test_estimated_store_medians_are_close_in_rank(spark, small_data):
-    by_store = run_sql("store_residuals", small_data).to_pandas().dropna().groupby("store_id")
-    estimates = backtests.approx_store_error_medians(spark, small_data).collect()
+def test_estimated_store_medians_are_close_in_rank(spark, odd_data):
+    by_store = run_sql("store_residuals", odd_data).to_pandas().dropna().groupby("store_id")
+    estimates = backtests.approx_store_error_medians(spark, odd_data).collect()
     assert len(estimates) == by_store.ngroups
     for store, n, mae, *medians in estimates:
         rows = by_store.get_group(store)

@@ -8,16 +8,17 @@ from daycast.models.classifier import Boosting, SubscriberModel
 from daycast.operators.user_features import FEATURES, MEASURED_FEATURES
 from daycast.plans import subscribers
 from daycast.sources.outputs import Outputs
-from tests.support import area_under_roc, assert_same_rows, run_sql, tuples
+from tests.odd_tables import learnable_tables
+from tests.support import area_under_roc, assert_same_rows, run_sql, tuples, write_tables
 
 FEW_TREES = Boosting(trees=4, depth=3)
 
 
 @pytest.fixture(scope="module")
-def full_size(spark, small_data):
+def full_size(spark, learnable_data):
     """The scores and the folder of a model with the default settings."""
     outputs = Outputs(spark)
-    scores = subscribers.boosted_classifier_scores(spark, small_data, outputs.folder).toPandas()
+    scores = subscribers.boosted_classifier_scores(spark, learnable_data, outputs.folder).toPandas()
     return scores, outputs.path("subscriber_model")
 
 
@@ -28,29 +29,29 @@ def test_the_default_model_ranks_held_out_subscribers_high(full_size):
     assert area_under_roc(test.subscriber, test.score) > 0.8
 
 
-def test_the_saved_model_ranks_delivered_subscribers_high(spark, small_data, full_size):
-    scored = subscribers.score_new_users(spark, small_data, model_dir=full_size[1]).toPandas()
+def test_the_saved_model_ranks_delivered_subscribers_high(spark, learnable_data, full_size):
+    scored = subscribers.score_new_users(spark, learnable_data, model_dir=full_size[1]).toPandas()
     assert list(scored.predicted) == list(scored.score >= 0.5)
-    assert area_under_roc(scored.subscriber, scored.score) > 0.7
+    assert area_under_roc(scored.subscriber, scored.score) > 0.8
 
 
-def test_explanations_cover_the_test_users_and_choose_the_top_features(spark, small_data, full_size):
+def test_explanations_cover_the_test_users_and_choose_the_top_features(spark, learnable_data, full_size):
     scores, model_dir = full_size
-    values = subscribers.shapley_values(spark, small_data, model_dir=model_dir).toPandas()
+    values = subscribers.shapley_values(spark, learnable_data, model_dir=model_dir).toPandas()
     test = scores[scores.split == "test"].set_index("id_for_vendor").sort_index()
     by_user = values.groupby("id_for_vendor")
     assert by_user.prediction.max().to_dict() == (test.score > 0.5).to_dict()
     assert by_user.contribution.sum().to_numpy() == pytest.approx(by_user.prediction.max() - values.base_value[0])
 
     importance = values.contribution.abs().groupby(values.feature).mean().sort_values(ascending=False)
-    top = subscribers.top_features(spark, small_data, model_dir=model_dir)
+    top = subscribers.top_features(spark, learnable_data, model_dir=model_dir)
     expected = [(rank, name, len(scores)) for rank, name in enumerate(importance.index[:7], 1)]
     assert tuples(top.groupBy("importance_rank", "feature").count()) == expected
 
 
-def test_the_fitted_threshold_is_the_best_on_validation_users(spark, small_data):
+def test_the_fitted_threshold_is_the_best_on_validation_users(spark, learnable_data):
     outputs = Outputs(spark)
-    users = subscribers.fit_threshold(spark, small_data, outputs.folder, learner=FEW_TREES).toPandas()
+    users = subscribers.fit_threshold(spark, learnable_data, outputs.folder, learner=FEW_TREES).toPandas()
     val = users[users.split == "val"]
     positives, negatives = val.score[val.subscriber == 1], val.score[val.subscriber == 0]
     gmean, threshold = max((np.sqrt((positives >= t).mean() * (negatives < t).mean()), t) for t in val.score)
@@ -60,6 +61,35 @@ def test_the_fitted_threshold_is_the_best_on_validation_users(spark, small_data)
     assert tuples(outputs.read("roc_curve"), "threshold") == tuples(outputs.read("error_tradeoff"), "threshold")
 
 
+def test_test_users_influence_neither_model_nor_threshold(spark, learnable_data, tmp_path):
+    before = subscribers.fit_threshold(spark, learnable_data, learner=FEW_TREES)
+    test_users = {user for (user,) in tuples(before.where("split = 'test'"), "id_for_vendor")}
+    tables = learnable_tables()
+    for row in tables["usage_events"]:
+        if row["id_for_vendor"] in test_users:
+            row["usage_duration"] = 9999.0
+    after = subscribers.fit_threshold(spark, write_tables(tmp_path, **tables), learner=FEW_TREES)
+    assert_same_rows(after.where("split != 'test'"), before.where("split != 'test'"))
+    assert tuples(after) != tuples(before)
+
+
+def test_delivered_users_are_scored_by_a_model_that_is_saved_first(spark, learnable_data):
+    outputs = Outputs(spark)
+    scored = subscribers.score_new_users(spark, learnable_data, outputs.folder, learner=FEW_TREES)
+    model = SubscriberModel.load(spark, outputs.path("subscriber_model"))
+    assert_same_rows(model.decide(outputs.read("delivered_features")).select(scored.columns), scored)
+
+
+def test_features_that_the_model_never_uses_have_no_importance_and_rank_by_name(spark, learnable_data):
+    outputs = Outputs(spark)
+    ranking = subscribers.feature_importance(spark, learnable_data, outputs.folder, learner=Boosting(trees=1, depth=2))
+    gains = SubscriberModel.load(spark, outputs.path("subscriber_model")).classifier.fitted.featureImportances
+    ranked = tuples(ranking, "importance_rank", "feature", "importance")
+    unimportant = [name for _, name, importance in ranked if importance == 0]
+    assert {name for name, gain in zip(FEATURES, gains.toArray()) if gain == 0} <= set(unimportant) < set(FEATURES)
+    assert unimportant == sorted(unimportant)
+
+
 def test_any_classifier_can_be_evaluated_at_any_threshold(spark, odd_data):
     report = subscribers.evaluate_classifier(spark, odd_data, learner=LogisticRegression(maxIter=5), threshold=0.0)
     rows = report.toPandas().set_index("population")
@@ -80,9 +110,9 @@ def test_the_search_delivers_the_model_of_its_best_weight(spark, odd_data):
     assert_same_rows(delivered.score(users), expected.score(users))
 
 
-def test_the_logistic_baseline_is_at_the_minimum_of_its_objective(spark, small_data):
-    terms = dict(subscribers.logistic_baseline(spark, small_data).collect())
-    users, measured = run_sql("outlier_rules", small_data).to_pandas(), list(MEASURED_FEATURES)
+def test_the_logistic_baseline_is_at_the_minimum_of_its_objective(spark, learnable_data):
+    terms = dict(subscribers.logistic_baseline(spark, learnable_data).collect())
+    users, measured = run_sql("outlier_rules", learnable_data).to_pandas(), list(MEASURED_FEATURES)
     users[measured] = (users[measured] - users[measured].mean()) / users[measured].std(ddof=0)
     x, y = np.c_[np.ones(len(users)), users[list(FEATURES)]], users.subscriber.to_numpy()
     beta, penalty = np.array([terms[name] for name in ("intercept", *FEATURES)]), np.diag([0] + [1] * 14)
@@ -91,10 +121,10 @@ def test_the_logistic_baseline_is_at_the_minimum_of_its_objective(spark, small_d
     assert np.abs(newton_step).max() < 1e-4
 
 
-def test_the_study_reports_what_its_delivered_model_does(spark, small_data):
+def test_the_study_reports_what_its_delivered_model_does(spark, learnable_data):
     outputs = Outputs(spark)
     study = subscribers.subscriber_study(
-        spark, small_data, outputs.folder, learner=FEW_TREES, weights=[3, 100], folds=3
+        spark, learnable_data, outputs.folder, learner=FEW_TREES, weights=[3, 100], folds=3
     )
     report = study.toPandas().set_index(["stage", "multiplier", "population"]).sort_index()
     assert len(report) == 6 and set(report.positive_weight) == {3}

@@ -85,8 +85,8 @@ def test_scaling_uses_training_statistics_only(spark):
     assert tuples(apply_scaling(spark.createDataFrame([(5, 1.1, 4.0)], schema), scaling)) == [(3, 1, None)]
 
 
-def test_scaled_features_can_be_restored_from_the_delivered_statistics(spark, tiny_data, tmp_path):
-    scaled = training_data.standard_scale(spark, tiny_data, str(tmp_path)).toPandas()
+def test_scaled_features_can_be_restored_from_the_delivered_statistics(spark, learnable_data, tmp_path):
+    scaled = training_data.standard_scale(spark, learnable_data, str(tmp_path)).toPandas()
     outputs, measured = Outputs(spark, str(tmp_path)), list(MEASURED_FEATURES)
     train, test = (scaled[scaled.dataset == name].set_index("id_for_vendor")[measured] for name in ("train", "test"))
     assert train.mean().to_numpy() == pytest.approx(0, abs=1e-9)
