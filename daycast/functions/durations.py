@@ -7,7 +7,7 @@ and it truncates towards zero. Subtracting them does neither.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from daycast.functions.numeric import as_column
+from daycast.functions.expressions import as_column
 
 MINUTES_PER_HOUR = 60
 MINUTES_PER_DAY = 1440

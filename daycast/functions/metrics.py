@@ -1,22 +1,17 @@
 """Quality measures of decisions and forecasts, as named columns for ``agg`` and ``withColumns``."""
 
 import math
-from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from daycast.functions.numeric import as_column, finite, ratio_or_zero
+from daycast.functions.expressions import as_column
+from daycast.functions.numeric import finite, ratio_or_zero
 
 # The actual and the predicted class of each outcome.
 OUTCOMES = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
 
 
-def named(columns: Mapping[str, Column], names: Iterable[str] | None = None) -> list[Column]:
-    """Alias the columns by their keys, optionally picking only ``names``."""
-    return [columns[name].alias(name) for name in (columns if names is None else names)]
-
-
 def decision(score: Column | str, threshold: Column | float) -> Column:
     """1 where the score is at or above the threshold; 0 elsewhere, also without a finite score."""
     return F.when(finite(score) >= threshold, 1).otherwise(0)
@@ -59,7 +54,7 @@ def relative_error(truth: Column, forecast: Column) -> Column:
 
 
 def forecast_errors(truth: Column | str, forecast: Column | str) -> dict[str, Column]:
-    """Aggregates that judge a forecast. A positive ``bias`` means that it was too low.
+    """Aggregates that score a forecast. A positive ``bias`` means that it was too low.
 
     The medians are exact and hold a group's values in memory, so they suit groups that the calendar
     bounds, such as one daily series. The means and sums suit groups of any size.

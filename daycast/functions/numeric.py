@@ -5,9 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def as_column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+from daycast.functions.expressions import as_column
 
 
 def is_finite(value: Column | str) -> Column:

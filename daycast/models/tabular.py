@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daycast.functions.numeric import as_column
+from daycast.functions.expressions import as_column
 from daycast.operators.rows import constant_table
 from daycast.storage import checkpoint
 

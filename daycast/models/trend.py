@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daycast.columns import CATEGORY, DATE, SALES
-from daycast.functions.metrics import forecast_errors, named
+from daycast.functions.expressions import named
+from daycast.functions.metrics import forecast_errors
 from daycast.operators.joins import broadcast_if_small
 from daycast.operators.panel import TREND
 from daycast.operators.series import as_arrays

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from daycast.columns import EVENT_TIME, INSTALL_TIME, LABEL, ROW_ID, SUBSCRIPTION_TIME, USER
 from daycast.functions.durations import MINUTES_PER_DAY, MINUTES_PER_HOUR, whole_minutes_between
+from daycast.functions.expressions import all_of
 from daycast.functions.numeric import finite
-from daycast.operators.rows import all_of, first_row_per_key
+from daycast.operators.rows import first_row_per_key
 
 HOURS_TO_EVENT = "time_from_install_to_last_usage"
 HOURS_TO_SUBSCRIPTION = "time_from_install_to_subscribe"

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daycast.columns import CATEGORY, DATE, SALES, STORE
-from daycast.functions.metrics import forecast_errors, named
+from daycast.functions.expressions import named
+from daycast.functions.metrics import forecast_errors
 from daycast.functions.numeric import finite, is_finite
 from daycast.operators.joins import broadcast_if_small
 from daycast.operators.ordering import with_row_number

@@ -9,8 +9,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daycast.functions.expressions import as_column
 from daycast.functions.metrics import pearson
-from daycast.functions.numeric import as_column, finite
+from daycast.functions.numeric import finite
 from daycast.operators.joins import broadcast_if_small
 from daycast.operators.quantiles import QUARTILES, exact_quantiles
 

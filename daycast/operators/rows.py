@@ -1,13 +1,12 @@
 """General ways to pick rows and columns."""
 
-import operator
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from daycast.functions.expressions import all_of
 from daycast.functions.numeric import share_lost
 
 
@@ -17,10 +16,6 @@ def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs).cast(f"array<struct<{schema}>>")))
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions, F.lit(True))
-
-
 def numeric_columns(df: DataFrame, containing: str = "") -> list[str]:
     """The names of the numeric columns, optionally only those with a fragment in their name."""
     return [f.name for f in df.schema if isinstance(f.dataType, NumericType) and containing in f.name]

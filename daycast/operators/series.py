@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daycast.columns import CATEGORY, DATE, SALES
 from daycast.functions.dates import seasonal_keys
-from daycast.functions.metrics import named
+from daycast.functions.expressions import named
 from daycast.functions.numeric import finite
 
 MOVING_AVERAGE_ROWS = 120

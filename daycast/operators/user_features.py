@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from daycast.columns import LABEL, ROW_ID, SESSION, USER
 from daycast.functions.devices import DEVICE_FAMILIES, device_family
 from daycast.functions.durations import SECONDS_PER_HOUR
-from daycast.functions.metrics import named
+from daycast.functions.expressions import named
 from daycast.functions.numeric import total
 from daycast.operators.encoding import one_hot
 from daycast.operators.joins import align_by_key, broadcast_if_small

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daycast.columns import CATEGORY, DATE, ROW_ID, SALES, SPLIT, STORE
-from daycast.functions.metrics import forecast_errors, named
+from daycast.functions.expressions import named
+from daycast.functions.metrics import forecast_errors
 from daycast.models.hierarchy import fit_hierarchy
 from daycast.models.hybrid import FORECAST, TREND_PART, fit_hybrid
 from daycast.models.trend import fit_trend, rolling_origin_errors

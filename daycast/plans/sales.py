@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daycast.columns import CATEGORY, DATE, PROMOTION, ROW_ID, SALES, STORE
 from daycast.functions.dates import CALENDAR_FIELDS
-from daycast.functions.numeric import finite
+from daycast.functions.numeric import finite, settled, total
 from daycast.operators import panel
 from daycast.operators.history import SalesHistory
 from daycast.operators.ordering import with_row_number
@@ -57,8 +57,8 @@ def category_daily_mean(spark: SparkSession, input_dir: str) -> DataFrame:
 @job
 def category_sales_tier(spark: SparkSession, input_dir: str) -> DataFrame:
     """Sort the categories that sell into four equally large tiers of total sales."""
-    pairs = panel.sales_totals(read_table(spark, input_dir, "sales_history"), panel.PAIR)
-    return panel.sales_tiers(pairs.where(pairs.total_sales != 0), "total_sales")
+    pairs = read_table(spark, input_dir, "sales_history").groupBy(*panel.PAIR).agg(total(SALES).alias(SALES))
+    return panel.sales_tiers(pairs.where(settled(SALES) != 0))
 
 
 @job

@@ -9,7 +9,7 @@ boxes AS (
     FROM members
     GROUP BY population, feature
 ),
-judged AS (
+fenced AS (
     SELECT *, amount BETWEEN q1 - 1.5 * (q3 - q1) - 1e-9 AND q3 + 1.5 * (q3 - q1) + 1e-9 AS inside
     FROM members JOIN boxes USING (population, feature)
 )
@@ -17,5 +17,5 @@ SELECT population, feature, n, q1, median, q3,
        least(min(amount) FILTER (inside), q1) AS whisker_low,
        greatest(max(amount) FILTER (inside), q3) AS whisker_high,
        count(*) FILTER (NOT inside) AS outliers
-FROM judged
+FROM fenced
 GROUP BY population, feature, n, q1, median, q3

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from daycast.columns import LABEL, ROW_ID, SESSION, USER
 from daycast.functions.durations import MINUTES_PER_DAY
+from daycast.functions.expressions import all_of
 from daycast.functions.numeric import settled
 from daycast.operators import profiling, rows
 from daycast.operators.correlation import column_correlations
@@ -47,7 +48,7 @@ def _labelled_opening_times(spark: SparkSession, input_dir: str) -> DataFrame:
 def rows_with_nulls(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the users with a null among their features, and whether the feature table drops them for it."""
     users = assemble_features(first_day_events(spark, input_dir), tier_lookup(spark, input_dir))
-    complete = rows.all_of(F.col(name).isNotNull() for name in REQUIRED_COLUMNS)
+    complete = all_of(F.col(name).isNotNull() for name in REQUIRED_COLUMNS)
     return rows.rows_with_nulls(users).select(USER, "null_columns", (~complete).alias("dropped"))
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daycast.columns import CATEGORY, DATE, LABEL, SALES, SCORE, SPLIT
-from daycast.functions.metrics import decision, forecast_errors, named, outcome_counts, precision_recall_f1
+from daycast.functions.expressions import named
+from daycast.functions.metrics import decision, forecast_errors, outcome_counts, precision_recall_f1
 from daycast.functions.numeric import is_finite
 from daycast.operators.curves import is_usable
 from daycast.operators.forecasts import CATEGORY_FORECAST, in_period_of
@@ -65,7 +66,7 @@ def monitor_forecast_errors(
 def monitor_classifier(
     scores: DataFrame, threshold: float, outputs: Outputs, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each split's outcome counts and scores current. Rows that cannot be judged count as skipped."""
+    """Keep each split's outcome counts and scores current. Rows that cannot be scored count as skipped."""
     label = F.when(is_usable(), F.col(LABEL))
     counts = scores.groupBy(SPLIT).agg(
         *named(outcome_counts(label, decision(SCORE, threshold))), F.count_if(label.isNull()).alias("skipped")

@@ -12,11 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daycast.columns import EVENT_TIME, INSTALL_TIME, ROW_ID, SCORE, USER
 from daycast.functions.durations import MICROS_PER_MINUTE, MINUTES_PER_DAY, epoch_micros
+from daycast.functions.expressions import all_of
 from daycast.functions.numeric import floor_to
 from daycast.models.classifier import SubscriberModel
 from daycast.operators.events import cleaning_rules
 from daycast.operators.joins import broadcast_if_small
-from daycast.operators.rows import all_of
 from daycast.operators.user_features import assemble_features
 from daycast.sources.outputs import Outputs, UpsertTable
 from daycast.storage import checkpoint

@@ -5,7 +5,7 @@ import pytest
 
 from daycast.session import build_session, with_setting
 from tests import odd_tables
-from tests.support import write_tables
+from tests.support import AS_IF_LARGE, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -57,7 +57,5 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Treat small rows like a large table: keep every shuffle partition and broadcast no measured lookup."""
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.daycast.broadcastLimitBytes", "-1")
+    for setting in AS_IF_LARGE.items():
+        configure(*setting)

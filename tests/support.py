@@ -19,6 +19,13 @@ from daycast.sources.tables import SCHEMAS
 INSTALL = datetime(2021, 3, 1, 12)
 NAN, INF = float("nan"), float("inf")
 
+# Settings that give small rows the plans of a large table: every shuffle partition stays, and no lookup is broadcast.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.daycast.broadcastLimitBytes": "-1",
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

@@ -1,24 +1,42 @@
-"""Every job that SQL can state returns what its SQL returns."""
+"""Every job that SQL can state returns what its SQL returns.
+
+Each job runs on the sample tables, and on odd rows with the plans of a large table in a zone with daylight saving.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from daycast.cli import jobs
 from daycast.plans import sql
-from tests.support import assert_same_rows, run_sql
+from tests.support import AS_IF_LARGE, assert_same_rows, run_sql
 
 JOBS = jobs()
-STATED = sorted(JOBS.keys() & set(sql.names()))
 
+SETTINGS = {
+    "tiny_data": {},
+    "odd_data": {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/New_York", "spark.sql.shuffle.partitions": "3"},
+}
+
+
+@pytest.fixture(scope="module", params=SETTINGS)
+def runs(request, spark):
+    """The input folder and the pending result of each selected job. Small jobs mostly wait, so they run together."""
+    folder, session = request.getfixturevalue(request.param), spark.newSession()
+    for setting in SETTINGS[request.param].items():
+        session.conf.set(*setting)
+
+    def run(name):
+        return JOBS[name](session, folder).toArrow()
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, tiny_data, name):
-    assert_same_rows(JOBS[name](spark, tiny_data), run_sql(name, tiny_data))
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    with ThreadPoolExecutor(4) as pool:
+        yield folder, {name: pool.submit(run, name) for name in sorted(selected)}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_without_broadcasts_in_a_zone_with_daylight_saving(spark, odd_data, as_if_large, configure, name):
-    configure("spark.sql.session.timeZone", "America/New_York")
-    configure("spark.sql.shuffle.partitions", "3")
-    expected = run_sql(name, odd_data)
+@pytest.mark.parametrize("name", sorted(JOBS.keys() & set(sql.names())))
+def test_job_matches_its_sql(runs, name):
+    folder, results = runs
+    expected = run_sql(name, folder)
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, odd_data), expected)
+    assert_same_rows(results[name].result(), expected)

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from daycast.functions.dates import CALENDAR_FIELDS, calendar_features
-from daycast.functions.metrics import forecast_errors, named
+from daycast.functions.expressions import named
+from daycast.functions.metrics import forecast_errors
 from daycast.operators import series, spectrum
 from daycast.operators.encoding import apply_ordinal_codes, learn_ordinal_codes
 from daycast.plans import backtests, sales, sales_profiles
