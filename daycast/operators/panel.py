@@ -39,7 +39,7 @@ def zero_selling_pairs(history: DataFrame) -> DataFrame:
 
 
 def without_pairs(df: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The rows whose pair of store and category is not listed.
+    """The rows whose pair of store and category is not listed. A category has at most one entry per store.
 
     If the list is too long to broadcast, the rows should be shuffled by category alone: a day's stores then
     share a task and are averaged before the next shuffle. Testing the store as a range keeps it out of the
