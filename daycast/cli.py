@@ -56,6 +56,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, described by its docstring."""
     parser = argparse.ArgumentParser(prog="daycast", description="Run a subscriber or sales job on Spark.")
     parser.add_argument("--master", help="Spark master URL, unless spark-submit gives it")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")

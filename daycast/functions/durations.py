@@ -18,14 +18,17 @@ MICROS_PER_DAY = MINUTES_PER_DAY * MICROS_PER_MINUTE
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Whole microseconds, negative if ``end`` comes first."""
     return F.call_function("div", as_column(end) - as_column(start), F.expr("INTERVAL 1 MICROSECOND"))
 
 
 def epoch_micros(timestamp: Column | str) -> Column:
+    """Microseconds since the start of 1970, on the same zoneless clock."""
     return micros_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), timestamp)
 
 
 def whole_seconds(micros: Column) -> Column:
+    """Microseconds as seconds, rounded down."""
     return F.floor(micros / MICROS_PER_SECOND)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 
 def as_column(value: Column | str) -> Column:
+    """A column, given as itself or by name."""
     return F.col(value) if isinstance(value, str) else value
 
 
@@ -18,4 +19,5 @@ def named(columns: Mapping[str, Column], names: Iterable[str] | None = None) ->
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """The conjunction of the conditions; true if there are none."""
     return reduce(operator.and_, conditions, F.lit(True))

@@ -30,6 +30,7 @@ def settled(amount: Column | str) -> Column:
 
 
 def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
+    """The quotient, or 0 where the denominator is 0."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 

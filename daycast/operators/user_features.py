@@ -52,6 +52,7 @@ OUTLIER_BOUNDS = {
 
 
 def with_known_user(events: DataFrame) -> DataFrame:
+    """The events that can be attributed to a user."""
     return events.where(F.col(USER).isNotNull())
 
 

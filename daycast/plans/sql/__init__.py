@@ -10,6 +10,7 @@ _SOURCE = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
 def names() -> list[str]:
+    """Every result that has a file here, the shared intermediate ones included."""
     return sorted(f.name.removesuffix(".sql") for f in files(__name__).iterdir() if f.name.endswith(".sql"))
 
 

@@ -1,5 +1,6 @@
 """Intermediate results that must outlive any single executor."""
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -20,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     current = context.getCheckpointDir()
     if configured:
-        if current is None or urlparse(configured).path.rstrip("/") not in current:
+        if current is None or not posixpath.dirname(current).endswith(posixpath.normpath(urlparse(configured).path)):
             context.setCheckpointDir(configured)
     elif current is None:
         if not context.master.startswith("local"):

@@ -22,14 +22,17 @@ from daycast.streaming.sinks import for_each_batch
 
 
 def daily_means_table(outputs: Outputs) -> UpsertTable:
+    """The table that ``maintain_daily_means`` keeps."""
     return UpsertTable(outputs.path("category_daily_mean"), [CATEGORY, DATE])
 
 
 def forecast_errors_table(outputs: Outputs) -> UpsertTable:
+    """The table that ``monitor_forecast_errors`` keeps."""
     return UpsertTable(outputs.path("forecast_errors"), [CATEGORY])
 
 
 def classifier_metrics_table(outputs: Outputs) -> UpsertTable:
+    """The table that ``monitor_classifier`` keeps."""
     return UpsertTable(outputs.path("classifier_metrics"), [SPLIT])
 
 

@@ -26,6 +26,7 @@ GRACE_MINUTES = 60
 
 
 def user_scores_table(outputs: Outputs) -> UpsertTable:
+    """The table that ``score_closed_days`` adds to."""
     return UpsertTable(outputs.path("user_scores"), [USER])
 
 
