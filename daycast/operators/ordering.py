@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daycast.operators.joins import broadcast_if_small, join_null_safe
+from daycast.session import shuffle_partitions
 from daycast.storage import checkpoint
 
 _RANGE = "_range"
@@ -74,7 +75,7 @@ def scan_in_order(
 
     carries = F.broadcast(_carries(rows, group, sums, previous))
     # Left to itself, the window would hash the ranges to tasks and give some tasks several.
-    one_range_per_task = rows.repartitionById(max(rows.rdd.getNumPartitions(), 1), _RANGE)
+    one_range_per_task = rows.repartitionById(shuffle_partitions(df.sparkSession), _RANGE)
     joined = join_null_safe(one_range_per_task, carries, [*group, _RANGE], "left")
     return joined.withColumns(results).select(*df.columns, *results)
 

@@ -3,14 +3,22 @@
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daycast.session import with_setting
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Computes a table once and returns it as stored.
+Store = Callable[[DataFrame], DataFrame]
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``, and point checkpoints at it.
@@ -35,10 +43,31 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def _on_file_system(spark: SparkSession, path: str) -> tuple:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``, on any file system that Spark can read."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+    file_system, location = _on_file_system(spark, path)
+    return file_system.exists(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and from the root, which means the same on every machine."""
+    file_system, location = _on_file_system(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create one small file. It is an error if the file exists."""
+    file_system, location = _on_file_system(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -47,6 +76,32 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def _write_table(df: DataFrame, parent: str) -> DataFrame:
+    spark, path = df.sparkSession, f"{parent}/table-{uuid.uuid4().hex}"
+    with with_setting(spark, _RELEASE_SHUFFLES, "true"):
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a Parquet table in shared storage, and release the shuffle files behind it.
+
+    Unlike a checkpoint, the table is read by column and tells Spark its true size.
+    """
+    return _write_table(df, shared_folder(df.sparkSession))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Offer ``stored`` for tables that only a block needs. They go into a new folder, which ends with the block."""
+    folder = new_folder(spark, "scratch")
+    try:
+        yield partial(_write_table, parent=folder)
+    finally:
+        file_system, location = _on_file_system(spark, folder)
+        file_system.delete(location, True)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for the length of a block. Lost partitions are recomputed."""
