@@ -114,8 +114,9 @@ _COMPRESSIONS = {
 def decodings(layer: Layer, max_unpacked: int) -> Iterator[Layer]:
     """Every layer that is one decoding away."""
     yield from _decompressed(layer, max_unpacked)
-    for name in _ESCAPES:
-        yield from _unescaped_lines(layer, name)
+    for name, (pattern, _) in _ESCAPES.items():
+        if pattern.search(layer.text):
+            yield _unescaped(layer, name)
     for match in _BASE64.finditer(layer.text):
         yield from _from_base64(layer, match)
 
@@ -134,23 +135,14 @@ def _decompressed(layer: Layer, limit: int) -> Iterator[Layer]:
             yield layer.child(name, _as_text(content), lambda *_: (0, len(layer.text)))
 
 
-def _unescaped_lines(layer: Layer, name: str) -> Iterator[Layer]:
-    """One layer per line with escapes, so that the other lines need no second look."""
-    text, end = layer.text, 0
-    while first := _ESCAPES[name][0].search(text, end):
-        start, end = text.rfind("\n", 0, first.start()) + 1, text.find("\n", first.end())
-        end = len(text) if end < 0 else end
-        yield _unescaped(layer, name, start, end)
-
-
-def _unescaped(layer: Layer, name: str, start: int, end: int) -> Layer:
+def _unescaped(layer: Layer, name: str) -> Layer:
     pattern, read = _ESCAPES[name]
     # Plain and escaped parts alternate. Part i starts at outer[i] in the parent and at inner[i] here.
-    parts, outer, inner = [], [start], [0]
-    for match in pattern.finditer(layer.text, start, end):
+    parts, outer, inner = [], [0], [0]
+    for match in pattern.finditer(layer.text):
         parts += [layer.text[outer[-1] : match.start()], read(match[0])]
         outer += match.span()
-    parts.append(layer.text[outer[-1] : end])
+    parts.append(layer.text[outer[-1] :])
     for part in parts[:-1]:
         inner.append(inner[-1] + len(part))
 
