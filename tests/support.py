@@ -1,8 +1,9 @@
 """Building small input tables, and comparing results."""
 
 import io
+import threading
 from collections.abc import Iterable, Mapping
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -26,6 +27,9 @@ AS_IF_LARGE = {
     "spark.daycast.broadcastLimitBytes": "-1",
 }
 
+# Seconds before each loss of the executors. Spark gives a stage four attempts, so it can take three.
+PAUSES = (0.5, 1.5, 3.0)
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -133,3 +137,28 @@ def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFram
 def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
     positives, negatives = (labels == 1).sum(), (labels == 0).sum()
     return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+
+
+@contextmanager
+def losing_executors(spark):
+    """Drop all shuffle output and cached blocks several times, as the loss of the only executor would."""
+    context, finished = spark.sparkContext, threading.Event()
+    environment = context._jsc.sc().env()
+
+    def lose():
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for rdd_id in list(context._jsc.getPersistentRDDs()):
+            environment.blockManager().master().removeRdd(rdd_id, False)
+
+    def keep_losing():
+        for pause in PAUSES:
+            if not finished.wait(pause):
+                lose()
+
+    thread = threading.Thread(target=keep_losing)
+    thread.start()
+    try:
+        yield lose
+    finally:
+        finished.set()
+        thread.join()
