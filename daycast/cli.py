@@ -11,13 +11,15 @@ import logging
 import pkgutil
 import typing
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from daycast import plans
-from daycast.models.classifier import Boosting
+from daycast.models.boosting import Boosting
+from daycast.models.classifier import Preparation
 from daycast.session import build_session
 from daycast.sources.outputs import Outputs
 
@@ -31,13 +33,14 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return dict(sorted(plans.JOBS.items()))
 
 
-def _boosting(text: str) -> Boosting:
-    """Tree settings written as ``trees=50,depth=4``."""
-    types = {field.name: field.type for field in fields(Boosting)}
-    settings = dict(item.split("=", 1) for item in text.split(","))
-    if not settings.keys() <= types.keys():
+def _settings(defaults: Boosting | Preparation, text: str) -> Boosting | Preparation:
+    """Changes to a job's default settings, written as ``trees=50,depth=4``. A bare name turns a switch on."""
+    types = {field.name: field.type for field in fields(defaults)}
+    changes = {name: value for name, _, value in (item.partition("=") for item in text.split(","))}
+    if not changes.keys() <= types.keys():
         raise argparse.ArgumentTypeError(f"the settings are {', '.join(types)}")
-    return Boosting(**{name: types[name](value) for name, value in settings.items()})
+    parsers = {**_PARSERS, bool: lambda value: value.lower() in ("", "true")}
+    return replace(defaults, **{name: parsers[types[name]](value) for name, value in changes.items()})
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -46,8 +49,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     required = parameter.default is parameter.empty
     common = {"default": argparse.SUPPRESS, "help": None if required else f"default: {parameter.default}"}
     element = next(iter(typing.get_args(annotation)), annotation)
-    if isinstance(parameter.default, Boosting):
-        command.add_argument(flag, type=_boosting, metavar="NAME=VALUE,...", **common)
+    if isinstance(parameter.default, Boosting | Preparation):
+        command.add_argument(flag, type=partial(_settings, parameter.default), metavar="NAME=VALUE,...", **common)
     elif annotation is bool:
         command.add_argument(flag, action="store_true", **common)
     elif element in _PARSERS:

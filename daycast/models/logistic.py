@@ -11,18 +11,21 @@ from daycast.operators.profiling import class_balance
 from daycast.operators.rows import constant_table
 
 
-def balanced_logistic_terms(users: DataFrame, features: Sequence[str], penalty: float = 1.0) -> DataFrame:
-    """The intercept and the coefficients, with both classes weighing the same; no rows if one is absent.
+def balanced_logistic(negatives: int, penalty: float = 1.0) -> LogisticRegression:
+    """The learner for a fit in which the positives together weigh as much as the ``negatives``.
 
     The fit minimizes the summed weighted loss plus ``penalty`` times half the squared coefficients.
     MLlib averages the loss instead, so the penalty is divided by the total weight.
     """
+    return LogisticRegression(regParam=penalty / (2 * negatives), standardization=False, tol=1e-10, maxIter=1000)
+
+
+def balanced_logistic_terms(users: DataFrame, features: Sequence[str], penalty: float = 1.0) -> DataFrame:
+    """The intercept and the coefficients, with both classes weighing the same; no rows if one is absent."""
     positives, negatives, _ = class_balance(users, LABEL).first()
     terms = []
     if positives and negatives:
-        learner = LogisticRegression(
-            regParam=penalty / (2 * negatives), standardization=False, tol=1e-10, maxIter=1000
-        )
+        learner = balanced_logistic(negatives, penalty)
         model = fit_classifier(users, learner, negatives / positives, features).classifier.fitted
         terms = [("intercept", model.intercept), *zip(features, model.coefficients.toArray().tolist())]
     return constant_table(users.sparkSession, terms, "term string, coefficient double")

@@ -10,14 +10,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daycast.functions.expressions import as_column
+from daycast.functions.numeric import finite
+from daycast.operators.encoding import SCALING_SCHEMA
 from daycast.operators.rows import constant_table
-from daycast.storage import checkpoint
+from daycast.storage import checkpoint, exists
 
 # Stands for a missing feature. Counts and codes start at 0, so a tree can split it off.
 MISSING = -1.0
 
-# Iterative learners run hundreds of short jobs: they should use every core, but not with tiny tasks.
-_MIN_ROWS_PER_TASK = 5_000
+# A feature's name, mean and scale.
+Scaling = tuple[tuple[str, float | None, float | None], ...]
+
+# Iterative learners run hundreds of short jobs, so tasks grow in both number and size, up to a limit.
+_ROWS_OF_A_LONE_TASK = 4_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
 _FEATURES, _TARGET, _WEIGHT, _OUTPUT = "_features", "_target", "_weight", "_output"
@@ -29,16 +34,21 @@ def model_input(feature: str) -> Column:
     return F.nanvl(F.coalesce(F.col(feature).cast("float"), F.lit(MISSING)), F.lit(MISSING))
 
 
-def _feature_vector(features: Sequence[str]) -> Column:
-    return array_to_vector(F.array(*map(model_input, features)))
+def _feature_vector(features: Sequence[str], scaling: Scaling) -> Column:
+    """A missing value of a standardized feature becomes 0, which is its mean."""
+    scaled = {
+        name: F.zeroifnull(((finite(name) - F.lit(mean)) / F.lit(scale)).cast("float")) for name, mean, scale in scaling
+    }
+    return array_to_vector(F.array(*(scaled.get(name, model_input(name)) for name in features)))
 
 
 @dataclass(frozen=True)
 class TabularModel:
-    """A fitted MLlib model and the columns that it reads, in order."""
+    """A fitted MLlib model, the columns that it reads, in order, and how it standardizes some of them."""
 
     features: tuple[str, ...]
     fitted: Model
+    scaling: Scaling = ()
 
     def predict(self, df: DataFrame, name: str) -> DataFrame:
         """Add the predicted value or class."""
@@ -55,17 +65,22 @@ class TabularModel:
         """Compute only the wanted output: MLlib skips those whose column name is empty."""
         offered = [name for name in _OUTPUT_PARAMS if self.fitted.hasParam(name)]
         columns = {self.fitted.getParam(name): _OUTPUT if name == wanted else "" for name in offered}
-        return self.fitted.transform(df.withColumn(_FEATURES, _feature_vector(self.features)), columns).drop(_FEATURES)
+        columns[self.fitted.getParam("featuresCol")] = _FEATURES
+        vectors = df.withColumn(_FEATURES, _feature_vector(self.features, self.scaling))
+        return self.fitted.transform(vectors, columns).drop(_FEATURES)
 
     def save(self, spark: SparkSession, path: str) -> None:
         # A pipeline records the class of its stages, so any kind of model can be loaded again.
         PipelineModel([self.fitted]).save(f"{path}/mllib")
         constant_table(spark, [(list(self.features),)], "features array<string>").write.json(f"{path}/features")
+        if self.scaling:
+            constant_table(spark, self.scaling, SCALING_SCHEMA).write.parquet(f"{path}/scaling")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TabularModel":
         (features,) = spark.read.json(f"{path}/features", schema="features array<string>").first()
-        return cls(tuple(features), PipelineModel.load(f"{path}/mllib").stages[0])
+        scaling = spark.read.parquet(f"{path}/scaling").collect() if exists(spark, f"{path}/scaling") else []
+        return cls(tuple(features), PipelineModel.load(f"{path}/mllib").stages[0], tuple(map(tuple, scaling)))
 
 
 def fit_tabular(
@@ -75,26 +90,26 @@ def fit_tabular(
     target: Column | str,
     keys: Sequence[str],
     weight: Column | str | None = None,
+    scaling: Scaling = (),
 ) -> TabularModel:
     """Fit any MLlib classifier or regressor.
 
-    Rows are laid out by their unique ``keys`` first, so that the learner's sampling does not depend on how
-    the input happened to arrive, and a rerun gives the same model.
+    A learner's sampling follows the layout of its rows. They are therefore laid out by their unique ``keys`` and
+    their number alone, so that neither their arrival nor the size of the cluster changes the model.
     """
-    columns = {_FEATURES: _feature_vector(features), _TARGET: as_column(target).cast("float").cast("double")}
+    columns = {_FEATURES: _feature_vector(features, scaling), _TARGET: as_column(target).cast("float").cast("double")}
     settings = {learner.getParam("featuresCol"): _FEATURES, learner.getParam("labelCol"): _TARGET}
     if weight is not None:
         columns[_WEIGHT] = as_column(weight).cast("double")
         settings[learner.getParam("weightCol")] = _WEIGHT
 
     rows = checkpoint(df.withColumns(columns).select(*keys, *columns))
-    laid_out = checkpoint(rows.repartition(_task_count(rows), *keys).sortWithinPartitions(*keys).drop(*keys))
-    return TabularModel(tuple(features), learner.fit(laid_out, settings))
+    laid_out = rows.repartition(_task_count(rows), *keys).sortWithinPartitions(*keys).drop(*keys)
+    return TabularModel(tuple(features), learner.fit(laid_out, settings), scaling)
 
 
 def _task_count(rows: DataFrame) -> int:
     count = rows.count()
     if count == 0:
         raise ValueError("There are no rows to fit a model on.")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(min(cores, math.ceil(count / _MIN_ROWS_PER_TASK)), math.ceil(count / _MAX_ROWS_PER_TASK))
+    return math.ceil(max(math.sqrt(count / _ROWS_OF_A_LONE_TASK), count / _MAX_ROWS_PER_TASK))

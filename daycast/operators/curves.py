@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from daycast.columns import LABEL, SCORE, SPLIT
 from daycast.functions.metrics import gmean
-from daycast.functions.numeric import is_finite
+from daycast.functions.numeric import is_finite, ratio_or_zero
 from daycast.operators.joins import broadcast_if_small
 from daycast.operators.ordering import scan_in_order
 from daycast.storage import checkpoint
 
 DEFAULT_THRESHOLD = 0.5
+RANKING_METRICS = ("average_precision", "roc_auc")
 
 # With rare subscribers, the thresholds worth choosing between lie in this range.
 DECISION_RANGE = (0.0, 0.0008)
@@ -63,6 +64,24 @@ def threshold_counts(scored: DataFrame, keys: Sequence[str] = (SPLIT,)) -> DataF
     )
 
 
+def ranking_metrics(scored: DataFrame, keys: Sequence[str] = (SPLIT,)) -> DataFrame:
+    """Each group's ``average_precision`` and ``roc_auc``, each 0 where a class that it needs is absent.
+
+    The first is the mean, over positives, of the positive share among those who score at least as high.
+    """
+    per_score = scored.where(is_usable()).groupBy(*keys, SCORE).agg(*_class_counts())
+    falling = scan_in_order(per_score, [F.desc(SCORE)], keys, sums=["ones", "zeros"])
+    precision = F.col("running_ones") / (F.col("running_ones") + F.col("running_zeros"))
+    beaten = 1 - F.try_divide(F.col("running_zeros") - F.col("zeros") / 2, "total_zeros")
+
+    def mean_over_positives(value: Column) -> Column:
+        # Decimals add up exactly, so equal rankings tie in whatever order they are summed.
+        return ratio_or_zero(F.sum((F.col("ones") * value).cast("decimal(28,15)")).cast("double"), F.sum("ones"))
+
+    means = map(mean_over_positives, (precision, beaten))
+    return falling.groupBy(*keys).agg(*(mean.alias(name) for name, mean in zip(RANKING_METRICS, means)))
+
+
 def _with_empty_point(counts: DataFrame, threshold: Column) -> DataFrame:
     """Add to each group the point at which nobody is flagged."""
     is_empty = F.when(F.col("is_top"), F.lit([False, True])).otherwise(F.lit([False]))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from daycast.functions.numeric import finite
 from daycast.operators.rows import constant_table
 
+SCALING_SCHEMA = "feature string, mean double, scale double"
+
 
 def one_hot(df: DataFrame, column: str, values: Sequence[str], prefix: str) -> DataFrame:
     """Add a 0/1 column ``<prefix>_<value>`` per value. Nulls and unlisted values give zeros."""
@@ -50,7 +52,7 @@ def learn_scaling(train: DataFrame, features: Sequence[str]) -> DataFrame:
         return F.struct(F.lit(name), mean, F.when(constant, 1.0).otherwise(F.stddev_pop(value)))
 
     rows = train.agg(*map(statistics, features)).first()
-    return constant_table(train.sparkSession, rows, "feature string, mean double, scale double")
+    return constant_table(train.sparkSession, rows, SCALING_SCHEMA)
 
 
 def apply_scaling(df: DataFrame, scaling: DataFrame) -> DataFrame:

@@ -51,9 +51,14 @@ def rows_with_nulls(df: DataFrame) -> DataFrame:
     return df.withColumn("null_columns", names).where(F.col("null_columns") != "")
 
 
+def is_below_bounds(bounds: Mapping[str, float]) -> Column:
+    """Whether a row is strictly below every bound. A null fails its bound."""
+    return all_of(F.col(name) < bound for name, bound in bounds.items()).eqNullSafe(True)
+
+
 def below_bounds(df: DataFrame, bounds: Mapping[str, float]) -> DataFrame:
-    """The rows that are strictly below every bound. A null fails its bound."""
-    return df.where(all_of(F.col(name) < bound for name, bound in bounds.items()))
+    """The rows that are strictly below every bound."""
+    return df.where(is_below_bounds(bounds))
 
 
 def filter_loss(df: DataFrame, rules: Mapping[str, Column], weight: str | None = None) -> DataFrame:

@@ -1,24 +1,26 @@
 """Jobs that fit, tune, evaluate and apply the subscriber classifier.
 
-``learner`` is either ``Boosting`` settings or any MLlib classifier.
+``learner`` is either ``Boosting`` settings or any MLlib classifier. ``preparation`` says whether outliers
+are dropped from, and features scaled by, the users that a model is fitted on.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daycast.columns import LABEL, SCORE, SPLIT, USER
-from daycast.models import shapley
-from daycast.models.classifier import POSITIVE_WEIGHT, Boosting, SubscriberModel, fit_classifier
+from daycast.models import selection, shapley
+from daycast.models.boosting import Boosting, Learner
+from daycast.models.classifier import POSITIVE_WEIGHT, Preparation, SubscriberModel, fit_classifier
 from daycast.models.logistic import balanced_logistic_terms
 from daycast.models.weight_search import POSITIVE_WEIGHTS, search_weights
 from daycast.operators import curves, decisions
 from daycast.operators.encoding import apply_scaling, learn_scaling
-from daycast.operators.profiling import FEATURE, POPULATION, VALUE, melt
+from daycast.operators.profiling import FEATURE, POPULATION, VALUE, class_balance, melt
+from daycast.operators.rows import constant_table
 from daycast.operators.splits import FOLDS, REPEATS
 from daycast.operators.user_features import FEATURES, MEASURED_FEATURES
 from daycast.plans import job
@@ -30,10 +32,13 @@ from daycast.session import run_together
 from daycast.sources.outputs import Outputs
 from daycast.storage import checkpoint
 
-Learner = Estimator | Boosting
-
 MODEL_NAME = "subscriber_model"
 
+_SELECTION_SCHEMA = (
+    f"model string, {USER} string, {SPLIT} string, {LABEL} int, in_fit boolean, {SCORE} double, "
+    "val_metric double, is_best boolean"
+)
+
 
 def _in_split(*names: str) -> Column:
     return F.col(SPLIT).isin(*names)
@@ -71,13 +76,14 @@ def boosted_classifier_scores(
     *,
     learner: Learner = Boosting(),
     positive_weight: int = POSITIVE_WEIGHT,
+    preparation: Preparation = Preparation(),
 ) -> DataFrame:
     """Fit on training and validation users, and score everyone's chance of subscribing later.
 
     Saves ``subscriber_model``.
     """
     users = split_users(spark, input_dir)
-    model = fit_classifier(users.where(_in_split("train", "val")), learner, positive_weight)
+    model = fit_classifier(users.where(_in_split("train", "val")), learner, positive_weight, preparation=preparation)
     model.save(spark, Outputs(spark, output_dir).path(MODEL_NAME))
     return _scores(model, users)
 
@@ -92,15 +98,60 @@ def class_weight_search(
     weights: Sequence[int] = POSITIVE_WEIGHTS,
     folds: int = FOLDS,
     repeats: int = REPEATS,
+    metric: str = "f1",
+    preparation: Preparation = Preparation(),
 ) -> DataFrame:
     """Cross-validate each subscriber weight without the test users, and report every trial.
 
-    Saves ``subscriber_model``, refitted on all searched users with the weight of the best mean F1.
+    Saves ``subscriber_model``, refitted on all searched users with the weight of the best mean ``metric``,
+    which is f1, precision or recall.
     """
     searched = split_users(spark, input_dir).where(_in_split("train", "val"))
-    best, trials = search_weights(searched, learner, weights, folds, repeats)
-    fit_classifier(searched, learner, best).save(spark, Outputs(spark, output_dir).path(MODEL_NAME))
-    return trials
+    search = search_weights(searched, learner, weights, folds, repeats, FEATURES, metric, preparation, [F.lit(True)])
+    search.models[0].save(spark, Outputs(spark, output_dir).path(MODEL_NAME))
+    return search.trials
+
+
+@job
+def classifier_selection(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    candidates: Mapping[str, selection.Candidate] | None = None,
+    learner: Learner = Boosting(),
+    metric: str = "average_precision",
+) -> DataFrame:
+    """Compare kinds of classifier on validation users, and return every user's score from each.
+
+    All are fitted on the training users who are no outliers, scaled by those users alone. Without ``candidates`` they
+    are a logistic model, a random forest and ``learner``. Ties go to the first. There are no rows if those users lack
+    a class. Saves the winner, with its scaling, as ``subscriber_model``, and its ``metric`` as ``test_report``.
+    """
+    if metric not in selection.METRICS:
+        raise ValueError(f"The metric must be one of {', '.join(selection.METRICS)}.")
+    preparation = Preparation(drop_outliers=True, scale=True)
+    users = checkpoint(split_users(spark, input_dir).withColumn("in_fit", _in_split("train") & preparation.trains()))
+    in_fit = users.where("in_fit")
+    positives, negatives, _ = class_balance(in_fit, LABEL).first()
+    if not (positives and negatives):
+        return constant_table(spark, [], _SELECTION_SCHEMA)
+
+    candidates = candidates or selection.standard_candidates(positives, negatives, learner)
+    fit = partial(fit_classifier, in_fit, preparation=preparation)
+    fits = [partial(fit, candidate.learner, candidate.positive_weight) for candidate in candidates.values()]
+    models = dict(zip(candidates, run_together(spark, fits)))
+    columns = USER, SPLIT, LABEL, "in_fit", SCORE
+    scores = (model.score(users).select(F.lit(name).alias("model"), *columns) for name, model in models.items())
+    scored = checkpoint(reduce(DataFrame.union, scores))
+
+    measured = checkpoint(selection.measure(scored.where(_in_split("val", "test")), ["model", SPLIT], metric))
+    on_val = dict.fromkeys(models, 0.0) | dict(measured.where(_in_split("val")).drop(SPLIT).collect())
+    best, outputs = max(on_val, key=on_val.get), Outputs(spark, output_dir)
+    models[best].save(spark, outputs.path(MODEL_NAME))
+    outputs.write("test_report", measured.where(_in_split("test") & (F.col("model") == best)))
+    verdicts = [(name, value, name == best) for name, value in on_val.items()]
+    return scored.join(constant_table(spark, verdicts, "model string, val_metric double, is_best boolean"), "model")
 
 
 @job
@@ -111,13 +162,14 @@ def fit_threshold(
     *,
     learner: Learner = Boosting(),
     positive_weight: int = POSITIVE_WEIGHT,
+    preparation: Preparation = Preparation(),
 ) -> DataFrame:
     """Fit on training users, take the threshold of the best G-mean on validation users, and apply it to all.
 
     Writes the validation users' ``roc_curve`` and ``error_tradeoff``.
     """
     users = split_users(spark, input_dir)
-    model = fit_classifier(users.where(_in_split("train")), learner, positive_weight)
+    model = fit_classifier(users.where(_in_split("train")), learner, positive_weight, preparation=preparation)
     scored = checkpoint(_scores(model, users))
     counts = curves.threshold_counts(scored.where(_in_split("val")))
     Outputs(spark, output_dir).write_all(
@@ -136,6 +188,7 @@ def evaluate_classifier(
     *,
     learner: Learner = Boosting(),
     positive_weight: int = POSITIVE_WEIGHT,
+    preparation: Preparation = Preparation(),
     threshold: float = curves.DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Fit on training and validation users, and compare the results on them with those on test users.
@@ -143,7 +196,7 @@ def evaluate_classifier(
     Writes the test users' ``roc_curve`` and ``precision_recall_curve``.
     """
     users = split_users(spark, input_dir)
-    model = fit_classifier(users.where(_in_split("train", "val")), learner, positive_weight)
+    model = fit_classifier(users.where(_in_split("train", "val")), learner, positive_weight, preparation=preparation)
     scored = _with_population(checkpoint(_scores(model, users)), held_out="test")
     counts = curves.threshold_counts(scored.where(_in_split("test")))
     Outputs(spark, output_dir).write_all(
@@ -242,6 +295,8 @@ def subscriber_study(
     weights: Sequence[int] = POSITIVE_WEIGHTS,
     folds: int = FOLDS,
     repeats: int = REPEATS,
+    metric: str = "f1",
+    preparation: Preparation = Preparation(),
     multipliers: Sequence[int] = THRESHOLD_MULTIPLIERS,
 ) -> DataFrame:
     """Run the whole study from the raw log to a tested, explained model. Test labels steer no choice.
@@ -255,9 +310,9 @@ def subscriber_study(
     """
     outputs = Outputs(spark, output_dir)
     users = outputs.write("user_features", split_users(spark, input_dir))
-    train, searched = users.where(_in_split("train")), users.where(_in_split("train", "val"))
-    weight, trials = search_weights(searched, learner, weights, folds, repeats)
-    draft, final = run_together(spark, [partial(fit_classifier, rows, learner, weight) for rows in (train, searched)])
+    searched, stages = users.where(_in_split("train", "val")), [_in_split("train"), F.lit(True)]
+    search = search_weights(searched, learner, weights, folds, repeats, FEATURES, metric, preparation, stages)
+    weight, trials, (draft, final) = search
 
     validation = _with_population(_scores(draft, searched), "val").withColumn("stage", F.lit("validation"))
     test = _with_population(_scores(final, users), "test").withColumn("stage", F.lit("test"))

@@ -9,8 +9,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from daycast.models import shapley
-from daycast.models.classifier import Boosting, SubscriberModel, fit_classifier
-from daycast.models.joint_boosting import cross_validate_jointly
+from daycast.models.boosting import Boosting
+from daycast.models.classifier import SubscriberModel, fit_classifier
+from daycast.models.joint_boosting import fit_jointly
 from daycast.models.logistic import balanced_logistic_terms
 from daycast.models.tabular import fit_tabular
 from daycast.models.weight_search import cross_validate_singly, search_weights, with_folds
@@ -54,6 +55,21 @@ def test_scores_do_not_depend_on_the_layout_of_the_training_rows(users, model):
     assert tuples(again.score(users), "id_for_vendor", "score") == tuples(model.score(users), "id_for_vendor", "score")
 
 
+@pytest.mark.parametrize("new_learner", [Boosting(trees=2).classifier, Boosting(trees=2, bins=256).regressor])
+def test_a_fit_that_samples_its_rows_does_not_depend_on_the_size_of_the_cluster(spark, new_learner):
+    noise = {name: F.xxhash64("id", F.lit(name)) / 2.0**63 for name in "ab"}
+    rows, cluster, models = spark.range(90_000).withColumns(noise), spark.sparkContext._jsc.sc().conf(), []
+    try:
+        for cores in (3, 8):
+            cluster.set("spark.default.parallelism", str(cores))
+            assert spark.sparkContext.defaultParallelism == cores
+            fit = fit_tabular(new_learner(), rows.repartition(cores), ["a", "b"], F.expr("int(a > b * b)"), ["id"])
+            models.append(fit.fitted.toDebugString.replace(fit.fitted.uid, ""))
+    finally:
+        cluster.remove("spark.default.parallelism")
+    assert models[0] == models[1]
+
+
 def test_a_reloaded_model_decides_exactly_alike(spark, users, model, tmp_path):
     strict = SubscriberModel(model.classifier, threshold=0.1 + 0.7)
     strict.save(spark, str(tmp_path))
@@ -80,12 +96,12 @@ def test_a_classifier_without_probabilities_scores_with_its_prediction(users):
 @pytest.mark.parametrize("users_per_block", [2000, 400])
 def test_joint_boosting_counts_the_same_outcomes_as_separate_mllib_fits(folded, mllib_outcomes, users_per_block):
     trials = [outcome[:3] for outcome in mllib_outcomes]
-    assert tuples(cross_validate_jointly(folded, FEATURES, trials, FEW_TREES, users_per_block)) == mllib_outcomes
+    assert tuples(fit_jointly(folded, FEATURES, trials, FEW_TREES, users_per_block).outcomes) == mllib_outcomes
 
 
 @pytest.fixture(scope="module")
 def folded(users):
-    return with_folds(users, folds=3, repeats=2)
+    return with_folds(users, folds=3, repeats=2).withColumn("trains", F.lit(True))
 
 
 @pytest.fixture(scope="module")
@@ -95,7 +111,7 @@ def mllib_outcomes(folded):
 
 
 def test_the_search_picks_the_weight_with_the_best_mean_f1(users, people):
-    best, trials = search_weights(users, FEW_TREES, [1000, 2, 100], folds=3, repeats=2, features=FEATURES)
+    best, trials, _ = search_weights(users, FEW_TREES, [1000, 2, 100], folds=3, repeats=2, features=FEATURES)
     trials = trials.toPandas()
     counted = trials.groupby(["positive_weight", "repeat_no"])[["tp", "fp", "fn", "tn"]].sum()
     assert list(counted.sum(axis=1)) == [len(people)] * 6
@@ -106,14 +122,14 @@ def test_the_search_picks_the_weight_with_the_best_mean_f1(users, people):
 
 def test_any_classifier_can_be_searched_by_another_metric(users):
     learner = DecisionTreeClassifier(maxDepth=2)
-    best, trials = search_weights(users, learner, [2, 100], folds=2, repeats=1, features=FEATURES, metric="recall")
+    best, trials, _ = search_weights(users, learner, [2, 100], folds=2, repeats=1, features=FEATURES, metric="recall")
     assert best == 100
     assert trials.where("is_best").first().mean_recall > 0.9
 
 
 def test_equal_weights_tie_to_the_smallest_even_with_empty_folds(users):
     few = users.where("subscriber = 0").orderBy("id_for_vendor").limit(2)
-    best, trials = search_weights(few, FEW_TREES, [50, 5], folds=3, repeats=1, features=FEATURES)
+    best, trials, _ = search_weights(few, FEW_TREES, [50, 5], folds=3, repeats=1, features=FEATURES)
     assert best == 5
     assert tuples(trials.where("is_best"), "fold", "tn", "mean_f1") == [(1, 1, 0), (2, 1, 0), (3, 0, 0)]
 

@@ -1,13 +1,21 @@
 """The classifier jobs end to end. One test checks accuracy at full size; the others check wiring with few trees."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.classification import LogisticRegression
 
-from daycast.models.classifier import Boosting, SubscriberModel
+from daycast.functions.metrics import outcome_counts
+from daycast.models.boosting import Boosting
+from daycast.models.classifier import SubscriberModel
+from daycast.models.joint_boosting import fit_jointly
+from daycast.models.selection import Candidate
+from daycast.models.weight_search import with_folds
 from daycast.operators.user_features import FEATURES, MEASURED_FEATURES
-from daycast.plans import subscribers
+from daycast.plans import subscribers, usage
+from daycast.plans.training_data import split_users
 from daycast.sources.outputs import Outputs
+from daycast.storage import checkpoint
 from tests.odd_tables import learnable_tables
 from tests.support import area_under_roc, assert_same_rows, run_sql, tuples, write_tables
 
@@ -99,15 +107,69 @@ def test_any_classifier_can_be_evaluated_at_any_threshold(spark, odd_data):
     assert rows.no_skill_f1.to_numpy() == pytest.approx(rows.precision_score / (rows.precision_score + 0.5))
 
 
-def test_the_search_delivers_the_model_of_its_best_weight(spark, odd_data):
-    searched, direct = Outputs(spark), Outputs(spark)
-    trials = subscribers.class_weight_search(spark, odd_data, searched.folder, learner=FEW_TREES)
-    best = trials.where("is_best").first().positive_weight
-    subscribers.boosted_classifier_scores(spark, odd_data, direct.folder, learner=FEW_TREES, positive_weight=best)
-    users = spark.createDataFrame(run_sql("user_feature_table", odd_data))
-    assert trials.count() == 240
-    delivered, expected = (SubscriberModel.load(spark, run.path("subscriber_model")) for run in (searched, direct))
-    assert_same_rows(delivered.score(users), expected.score(users))
+def test_every_trial_and_the_delivered_model_come_from_one_learner(spark, small_data):
+    outputs, learner = Outputs(spark), Boosting(trees=6, depth=4)
+    usage.user_feature_table(spark, small_data, outputs.folder)
+    trials = subscribers.class_weight_search(spark, outputs.folder, outputs.folder, learner=learner)
+    best = trials.where("is_best AND repeat_no = 2 AND fold = 7").first()
+    assert trials.count() == 240 and best.mean_f1 > 0.25
+
+    users = checkpoint(split_users(spark, outputs.folder))
+    searched = checkpoint(with_folds(users.where("split != 'test'"), 10, 3).selectExpr("*", "true AS trains"))
+    trial, refit = (best.positive_weight, 2, 7), (best.positive_weight, 1, 0)
+    separate = fit_jointly(searched, FEATURES, [trial, refit], learner, users_per_block=300)
+    predicted = separate.model(trial).predict(searched.where("folds[1] = 7"), "predicted")
+    assert predicted.agg(*outcome_counts("subscriber", "predicted").values()).first() == best[3:7]
+    delivered = SubscriberModel.load(spark, outputs.path("subscriber_model"))
+    assert tuples(delivered.score(users)) == tuples(SubscriberModel(separate.model(refit)).score(users))
+
+
+def select_classifier(spark, folder, outputs=None, **options):
+    scores = subscribers.classifier_selection(spark, folder, outputs and outputs.folder, learner=FEW_TREES, **options)
+    return scores.toPandas().sort_values(["model", "id_for_vendor"], ignore_index=True)
+
+
+def average_precision(users):
+    return np.mean([users.subscriber[users.score >= score].mean() for score in users.score[users.subscriber == 1]])
+
+
+def test_the_best_classifier_is_delivered_with_statistics_that_only_its_fitted_users_shape(
+    spark, learnable_data, tmp_path
+):
+    outputs = Outputs(spark)
+    scores = select_classifier(spark, learnable_data, outputs)
+    for _, users in scores.groupby("model"):
+        test = users[users.split == "test"]
+        assert users.val_metric.to_numpy() == pytest.approx(average_precision(users[users.split == "val"]))
+        assert area_under_roc(test.subscriber, test.score) > 0.6
+    winner = scores[scores.is_best]
+    assert scores.model.nunique() == 3 and set(winner.val_metric) == {scores.val_metric.max()}
+    assert outputs.read("test_report").first()[-1] == pytest.approx(average_precision(winner[winner.split == "test"]))
+
+    plausible = run_sql("outlier_rules", learnable_data).to_pandas()
+    assert list(winner.in_fit) == list((winner.split == "train") & winner.id_for_vendor.isin(plausible.id_for_vendor))
+    fitted = plausible[plausible.id_for_vendor.isin(winner.id_for_vendor[winner.in_fit])]
+    model = SubscriberModel.load(spark, outputs.path("subscriber_model"))
+    for name, mean, scale in model.classifier.scaling:
+        assert (mean, scale) == pytest.approx((fitted[name].mean(), fitted[name].std(ddof=0) or 1))
+    users = run_sql("user_feature_table", learnable_data).to_pandas()
+    rescored = tuples(model.score(spark.createDataFrame(users)), "id_for_vendor", "score")
+    assert [score for _, score in rescored] == pytest.approx(list(winner.score))
+
+    users.loc[users.id_for_vendor.isin(winner.id_for_vendor[winner.split == "test"]), "total_usage_time"] = 7.5
+    Outputs(spark, str(tmp_path)).write("user_features", spark.createDataFrame(users))
+    again = select_classifier(spark, str(tmp_path))
+    pd.testing.assert_frame_equal(again[again.split != "test"], scores[scores.split != "test"])
+
+
+def test_classifiers_can_be_compared_by_another_metric_but_not_on_one_class(spark, learnable_data, no_data):
+    twins = dict.fromkeys(["second", "first"], Candidate(LogisticRegression(maxIter=3)))
+    scores = select_classifier(spark, learnable_data, candidates=twins, metric="roc_auc")
+    val = scores[scores.is_best & (scores.split == "val")]
+    assert set(val.model) == {"second"}
+    assert val.val_metric.to_numpy() == pytest.approx(area_under_roc(val.subscriber, val.score))
+    nothing = select_classifier(spark, no_data)
+    assert nothing.empty and list(nothing.columns) == list(scores.columns)
 
 
 def test_the_logistic_baseline_is_at_the_minimum_of_its_objective(spark, learnable_data):
