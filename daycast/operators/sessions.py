@@ -6,7 +6,7 @@ read their id all report the same one, so no operator here assumes that a user o
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from daycast.columns import EVENT_TIME, ROW_ID, SESSION, USER
@@ -54,38 +54,42 @@ def event_gaps(events: DataFrame) -> DataFrame:
     )
 
 
-def gap_counts(events: DataFrame) -> DataFrame:
-    """How many ``copies`` each user has of each ``gap`` of whole seconds.
+def _gaps_and_openings(events: DataFrame) -> DataFrame:
+    """How many ``copies`` each user has of each ``gap`` of whole seconds. A null gap is the opening of a session.
 
-    Events are first reduced to the seconds and the days in which a session was active. Every gap then
-    lies inside a second, where it is 0, between two seconds of a day, or between two days. So a window
-    holds at most the seconds of a day or the days of the log, however many events a session has.
+    Events are first reduced to the seconds in which a session was active. Every gap then lies inside a second,
+    where it is 0, between two seconds of a day, or between two days. So a window holds at most the seconds of a
+    day or the days of the log, however many events a session has.
     """
-    micros = F.col("micros")
-    times = _in_sessions(events).select(USER, SESSION, epoch_micros(EVENT_TIME).alias("micros"))
-    slotted = times.where(micros.isNotNull()).withColumns(
-        {"day": floor_to(micros, MICROS_PER_DAY), "second": floor_to(micros, MICROS_PER_SECOND)}
-    )
-    by_day, by_second = [USER, SESSION, "day"], [USER, SESSION, "day", "second"]
-    spans = slotted.groupingSets([by_day, by_second], *by_second).agg(
+    micros, copies = F.col("micros"), F.sum("copies").alias("copies")
+    times = _in_sessions(events).select(USER, SESSION, epoch_micros(EVENT_TIME).alias("micros")).dropna()
+    seconds = times.groupBy(USER, SESSION, floor_to(micros, MICROS_PER_SECOND)).agg(
         F.count("*").alias("events"), F.min(micros).alias("start"), F.max(micros).alias("end")
     )
 
-    is_second = F.col("second").isNotNull()
-    # A second follows the other seconds of its day, and a day the other days of its session.
-    peers = Window.partitionBy(USER, SESSION, F.when(is_second, F.col("day"))).orderBy("start")
-    gaps = spans.select(
-        USER,
-        whole_seconds(F.col("start") - F.lag("end").over(peers)).alias("gap"),
-        F.when(is_second, F.col("events") - 1).alias("zero_gaps"),
-    )
-    counted = F.stack(F.lit(2), "gap", F.lit(1).cast("bigint"), F.lit(0).cast("bigint"), "zero_gaps")
-    return (
-        gaps.select(USER, counted.alias("gap", "copies"))
-        .where(F.col("gap").isNotNull() & (F.col("copies") > 0))
-        .groupBy(USER, "gap")
-        .agg(F.sum("copies").alias("copies"))
+    def gap_after_previous(spans: WindowSpec) -> Column:
+        return whole_seconds(F.col("start") - F.lag("end").over(spans))
+
+    of_day = Window.partitionBy(USER, SESSION, "day").orderBy("start")
+    day_end = F.max("end").over(of_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    counted = F.stack(F.lit(2), "gap", F.lit(1).cast("bigint"), F.lit(0).cast("bigint"), F.col("events") - 1)
+    # Only a day's first second lacks its gap. It carries on the day's span; all others are just counted.
+    span = [F.when(F.col("gap").isNull(), F.col(name)).alias(name) for name in (SESSION, "start", "end")]
+    days = (
+        seconds.withColumn("day", floor_to(F.col("start"), MICROS_PER_DAY))
+        .withColumns({"gap": gap_after_previous(of_day), "end": day_end})
+        .select(USER, SESSION, "start", "end", counted.alias("gap", "copies"))
+        .where(F.col("copies") > 0)
+        .groupBy(USER, "gap", *span)
+        .agg(copies)
     )
+    between_days = gap_after_previous(Window.partitionBy(USER, "gap", SESSION).orderBy("start"))
+    return days.withColumn("gap", F.coalesce("gap", between_days)).groupBy(USER, "gap").agg(copies)
+
+
+def gap_counts(events: DataFrame) -> DataFrame:
+    """How many ``copies`` each user has of each ``gap`` of whole seconds."""
+    return _gaps_and_openings(events).dropna(subset=["gap"])
 
 
 def summarize_gaps(counts: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
@@ -116,3 +120,10 @@ def summarize_gaps(counts: DataFrame, extra: Sequence[Column] = ()) -> DataFrame
 def gap_stats(events: DataFrame) -> DataFrame:
     """The statistics of each user's gaps, pooled over their sessions, for users who have a gap."""
     return summarize_gaps(gap_counts(events))
+
+
+def session_stats(events: DataFrame) -> DataFrame:
+    """Each user's number of ``sessions`` with a timed event, beside ``gap_stats``, from the same pass."""
+    is_gap, copies = F.col("gap").isNotNull(), F.col("copies")
+    apart = {"sessions": F.when(~is_gap, copies), "copies": F.when(is_gap, copies)}
+    return summarize_gaps(_gaps_and_openings(events).withColumns(apart), [F.sum("sessions").alias("sessions")])

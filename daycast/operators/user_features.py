@@ -1,7 +1,7 @@
 """From clean events to one row of features per user.
 
-Each block is an aggregate by user that combines rows before they are shuffled. The blocks come out
-partitioned alike, so joining them needs no further shuffle.
+The events are scanned twice, for their times and for everything else. Both passes combine rows before they are
+shuffled and come out partitioned alike, so joining them needs no further shuffle.
 """
 
 from collections.abc import Sequence
@@ -17,7 +17,7 @@ from daycast.functions.numeric import total
 from daycast.operators.encoding import one_hot
 from daycast.operators.joins import align_by_key, broadcast_if_small
 from daycast.operators.rows import first_known
-from daycast.operators.sessions import GAP_FEATURES, GAP_MEAN, GAP_MEDIAN, GAP_STD, gap_stats
+from daycast.operators.sessions import GAP_FEATURES, GAP_MEAN, GAP_MEDIAN, GAP_STD, session_stats
 
 DEVICE_FLAGS = tuple(f"device_{family}" for family in DEVICE_FAMILIES)
 
@@ -56,18 +56,20 @@ def with_known_user(events: DataFrame) -> DataFrame:
     return events.where(F.col(USER).isNotNull())
 
 
-def usage_tallies() -> dict[str, Column]:
-    """Aggregates by user: the sums and counts from which ``usage_features`` follow."""
+def _usage_sums() -> dict[str, Column]:
     return {
         "usage_seconds": total("usage_duration"),
-        "feature_names": F.count_distinct("feature_name"),
-        "sessions": F.count_distinct(SESSION),
         "actions": F.count("accepted"),
         "accepted_actions": F.sum("accepted"),
         "actions_in_sessions": F.count(F.when(F.col(SESSION).isNotNull(), F.col("accepted"))),
     }
 
 
+def usage_tallies() -> dict[str, Column]:
+    """Aggregates by user: the sums and counts from which ``usage_features`` follow."""
+    return {**_usage_sums(), "feature_names": F.count_distinct("feature_name"), "sessions": F.count_distinct(SESSION)}
+
+
 def usage_features() -> dict[str, Column]:
     """A user's hours of use, variety, acceptance and actions per session, from their ``usage_tallies``."""
     return {
@@ -89,12 +91,25 @@ def usage_aggregates(events: DataFrame) -> DataFrame:
 
 def user_origins(events: DataFrame, order: str = ROW_ID) -> DataFrame:
     """The country on each user's first event, even if null, and the family of their first known device."""
-    firsts = (
-        with_known_user(events)
-        .groupBy(USER)
-        .agg(F.min_by("country", order).alias("country"), first_known("device", order).alias("device"))
-    )
-    return firsts.select(USER, "country", device_family("device").alias("device_family"))
+    firsts = with_known_user(events).groupBy(USER, "country", "device").agg(F.min(order).alias(order))
+    return firsts.groupBy(USER).agg(*_origin(order))
+
+
+def _origin(order: str) -> list[Column]:
+    family = device_family(first_known("device", order))
+    return [F.min_by("country", order).alias("country"), family.alias("device_family")]
+
+
+def _profiles(events: DataFrame, order: str) -> DataFrame:
+    """All that needs no event times, rolled up from one aggregate in which text is only ever a key.
+
+    Such an aggregate is hashed. One that carried text as a value would have to sort the events.
+    """
+    sums = {**_usage_sums(), "labels": F.count(LABEL), "positive_labels": F.sum(LABEL)}
+    by_text = with_known_user(events).groupBy(USER, "feature_name", "country", "device")
+    cells = by_text.agg(*named(sums), F.min(order).alias(order))
+    features = F.count_distinct("feature_name").alias("feature_names")
+    return cells.groupBy(USER).agg(*(F.sum(name).alias(name) for name in sums), features, *_origin(order))
 
 
 def with_gdp_tier(users: DataFrame, tiers: DataFrame) -> DataFrame:
@@ -114,10 +129,11 @@ def assemble_features(events: DataFrame, tiers: DataFrame, order: str = ROW_ID)
     The label is the mean label rounded down, so a user counts as a subscriber only if all their
     labelled events agree. ``order`` decides which of a user's events is the first.
     """
-    origins = with_device_flags(with_gdp_tier(user_origins(events, order), tiers))
-    users = align_by_key([usage_aggregates(events), origins, gap_stats(events)], [USER])
+    profiles = with_device_flags(with_gdp_tier(_profiles(events, order), tiers))
+    tallies = align_by_key([profiles, session_stats(events)], [USER]).fillna(0, ["sessions"])
+    users = tallies.withColumns(usage_features())
     intensity = F.col("total_usage_time") * F.col("num_of_unique_sessions") * F.col("action_per_session")
-    derived = {"normalize_usage_time": intensity, LABEL: F.floor("subscriber_mean").cast("int")}
+    derived = {"normalize_usage_time": intensity, LABEL: F.floor(F.try_divide("positive_labels", "labels")).cast("int")}
     return users.fillna(0.0, GAP_FEATURES).withColumns(derived).select(USER, *FEATURES, LABEL)
 
 

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daycast.columns import EVENT_TIME, ROW_ID, SESSION, USER
+from daycast.columns import EVENT_TIME, LABEL, ROW_ID, SESSION, USER
 from daycast.operators import countries, events, rows, sessions, user_features
 from daycast.operators.ordering import with_row_number
 from daycast.plans import job
 from daycast.sources.outputs import Outputs
 from daycast.sources.tables import read_table
-from daycast.storage import checkpoint
+from daycast.storage import checkpoint, exists
 
 # What installs report when they cannot read their own id.
 SHARED_USER_ID = "0000000000"
@@ -27,7 +27,13 @@ def tier_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def known_users(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The user feature table, unwritten, for other jobs to build on."""
+    """The user feature table, for other jobs to build on.
+
+    It is computed from the log. A folder that has no log but a written ``user_features`` table supplies that.
+    """
+    written = Outputs(spark, input_dir)
+    if exists(spark, written.path("user_features.parquet")) and not exists(spark, written.path("usage_events.parquet")):
+        return written.read("user_features").select(USER, *user_features.FEATURES, LABEL)
     return user_features.feature_table(first_day_events(spark, input_dir), tier_lookup(spark, input_dir))
 
 

@@ -118,3 +118,8 @@ def test_cleaning_needs_no_shuffle_and_lets_filters_reach_the_scan(spark, tiny_d
     assert "Exchange" not in plan
     assert "EqualTo(id_for_vendor,u)" in plan
     assert "feature_name" not in plan
+
+
+def test_the_feature_table_scans_the_events_twice_and_never_multiplies_them(spark, tiny_data):
+    plan = physical_plan(usage.known_users(spark, tiny_data))
+    assert plan.count("usage_events.parquet") == 2 and "Expand" not in plan
