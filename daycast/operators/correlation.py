@@ -1,157 +1,58 @@
 """Pearson correlations between many series, each pair over the observations that both have.
 
-No row is ever made per pair of values. Each task lays its observations out as small matrices and folds
-them into one set of moments per pair of series, and Spark merges those sets.
+An observation is one row with an array of the values that are present. Its pairs are generated and folded into
+running moments in the same stage, so the input is read once, and only one row of moments per pair and task is
+shuffled. The work follows the values that are present, not the number of series.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daycast.functions.numeric import finite, is_finite
-from daycast.operators.joins import broadcast_if_small
-from daycast.operators.ordering import with_row_number
+from daycast.functions.metrics import pearson
+from daycast.functions.numeric import is_finite
 from daycast.operators.rows import constant_table
-from daycast.session import ship_with_tasks
-
-ship_with_tasks(__name__)
-
-# With more pairs than this, the result matrix is computed in several bands of rows.
-PAIRS_PER_TASK = 2_000_000
-
-_CELLS_PER_CHUNK = 1_000_000
-_MOMENTS = "a bigint, b bigint, n bigint, mean_x double, mean_y double, xx double, yy double, xy double"
 
 
 def column_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The full matrix between numeric columns: ``a``, ``b``, ``n`` and ``correlation``."""
-    values = df.select(*(finite(F.col(name).cast("double")).alias(name) for name in columns))
-    names = constant_table(df.sparkSession, enumerate(columns), "slot bigint, name string")
-    return _matrix(values, _chunks_of_columns, names, len(columns), PAIRS_PER_TASK)
+    cells = F.array(*(_cell(F.lit(slot), F.col(name).cast("double")) for slot, name in enumerate(columns)))
+    observations = df.select(F.filter(cells, lambda cell: is_finite(cell["value"])).alias("cells"))
+    slots = constant_table(df.sparkSession, [(slot,) for slot in range(len(columns))], "slot int")
+    names = {side: F.lit(list(columns))[F.col(side)] for side in "ab"}
+    return full_matrix(_triangle(observations), slots).withColumns(names)
 
 
-def series_correlations(
-    df: DataFrame, series: str, align_on: Sequence[str], value: str, pairs_per_task: int = PAIRS_PER_TASK
-) -> DataFrame:
-    """The full matrix between the series of a long table that has one row per series and ``align_on``.
+def series_correlations(df: DataFrame, series: str, align_on: Sequence[str], value: str) -> DataFrame:
+    """``n`` and ``correlation`` of the series ``a`` <= ``b`` that share a key, from a row per series and ``align_on``.
 
     The shuffle is by ``align_on``, so a key has at most one row per series, however long a series is.
     """
-    numbered = with_row_number(df.select(F.col(series).alias("name")).distinct(), "slot", ["name"])
-    names = broadcast_if_small(numbered.withColumn("slot", F.col("slot") - 1))
-    cells = (
-        df.where(is_finite(value))
-        .dropna(subset=list(align_on))
-        .join(names.withColumnRenamed("name", series), series)
-        .select("slot", value, *align_on)
-        .repartition(*align_on)
-        .sortWithinPartitions(*align_on)
-    )
-    return _matrix(cells, _chunks_of_cells, names, names.count(), pairs_per_task)
-
-
-def _matrix(rows: DataFrame, chunks_of: Callable, names: DataFrame, width: int, pairs_per_task: int) -> DataFrame:
-    """Compute the upper triangle, then mirror it onto every cell and give the series their names back."""
+    present = df.where(is_finite(value)).dropna(subset=list(align_on))
+    cells = F.sort_array(F.collect_list(_cell(F.col(series), F.col(value))))
+    return _triangle(present.repartition(*align_on).groupBy(*align_on).agg(cells.alias("cells")))
 
-    def moments(band: range) -> DataFrame:
-        return rows.mapInArrow(lambda batches: _fold(chunks_of(batches, width), band, width), _MOMENTS)
 
-    band_height = max(1, pairs_per_task // max(width, 1))
-    bands = [range(top, min(top + band_height, width)) for top in range(0, max(width, 1), band_height)]
-    triangle = _merge(reduce(DataFrame.union, map(moments, bands)))
-
-    right = names.select(F.col("slot").alias("other_slot"), F.col("name").alias("other_name"))
-    cells = names.withColumn("other_slot", F.explode(F.sequence(F.lit(0), F.lit(width - 1))))
-    cells = cells.join(right, "other_slot").withColumns(
-        {"a": F.least("slot", "other_slot"), "b": F.greatest("slot", "other_slot")}
-    )
+def full_matrix(triangle: DataFrame, names: DataFrame) -> DataFrame:
+    """Mirror a triangle onto every ordered pair of the one-column table ``names``. Pairs that never met have n 0."""
+    listed = names.agg(F.collect_set(names.columns[0]).alias("names"))
+    grid = listed.select("names", F.explode("names").alias("row")).select("row", F.explode("names").alias("column"))
+    cells = grid.withColumns({"a": F.least("row", "column"), "b": F.greatest("row", "column")})
     return cells.join(triangle, ["a", "b"], "left").select(
-        F.col("name").alias("a"), F.col("other_name").alias("b"), F.zeroifnull("n").alias("n"), "correlation"
-    )
-
-
-def _chunks_of_columns(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
-    """Rows with a column per series as matrices, with NaN for null."""
-    for batch in batches:
-        yield batch.to_pandas().to_numpy().reshape(-1, width)
-
-
-def _chunks_of_cells(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
-    """Sorted rows of slot, value and keys as matrices with a row per key, and NaN where a series is absent.
-
-    The last row of a chunk may continue in the next one, so it is held back and becomes that one's first.
-    """
-    step = max(1, _CELLS_PER_CHUNK // max(width, 1))
-    open_key, open_row = None, np.full(width, np.nan)
-    for batch in batches:
-        for start in range(0, batch.num_rows, step):
-            slots, values, *keys = (column.to_numpy(zero_copy_only=False) for column in batch.slice(start, step))
-            key_changes = np.any([key[1:] != key[:-1] for key in keys], axis=0)
-            rows = np.r_[[key[0] for key in keys] != open_key, key_changes].cumsum()
-            chunk = np.full((rows[-1] + 1, width), np.nan)
-            chunk[0] = open_row
-            chunk[rows, slots] = values
-            open_key, open_row = [key[-1] for key in keys], chunk[-1]
-            yield chunk[:-1]
-    yield open_row[np.newaxis]
-
-
-def _fold(chunks: Iterator[np.ndarray], band: range, width: int) -> Iterator[pa.RecordBatch]:
-    """One task's moments of the pairs (a, b) with a in ``band`` and b >= a.
-
-    Sums are taken around a pair's first shared observation. That avoids cancellation, and a series that
-    is constant within the pair gets a spread of exactly 0.
-    """
-    origin_x, origin_y, n, x, y, xx, yy, xy = np.zeros((8, len(band), width))
-    for chunk in chunks:
-        for row, a in enumerate(band):
-            block = chunk[~np.isnan(chunk[:, a]), a:]
-            if not len(block):
-                continue
-            shared = ~np.isnan(block)
-            new = np.flatnonzero((n[row, a:] == 0) & shared.any(axis=0))
-            first = shared[:, new].argmax(axis=0)
-            origin_x[row, a + new], origin_y[row, a + new] = block[first, 0], block[first, new]
-
-            dx = np.where(shared, block[:, :1] - origin_x[row, a:], 0)
-            dy = np.where(shared, block - origin_y[row, a:], 0)
-            for running, terms in zip((n, x, y, xx, yy, xy), (shared, dx, dy, dx * dx, dy * dy, dx * dy)):
-                running[row, a:] += terms.sum(axis=0)
-
-    rows, b = seen = np.nonzero(n)
-    origin_x, origin_y, n, x, y, xx, yy, xy = (m[seen] for m in (origin_x, origin_y, n, x, y, xx, yy, xy))
-    yield pa.record_batch(
-        {
-            "a": rows + band.start,
-            "b": b,
-            "n": n.astype(np.int64),
-            "mean_x": origin_x + x / n,
-            "mean_y": origin_y + y / n,
-            "xx": xx - x * x / n,
-            "yy": yy - y * y / n,
-            "xy": xy - x * y / n,
-        }
+        F.col("row").alias("a"), F.col("column").alias("b"), F.zeroifnull("n").alias("n"), "correlation"
     )
 
 
-def _merge(partials: DataFrame) -> DataFrame:
-    """Pool the tasks' moments: the spread within tasks plus the spread between their means."""
-    pair = Window.partitionBy("a", "b")
-    offsets = {side: F.col(f"mean_{side}") - F.min(f"mean_{side}").over(pair) for side in "xy"}
-    n = F.col("n")
+def _cell(series: Column, value: Column) -> Column:
+    return F.struct(series.alias("series"), value.alias("value"))
 
-    def pooled(left: str, right: str) -> Column:
-        u, v = F.col(left), F.col(right)
-        return F.sum(F.col(left + right) + n * u * v) - F.sum(n * u) * F.sum(n * v) / F.sum(n)
 
-    r = F.try_divide(pooled("x", "y"), F.sqrt(pooled("x", "x") * pooled("y", "y")))
+def _triangle(observations: DataFrame) -> DataFrame:
+    """Pair each of an observation's sorted ``cells`` with itself and those after it."""
+    firsts = observations.select("cells", F.posexplode("cells").alias("position", "first"))
+    rest = F.slice("cells", F.col("position") + 1, F.array_size("cells"))
+    pairs = firsts.select("first.*", F.inline(rest)).toDF("a", "x", "b", "y")
+    r = pearson("x", "y")
     within_limits = F.when(F.abs(r) > 1, F.signum(r)).otherwise(r)
-    return (
-        partials.withColumns(offsets)
-        .groupBy("a", "b")
-        .agg(F.sum(n).alias("n"), within_limits.alias("correlation"))
-    )
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("n"), within_limits.alias("correlation"))

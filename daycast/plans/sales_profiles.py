@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from daycast.columns import CATEGORY, DATE, PROMOTION, ROW_ID, SALES, STORE
 from daycast.operators import panel, series, spectrum
-from daycast.operators.correlation import series_correlations
+from daycast.operators.correlation import full_matrix, series_correlations
 from daycast.operators.encoding import attribute_values
 from daycast.operators.ordering import with_row_number
 from daycast.operators.rows import constant_table
@@ -86,15 +86,16 @@ def store_correlation(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     history = read_table(spark, input_dir, "sales_history").select(STORE, ROW_ID, SALES)
     numbered = with_row_number(history, "ordinal", [ROW_ID], [STORE])
-    return series_correlations(numbered, STORE, ["ordinal"], SALES).withColumnsRenamed(_STORE_PAIR_NAMES)
+    triangle = series_correlations(numbered, STORE, ["ordinal"], SALES)
+    return full_matrix(triangle, history.select(STORE)).withColumnsRenamed(_STORE_PAIR_NAMES)
 
 
 @job
 def store_correlation_aligned(spark: SparkSession, input_dir: str) -> DataFrame:
     """Correlate each pair of stores over the categories and days on which both have sales figures."""
     daily = panel.daily_means(read_table(spark, input_dir, "sales_history"), panel.PAIR)
-    matrix = series_correlations(daily, STORE, [CATEGORY, DATE], SALES)
-    return matrix.where((F.col("a") < F.col("b")) & (F.col("n") > 0)).withColumnsRenamed(_STORE_PAIR_NAMES)
+    triangle = series_correlations(daily, STORE, [CATEGORY, DATE], SALES)
+    return triangle.where(F.col("a") < F.col("b")).withColumnsRenamed(_STORE_PAIR_NAMES)
 
 
 @job

@@ -1,12 +1,14 @@
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from daycast.operators import profiling
-from daycast.operators.correlation import column_correlations, series_correlations
+from daycast.operators.correlation import column_correlations, full_matrix, series_correlations
 from daycast.plans import usage, user_profiles
 from daycast.sources.outputs import Outputs
-from tests.support import INSTALL, NAN, event, table, tuples, write_tables
+from tests.support import INSTALL, NAN, event, physical_plan, table, tuples, write_tables
 
 
 def values(spark, *numbers):
@@ -68,16 +70,18 @@ def assert_pairwise_correlations(matrix, frame):
         assert (n, correlation) == (shared.sum(), expected), (a, b)
 
 
-def test_column_correlations_merge_across_tasks_and_batches(spark, awkward_columns, configure):
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+def test_column_correlations_merge_across_tasks_without_python(spark, awkward_columns):
     wide = spark.createDataFrame(awkward_columns).repartition(5)
-    assert_pairwise_correlations(column_correlations(wide, wide.columns), awkward_columns)
+    matrix = column_correlations(wide, wide.columns)
+    assert_pairwise_correlations(matrix, awkward_columns)
+    assert not re.search("Python|InArrow|InPandas", physical_plan(matrix))
 
 
-def test_series_correlations_can_be_computed_in_bands(spark, awkward_columns, as_if_large):
+def test_series_correlations_cover_only_pairs_that_meet(spark, awkward_columns, as_if_large):
     long = spark.createDataFrame(awkward_columns.reset_index().melt("index", var_name="series", value_name="amount"))
-    matrix = series_correlations(long, "series", ["index"], "amount", pairs_per_task=12)
-    assert_pairwise_correlations(matrix, awkward_columns)
+    triangle = series_correlations(long, "series", ["index"], "amount")
+    assert triangle.count() == 14
+    assert_pairwise_correlations(full_matrix(triangle, long.select("series")), awkward_columns)
 
 
 def test_estimated_quartiles_are_close_in_rank(spark, learnable_data):
