@@ -8,6 +8,7 @@ SESSION = "app_session_id"
 EVENT_TIME = "device_timestamp"
 INSTALL_TIME = "install_date"
 SUBSCRIPTION_TIME = "subscription_date"
+RECEIVED_TIME = "received_at"
 LABEL = "subscriber"
 SCORE = "score"
 SPLIT = "split"

@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daycast.columns import CATEGORY, DATE, LINE_ID, PROMOTION, ROW_ID, SALES, STORE
-from daycast.functions.numeric import finite
+from daycast.columns import LINE_ID, SALES, STORE
 from daycast.operators.countries import GDP_YEAR
 from daycast.operators.events import clean_events, cleaning_rules
-from daycast.operators.rows import filter_loss, last_row_per_key
+from daycast.operators.rows import filter_loss
 from daycast.operators.user_features import feature_table
 from daycast.plans import job
 from daycast.plans.usage import tier_lookup
 from daycast.sources.csv_lines import check_lines, rejected_lines, valid_rows
 from daycast.sources.deliveries import INDICATOR_LAYOUT, USAGE_LAYOUT, check_sales_lines
-from daycast.sources.outputs import REVISION, Outputs, UpsertTable
+from daycast.sources.outputs import Outputs
+from daycast.sources.sales_store import SalesDelivery
 from daycast.sources.tables import read_table
 from daycast.storage import cached
 
@@ -85,33 +85,11 @@ def merge_sales_delivery(
 ) -> DataFrame:
     """Upsert restated sales into ``stored_sales``, leaving one row per store, category and day.
 
-    The first delivery starts the stored table from the history. Later ones go to the same
-    ``output_dir`` under the next ``delivery_no`` and write only their own rows. A rerun finishes what a
-    stop left undone. ``outcome`` says whether this delivery kept, inserted or updated each row.
+    The first delivery starts the stored table from the history. Later ones go to the same ``output_dir`` under
+    the next ``delivery_no`` and rewrite only the dates that they touch. A rerun finishes what a stop left
+    undone, and a different delivery under a used number is refused. ``outcome`` says whether this delivery
+    kept, inserted or updated each row.
     """
-    if delivery_no < 1:
-        raise ValueError(f"Deliveries are numbered from 1, not {delivery_no}.")
-    keys, figures = [STORE, CATEGORY, DATE], [SALES, PROMOTION]
-    outputs = Outputs(spark, output_dir)
-    stored = UpsertTable(outputs.path("stored_sales"), keys)
-    rejected = UpsertTable(outputs.path("rejected_lines"), [LINE_ID])
-
-    def latest(rows: DataFrame, order: str) -> DataFrame:
-        return last_row_per_key(rows, keys, order).select(*keys, finite(SALES).alias(SALES), PROMOTION)
-
-    if not stored.has_revision(spark, 0):
-        stored.upsert(latest(read_table(spark, input_dir, "sales_history"), ROW_ID), revision=0)
-    if not stored.has_revision(spark, delivery_no):
-        with cached(check_sales_lines(read_table(spark, input_dir, "sales_csv_lines"))) as checked:
-            rejected.upsert(rejected_lines(checked), delivery_no)
-            stored.upsert(latest(valid_rows(checked).where(F.col("dataset") == "train"), LINE_ID), delivery_no)
-
-    outcome = (
-        F.when(F.max(REVISION) < delivery_no, "kept")
-        .when(F.min(REVISION) == delivery_no, "inserted")
-        .otherwise("updated")
-    )
-    versions = stored.revisions(spark, before=delivery_no + 1)
-    return versions.groupBy(*keys).agg(
-        *(F.max_by(name, REVISION).alias(name) for name in figures), outcome.alias("outcome")
-    )
+    lines = read_table(spark, input_dir, "sales_csv_lines")
+    delivery = SalesDelivery.accept(lines, Outputs(spark, output_dir), delivery_no)
+    return delivery.merge_into_history(read_table(spark, input_dir, "sales_history"))

@@ -3,18 +3,20 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from daycast.operators.joins import join_null_safe
 from daycast.operators.rows import last_row_per_key
 from daycast.session import run_together
-from daycast.storage import exists, new_folder
+from daycast.storage import bytes_under, exists, names_in, new_folder
 
 logger = logging.getLogger(__name__)
 
 REVISION = "revision"
+COMPACT_EVERY = 32
 
 
 class Outputs:
@@ -52,10 +54,14 @@ class UpsertTable:
 
     An upsert writes only the changed rows. Repeating one after a failure adds only the keys that the
     revision still lacks, so nothing is stored twice and nothing has to be removed.
+
+    At every ``compact_every``-th revision a snapshot is written, if the revisions since the last one outweigh it.
+    Readers start there, so they read about twice the table at most, and snapshots cost no more than the upserts.
     """
 
     path: str
     keys: Sequence[str]
+    compact_every: int | None = None
 
     def upsert(self, rows: DataFrame, revision: int) -> DataFrame:
         """Store ``rows``, one per key, and return the stored rows of that revision."""
@@ -64,12 +70,23 @@ class UpsertTable:
         if exists(spark, folder):
             rows = join_null_safe(rows, reader.parquet(folder).select(*self.keys), self.keys, "left_anti")
         rows.write.mode("append").parquet(folder)
+        if self.compact_every and (revision + 1) % self.compact_every == 0:
+            self._compact(spark, revision)
         return reader.parquet(folder)
 
     def has_revision(self, spark: SparkSession, revision: int) -> bool:
         """Whether an upsert of this revision has run to its end."""
         return exists(spark, f"{self._folder(revision)}/_SUCCESS")
 
+    def revision_numbers(self, spark: SparkSession) -> list[int]:
+        """The revisions that have been begun, in order."""
+        prefix = f"{REVISION}="
+        return sorted(int(name.removeprefix(prefix)) for name in names_in(spark, self.path) if name.startswith(prefix))
+
+    def revision_rows(self, spark: SparkSession, revisions: Sequence[int], schema: StructType | str) -> DataFrame:
+        """The rows of the given revisions. No other revision is listed or opened."""
+        return spark.read.schema(schema).parquet(*map(self._folder, revisions))
+
     def revisions(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """Every stored version of every row, or only those from before a revision."""
         rows = spark.read.parquet(self.path)
@@ -77,10 +94,29 @@ class UpsertTable:
 
     def read(self, spark: SparkSession, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key columns appear in ``matching``."""
-        revisions = self.revisions(spark)
+        snapshot, later = self._current_folders(spark)
+        parts = ((self._snapshots.path, snapshot), (self.path, later))
+        scans = [spark.read.option("basePath", base).parquet(*folders) for base, folders in parts if folders]
+        versions = reduce(DataFrame.unionByName, scans or [self.revisions(spark)])
         if matching is not None:
-            revisions = revisions.join(matching, matching.columns, "left_semi")
-        return last_row_per_key(revisions, self.keys, REVISION).drop(REVISION)
+            versions = versions.join(matching, matching.columns, "left_semi")
+        return last_row_per_key(versions, self.keys, REVISION).drop(REVISION)
+
+    @property
+    def _snapshots(self) -> "UpsertTable":
+        return UpsertTable(f"{self.path}.snapshots", self.keys)
+
+    def _current_folders(self, spark: SparkSession) -> tuple[list[str], list[str]]:
+        """The folder of the last complete snapshot, if there is one, and those of the revisions after it."""
+        snapshots = self._snapshots
+        last = next(filter(partial(snapshots.has_revision, spark), reversed(snapshots.revision_numbers(spark))), -1)
+        later = [self._folder(number) for number in self.revision_numbers(spark) if number > last]
+        return [snapshots._folder(last)] if last >= 0 else [], later
+
+    def _compact(self, spark: SparkSession, revision: int) -> None:
+        snapshot, later = (sum(bytes_under(spark, each) for each in part) for part in self._current_folders(spark))
+        if later > snapshot:
+            self._snapshots.upsert(self.read(spark), revision)
 
     def _folder(self, revision: int) -> str:
         return f"{self.path}/{REVISION}={revision}"

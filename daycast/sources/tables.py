@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 _CSV_LINES = "line_id bigint, file_name string, line_no int, line_text string"
+_EVENTS = (
+    "row_id bigint, id_for_vendor string, device_timestamp timestamp_ntz, install_date timestamp_ntz, "
+    "subscription_date timestamp_ntz, app_session_id string, feature_name string, "
+    "usage_duration double, accepted int, device string, country string, subscriber int"
+)
 
 SCHEMAS = {
-    "usage_events": (
-        "row_id bigint, id_for_vendor string, device_timestamp timestamp_ntz, install_date timestamp_ntz, "
-        "subscription_date timestamp_ntz, app_session_id string, feature_name string, "
-        "usage_duration double, accepted int, device string, country string, subscriber int"
-    ),
+    "usage_events": _EVENTS,
+    "usage_feed": f"{_EVENTS}, received_at timestamp_ntz",
     "country_gdp": "entity string, entity_code string, gdp_year int, gdp_pc double",
     "country_overrides": "country string, manual_tier int, alias_of string",
     "score_log": "id_for_vendor string, split string, subscriber int, score double",

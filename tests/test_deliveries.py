@@ -15,7 +15,7 @@ from daycast.sources.csv_lines import Field, check_lines, read_lines, valid_rows
 from daycast.sources.deliveries import USAGE_LAYOUT
 from daycast.sources.outputs import Outputs
 from daycast.sources.tables import read_table
-from tests.support import assert_same_rows, csv_file, run_sql, sale, table, tuples, write_tables
+from tests.support import assert_same_rows, csv_file, physical_plan, run_sql, sale, table, tuples, write_tables
 
 USAGE_LINE = "1,u,2021-03-01 12:00:05,2021-03-01 12:00:00,,s,crop,2.5,1,iPad,Aland,0"
 GDP = [{"entity": name, "gdp_year": 2020, "gdp_pc": value} for name, value in [("Aland", 1.0), ("Borea", 2.0)]]
@@ -90,6 +90,25 @@ def test_sales_deliveries_can_be_repeated_and_follow_each_other(spark, tmp_path)
     assert [row[3:] for row in tuples(merged)] == [(2.0, 0, "kept"), (None, None, "kept"), (4.0, 1, "updated")]
 
 
+def test_another_delivery_under_a_used_number_is_refused_and_untouched_dates_stay_where_they_are(spark, tmp_path):
+    history, stored = [sale(number, 1.0, store) for number in range(5) for store in (1, 2)], str(tmp_path / "out")
+    first, second = (
+        write_tables(tmp_path / line, sales_history=history, sales_csv_lines=csv_file("train.csv", line, "broken"))
+        for line in ("2017-01-03,1,1,8,0", "2017-01-04,1,1,9,0")
+    )
+    deliveries.merge_sales_delivery(spark, first, stored)
+    with pytest.raises(ValueError, match="different delivery 1"):
+        deliveries.merge_sales_delivery(spark, second, stored)
+
+    merged = deliveries.merge_sales_delivery(spark, second, stored, delivery_no=3)
+    assert "Exchange" not in physical_plan(merged)
+    assert merged.count() == 10 and tuples(merged.where("sales > 1"), "sales", "outcome") == [(8, "kept"), (9, "updated")]
+    assert tuples(spark.read.parquet(f"{stored}/stored_sales").groupBy("revision").count()) == [(0, 10), (1, 2), (3, 2)]
+    assert tuples(spark.read.parquet(f"{stored}/rejected_lines"), "delivery_no", "line_id") == [(1, 2), (3, 2)]
+    with pytest.raises(ValueError, match="cannot follow"):
+        deliveries.merge_sales_delivery(spark, first, stored, delivery_no=2)
+
+
 def test_a_merge_that_stopped_half_way_is_completed_by_a_rerun(spark, odd_data, tmp_path):
     expected = run_sql("merge_sales_delivery", odd_data)
     half_written = tmp_path / "stored_sales" / "revision=0"

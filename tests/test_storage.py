@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daycast.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small
 from daycast.sources.outputs import Outputs, UpsertTable
-from daycast.storage import checkpoint, shared_folder
+from daycast.storage import checkpoint, scratch_tables, shared_folder, stored
 from tests.support import physical_plan, tuples
 
 
@@ -62,3 +62,26 @@ def test_upserts_replace_rows_whole_and_can_be_repeated(spark, tmp_path):
     assert table.revisions(spark).count() == 4
     assert tuples(table.read(spark)) == [(1, "kept"), (2, None), (3, "new")]
     assert tuples(table.read(spark, matching=spark.createDataFrame([(2,)], "key int"))) == [(2, None)]
+
+
+def test_readers_start_from_the_last_complete_snapshot(spark, tmp_path):
+    table = UpsertTable(str(tmp_path / "table"), ["key"], compact_every=2)
+    for revision in range(5):
+        table.upsert(spark.range(revision, revision + 3, 1, 1).selectExpr("id AS key", f"{revision} AS note"), revision)
+    expected = [(key, min(key, 4)) for key in range(7)]
+
+    def folders_read():
+        assert tuples(table.read(spark)) == expected
+        return {"/".join(Path(file).parts[-3:-1]) for file in table.read(spark).inputFiles()}
+
+    assert folders_read() == {"table.snapshots/revision=3", "table/revision=4"}
+    (tmp_path / "table.snapshots/revision=3/_SUCCESS").unlink()
+    assert folders_read() == {"table.snapshots/revision=1", *(f"table/revision={number}" for number in (2, 3, 4))}
+
+
+def test_scratch_tables_end_with_their_block_and_stored_ones_stay(spark):
+    with scratch_tables(spark) as store:
+        scratch = store(spark.range(3))
+        kept, files = stored(scratch), scratch.inputFiles()
+    assert kept.count() == 3 and files
+    assert not any(Path(file.removeprefix("file://")).exists() for file in files)
