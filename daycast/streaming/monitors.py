@@ -10,30 +10,30 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daycast.columns import CATEGORY, DATE, LABEL, SALES, SCORE, SPLIT
 from daycast.functions.expressions import named
-from daycast.functions.metrics import decision, forecast_errors, outcome_counts, precision_recall_f1
+from daycast.functions.metrics import decision, outcome_counts, precision_recall_f1
 from daycast.functions.numeric import is_finite
 from daycast.operators.curves import is_usable
 from daycast.operators.forecasts import CATEGORY_FORECAST, in_period_of
 from daycast.operators.joins import broadcast_if_small
 from daycast.operators.panel import daily_means
-from daycast.sources.outputs import Outputs, UpsertTable
+from daycast.sources.outputs import COMPACT_EVERY, Outputs, UpsertTable
 from daycast.storage import checkpoint
 from daycast.streaming.sinks import for_each_batch
 
 
 def daily_means_table(outputs: Outputs) -> UpsertTable:
     """The table that ``maintain_daily_means`` keeps."""
-    return UpsertTable(outputs.path("category_daily_mean"), [CATEGORY, DATE])
+    return UpsertTable(outputs.path("category_daily_mean"), [CATEGORY, DATE], COMPACT_EVERY)
 
 
 def forecast_errors_table(outputs: Outputs) -> UpsertTable:
     """The table that ``monitor_forecast_errors`` keeps."""
-    return UpsertTable(outputs.path("forecast_errors"), [CATEGORY])
+    return UpsertTable(outputs.path("forecast_errors"), [CATEGORY], COMPACT_EVERY)
 
 
 def classifier_metrics_table(outputs: Outputs) -> UpsertTable:
     """The table that ``monitor_classifier`` keeps."""
-    return UpsertTable(outputs.path("classifier_metrics"), [SPLIT])
+    return UpsertTable(outputs.path("classifier_metrics"), [SPLIT], COMPACT_EVERY)
 
 
 def maintain_daily_means(sales: DataFrame, outputs: Outputs, every: str | None = None) -> StreamingQuery:
@@ -47,23 +47,39 @@ def monitor_forecast_errors(
 ) -> StreamingQuery:
     """Keep each category's errors against static ``forecasts`` current.
 
-    A late report changes a day's mean and so its squared error, which no running sum could follow. The
-    days are therefore kept in ``forecast_days``, and the categories that a batch touches are rescored.
+    A late report changes a day's mean and so its squared error. The state store has each day's sum and count, and
+    taking the batch's own rows off them gives the mean that was counted so far. Its errors leave the category's
+    sums in ``error_sums`` and those of the new mean enter, so no earlier day is ever read again.
     """
-    days = UpsertTable(outputs.path("forecast_days"), [CATEGORY, DATE])
-    forecasts = broadcast_if_small(forecasts)
+    sums, forecasts = UpsertTable(outputs.path("error_sums"), [CATEGORY]), broadcast_if_small(forecasts)
 
-    def rescore(changed_days: DataFrame, batch_no: int) -> None:
+    def rescore(batch: DataFrame, batch_no: int) -> None:
         # A join may stop reading early, but the state is only committed once the whole batch has been read.
-        paired = checkpoint(changed_days).join(forecasts, [CATEGORY, DATE])
-        touched = broadcast_if_small(days.upsert(paired, batch_no).select(CATEGORY).distinct())
-        errors = named(forecast_errors(SALES, CATEGORY_FORECAST), ["mse", "mae", "bias", "sum_of_sales"])
-        current = days.read(changed_days.sparkSession, matching=touched)
-        report = current.groupBy(CATEGORY).agg(F.count("*").alias("n_days"), *errors)
+        entries = _error_changes(checkpoint(batch), forecasts)
+        amounts = [F.sum(name).alias(name) for name in entries.columns[1:]]
+        if batch_no:
+            earlier = sums.revision_rows(batch.sparkSession, [batch_no - 1], entries.schema)
+            entries = entries.unionByName(earlier.withColumn("changes", F.lit(0)))
+        current = sums.upsert(entries.groupBy(CATEGORY).agg(*amounts), batch_no).where("changes > 0")
+        means = {name: F.greatest(F.col(name), F.lit(0.0)) / F.col("n_days") for name in ("mse", "mae")}
+        report = current.withColumns({**means, "bias": F.col("bias") / F.col("n_days")}).drop("changes")
         forecast_errors_table(outputs).upsert(report, batch_no)
 
-    daily = daily_means(in_period_of(sales, forecasts).where(is_finite(SALES)).select(CATEGORY, DATE, SALES))
-    return for_each_batch(daily, outputs, "forecast_errors", every, rescore)
+    reports = in_period_of(sales, forecasts).where(is_finite(SALES)).select(CATEGORY, DATE, SALES)
+    days = reports.groupBy(CATEGORY, DATE).agg(F.sum(SALES).alias("total"), F.count("*").alias("reports"))
+    both = days.unionByName(reports, allowMissingColumns=True)
+    return for_each_batch(both, outputs, "forecast_errors", every, rescore)
+
+
+def _error_changes(batch: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """For each changed day, its errors at the new mean, and those at its earlier mean with the opposite sign."""
+    total, reports = F.max("total"), F.max("reports")
+    means = F.array(total / reports, F.try_divide(total - F.sum(SALES), reports - F.count(SALES)))
+    days = batch.groupBy(CATEGORY, DATE).agg(F.array_compact(means).alias("means")).join(forecasts, [CATEGORY, DATE])
+    versions = days.select(CATEGORY, CATEGORY_FORECAST, F.posexplode("means").alias("is_earlier", SALES))
+    sign, error = (1 - 2 * F.col("is_earlier")).cast("bigint"), F.col(SALES) - F.col(CATEGORY_FORECAST)
+    terms = {"n_days": 1, "mse": error * error, "mae": F.abs(error), "bias": error, "sum_of_sales": F.col(SALES)}
+    return versions.select(CATEGORY, *((sign * term).alias(name) for name, term in {**terms, "changes": sign}.items()))
 
 
 def monitor_classifier(

@@ -1,28 +1,39 @@
 """Scoring users at the moment their first day is over.
 
-The stream's clock is the latest event time it has seen. A user's first-day events wait in the state store
-until that clock is a day and a grace period past their install. They are then scored and leave the store.
-A user whose first events arrive later than that is scored on arrival. Whatever comes after a user's score,
-be it a straggler or another install under the same id, changes nothing.
+A user's day closes 24 hours and a grace period after the install that their first events report. Until then their
+events wait in a table. Then the user is scored, once. A first-day event that arrives after that, be it a straggler
+or another install under the same id, goes to ``late_events``. So each is scored, waiting or late.
+
+No single device can be trusted with the time. If the events have the server's ``received_at``, that is the clock.
+Otherwise the clock is a time that a tenth of a batch's users, and at least a quorum of them, have reached.
+It never goes back.
 """
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daycast.columns import EVENT_TIME, INSTALL_TIME, ROW_ID, SCORE, USER
+from daycast.columns import EVENT_TIME, INSTALL_TIME, RECEIVED_TIME, ROW_ID, USER
 from daycast.functions.durations import MICROS_PER_MINUTE, MINUTES_PER_DAY, epoch_micros
 from daycast.functions.expressions import all_of
-from daycast.functions.numeric import floor_to
 from daycast.models.classifier import SubscriberModel
 from daycast.operators.events import cleaning_rules
-from daycast.operators.joins import broadcast_if_small
-from daycast.operators.user_features import assemble_features
+from daycast.operators.ordering import scan_in_order
+from daycast.operators.rows import constant_table
+from daycast.operators.user_features import assemble_features, with_known_user
 from daycast.sources.outputs import Outputs, UpsertTable
 from daycast.storage import checkpoint
+from daycast.streaming.history import DAY, DayLog, UserRecords, split_batch, with_index
 from daycast.streaming.sinks import for_each_batch
 
 GRACE_MINUTES = 60
+QUORUM = 5
+
+_LEADING_SHARE = 0.1
+# Times on the stream's clock are whole minutes since 1970. This one is before all others.
+_START = -(1 << 62)
 
 
 def user_scores_table(outputs: Outputs) -> UpsertTable:
@@ -30,18 +41,39 @@ def user_scores_table(outputs: Outputs) -> UpsertTable:
     return UpsertTable(outputs.path("user_scores"), [USER])
 
 
-def _minute(timestamp: str) -> Column:
-    """A time on the stream's clock. It is capped at the present, or one wrong device would close every day."""
-    minute = F.timestamp_micros(floor_to(epoch_micros(timestamp), MICROS_PER_MINUTE))
-    return F.when(minute.isNotNull(), F.least(minute, F.date_trunc("minute", F.current_timestamp())))
+def late_events_table(outputs: Outputs) -> UpsertTable:
+    """The first-day events that came after their user was scored."""
+    return UpsertTable(outputs.path("late_events"), [ROW_ID])
+
+
+@dataclass(frozen=True)
+class WaitingRoom:
+    """Events until their ``closes_at``. Each is written once, and a schedule says which batches still hold some."""
 
+    outputs: Outputs
 
-def _on_the_clock(events: DataFrame) -> DataFrame:
-    """Rows of ``clock`` and ``event``: a bare tick per event, and each first-day event under its install time."""
-    is_first_day = all_of(cleaning_rules().values()) & F.col(USER).isNotNull()
-    waiting = F.struct(_minute(INSTALL_TIME).alias("clock"), F.struct(*events.columns).alias("event"))
-    tick = F.struct(_minute(EVENT_TIME).alias("clock"), F.lit(None).alias("event"))
-    return events.select(F.inline(F.array(F.when(is_first_day, waiting), tick))).dropna(subset=["clock"])
+    @property
+    def events(self) -> UpsertTable:
+        return UpsertTable(self.outputs.path("waiting_events"), [ROW_ID])
+
+    @property
+    def schedule(self) -> UpsertTable:
+        """After each batch, the number of ``events`` that wait, by ``closes_at`` and the batch they ``arrived_in``."""
+        return UpsertTable(self.outputs.path("waiting_schedule"), ["arrived_in", "closes_at"])
+
+    def exchange(self, arrivals: DataFrame, before: int, now: int, batch_no: int) -> DataFrame:
+        """Take in a batch's events, and return all whose day closed as the clock went from ``before`` to ``now``."""
+        spark, is_open = arrivals.sparkSession, F.col("closes_at") > now
+        staying, due = self.events.upsert(arrivals.where(is_open), batch_no), arrivals.where(~is_open)
+        schedule = staying.groupBy(F.lit(batch_no).alias("arrived_in"), "closes_at").agg(F.count("*").alias("events"))
+        if batch_no:
+            earlier = self.schedule.revision_rows(spark, [batch_no - 1], schedule.schema)
+            schedule = schedule.unionByName(earlier.where(is_open))
+            if batches := [number for (number,) in earlier.where(~is_open).select("arrived_in").distinct().collect()]:
+                waited = self.events.revision_rows(spark, batches, arrivals.schema)
+                due = due.unionByName(waited.where(F.col("closes_at").between(before + 1, now)))
+        self.schedule.upsert(schedule, batch_no)
+        return due
 
 
 def score_closed_days(
@@ -51,34 +83,58 @@ def score_closed_days(
     outputs: Outputs,
     every: str | None = None,
     grace_minutes: int = GRACE_MINUTES,
+    quorum: int = QUORUM,
 ) -> StreamingQuery:
-    """Add each user's features, score and decision to ``user_scores``, once."""
-    scores, clocks = user_scores_table(outputs), UpsertTable(outputs.path("stream_clock"), ["latest"])
-    # Minute 1440 still belongs to the day, and the install time is rounded down by up to one more.
-    delay = f"{MINUTES_PER_DAY + 2 + grace_minutes} minutes"
+    """Add each user's features, score and decision to ``user_scores``, once. Only their id and days are remembered."""
+    clocks = UpsertTable(outputs.path("stream_clock"), ["minute"])
+    closing_times = UserRecords(DayLog(outputs.path("closing_times")))
+    is_first_day = all_of(cleaning_rules().values())
 
     def score(batch: DataFrame, batch_no: int) -> None:
-        spark, batch = batch.sparkSession, checkpoint(batch)
-        clocks.upsert(batch.agg(F.max("clock").alias("latest")), batch_no)
-        watermark = clocks.revisions(spark, before=batch_no).agg(F.max("latest") - F.expr(f"INTERVAL {delay}"))
-        is_due = F.col("event").isNotNull() & (F.col("released") | (F.col("clock") <= watermark.scalar()))
-        due = checkpoint(batch.where(is_due).select("event.*").dropDuplicates([USER, ROW_ID]))
-        if batch_no:
-            due = _without_users(due, scores.revisions(spark, before=batch_no))
-            if due.isEmpty():
-                return
-        decided = model.decide(assemble_features(due, tiers))
-        scores.upsert(decided.select(USER, *model.classifier.features, SCORE, "predicted"), batch_no)
-
-    # The state has one row per event, so no user makes a large one. It turns away what is already behind the
-    # watermark, which is why new arrivals also go straight to the batch.
-    arrivals = _on_the_clock(events).withWatermark("clock", delay)
-    released = arrivals.groupBy("clock", "event").agg((F.count("*") > 0).alias("released"))
-    both = released.unionByName(arrivals.withColumn("released", F.lit(False)))
-    return for_each_batch(both, outputs, "user_scores", every, score, mode="append")
-
-
-def _without_users(events: DataFrame, scored: DataFrame) -> DataFrame:
-    """The batch's few users filter the scan of the many scored ones, and not the other way around."""
-    returning = scored.select(USER).join(broadcast_if_small(events.select(USER).distinct()), USER, "left_semi")
-    return events.join(broadcast_if_small(returning), USER, "left_anti")
+        spark, (arrivals, users) = batch.sparkSession, split_batch(batch, only=is_first_day)
+        before = _clock_before(spark, clocks, batch_no)
+        now = max(before, _time_reached(arrivals, quorum))
+        clocks.upsert(constant_table(spark, [(now,)], "minute bigint"), batch_no)
+
+        first_day = arrivals.where(is_first_day).drop(DAY)
+        proposed = _closing_times(first_day, before, grace_minutes)
+        known = closing_times.previous(proposed, users, batch_no)
+        closing = checkpoint(known.unionByName(proposed.join(known, USER, "left_anti")))
+        closing_times.store(closing, users, batch_no)
+
+        timed, is_late = first_day.join(closing, USER), F.col("closes_at") <= before
+        late_events_table(outputs).upsert(timed.where(is_late).select(*events.columns), batch_no)
+        due = checkpoint(WaitingRoom(outputs).exchange(timed.where(~is_late), before, now, batch_no))
+        if not batch_no or not due.isEmpty():
+            decided = model.decide(assemble_features(due, tiers).select(USER, *model.classifier.features))
+            user_scores_table(outputs).upsert(decided, batch_no)
+
+    return for_each_batch(with_index(with_known_user(events), only=is_first_day), outputs, "user_scores", every, score)
+
+
+def _minute(timestamp: str) -> Column:
+    return F.floor(epoch_micros(timestamp) / MICROS_PER_MINUTE)
+
+
+def _clock_before(spark: SparkSession, clocks: UpsertTable, batch_no: int) -> int:
+    return clocks.revision_rows(spark, [batch_no - 1], "minute bigint").first().minute if batch_no else _START
+
+
+def _time_reached(events: DataFrame, quorum: int) -> int:
+    if RECEIVED_TIME in events.columns:
+        return events.agg(F.coalesce(F.max(_minute(RECEIVED_TIME)), F.lit(_START))).first()[0]
+    latest = events.dropna(subset=[EVENT_TIME]).groupBy(USER).agg(F.max(_minute(EVENT_TIME)).alias("minute"))
+    reached = scan_in_order(latest.groupBy("minute").count(), [F.desc("minute")], sums=["count"])
+    enough = F.col("running_count") >= F.greatest(F.lit(quorum), _LEADING_SHARE * F.col("total_count"))
+    return reached.where(enough).agg(F.coalesce(F.max("minute"), F.lit(_START))).first()[0]
+
+
+def _closing_times(events: DataFrame, clock: int, grace_minutes: int) -> DataFrame:
+    """When each user's day closes if they are new. One who is first heard of late still gets the grace period."""
+    # Minute 1440 still belongs to the day, and the install time is rounded down by up to one more.
+    installed, heard, day = F.min(_minute(INSTALL_TIME)), F.lit(clock), MINUTES_PER_DAY + 2
+    if RECEIVED_TIME in events.columns:
+        heard = F.min(_minute(RECEIVED_TIME))
+        # By the server's clock, the install was no later than an event's arrival less its time since the install.
+        installed = F.min(_minute(RECEIVED_TIME) - _minute(EVENT_TIME) + _minute(INSTALL_TIME))
+    return events.groupBy(USER).agg((F.greatest(installed + day, heard + 1) + grace_minutes).alias("closes_at"))
