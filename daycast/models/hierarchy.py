@@ -2,12 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daycast.columns import CATEGORY, PROMOTION, ROW_ID, STORE
-from daycast.models.hybrid import FORECAST, HybridModel, boosted_regressor
+from daycast.columns import CATEGORY, DATE, PROMOTION, SALES, STORE
+from daycast.models.boosting import ID_BINS, Boosting, Learner
+from daycast.models.hybrid import FORECAST, TREND_PART, HybridModel
 from daycast.models.tabular import TabularModel, fit_tabular
 from daycast.operators.forecasts import (
     CATEGORY_FORECAST,
@@ -21,6 +21,7 @@ from daycast.storage import checkpoint
 
 _ROW_FEATURES = (STORE, CATEGORY, PROMOTION)
 OFFSET_FEATURES = (*_ROW_FEATURES, *STORE_CODES)
+OFFSET_TREES = Boosting(trees=10, depth=10, learning_rate=0.5, bins=ID_BINS)
 
 
 def _category_forecasts(model: HybridModel, design: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ class HierarchyModel:
 
         Rows go if their store is not listed or their category has no trend.
         """
-        forecast = with_category_forecast(rows, _category_forecasts(self.category, design))
+        forecast = with_category_forecast(rows, _category_forecasts(self.category, design), [TREND_PART])
         featured = with_store_features(forecast, stores, self.store_codes)
         return with_store_forecast(self.offset.predict(featured, STORE_OFFSET)).drop(*STORE_CODES)
 
@@ -63,21 +64,21 @@ def fit_hierarchy(
     rows: DataFrame,
     design: DataFrame,
     stores: DataFrame,
-    learner: Estimator | None = None,
+    learner: Learner = OFFSET_TREES,
 ) -> HierarchyModel:
     """Learn how the sales in ``rows`` deviate from the fitted category model's values on ``design``.
 
-    The offset has no date among its features, so most rows repeat another's features. The default trees
+    The offset has no date among its features, so most rows repeat another's features. Boosted trees
     minimize squared error, for which one row with the mean offset and a weight does the work of them all.
     Any other MLlib regressor, given as ``learner``, sees the single rows.
     """
     offsets = store_residuals(rows, _category_forecasts(category, design)).dropna(subset=["residual"])
-    if learner is None:
-        learner, keys, weight = boosted_regressor().setMinInstancesPerNode(1), _ROW_FEATURES, "days"
+    if isinstance(learner, Boosting):
+        learner, keys, weight = learner.regressor(), _ROW_FEATURES, "days"
         offsets = offsets.groupBy(*keys).agg(F.avg("residual").alias("residual"), F.count("*").alias(weight))
     else:
-        keys, weight = (ROW_ID,), None
-        offsets = offsets.select(ROW_ID, *_ROW_FEATURES, "residual")
+        keys, weight = (*_ROW_FEATURES, DATE, SALES), None
+        offsets = offsets.select(*keys, "residual")
 
     offsets = checkpoint(offsets)
     codes = learn_store_codes(stores, offsets)

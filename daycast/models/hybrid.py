@@ -3,15 +3,16 @@
 Trees cannot extrapolate and lines cannot see weekdays or promotions, so each does the part it is good at.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daycast.columns import CATEGORY, DATE, PROMOTION, SALES
 from daycast.functions.dates import CALENDAR_FIELDS, calendar_features
+from daycast.models.boosting import ID_BINS, Boosting, Learner
+from daycast.models.first_stages import FirstStage, FittedStage, Polynomial, load_stage
 from daycast.models.tabular import TabularModel, fit_tabular
 from daycast.models.trend import TrendModel, fit_trend
 from daycast.operators.panel import TIER
@@ -22,12 +23,10 @@ TREND_PART = "trend_forecast"
 RESIDUAL_PART = "residual_forecast"
 FORECAST = "forecast"
 
+# Telling categories apart by their id takes depth and a bin for each, not many trees.
+RESIDUAL_TREES = Boosting(trees=8, depth=8, bins=ID_BINS)
 
-def boosted_regressor(trees: int = 8, depth: int = 8, learning_rate: float = 0.3) -> GBTRegressor:
-    """The default learner for residuals and offsets. Telling ids apart takes depth and bins, not many trees."""
-    return GBTRegressor(
-        maxIter=trees, maxDepth=depth, stepSize=learning_rate, maxBins=256, minInstancesPerNode=5, seed=0
-    )
+_MIN_LEAF_ROWS = 5
 
 
 def _add_parts(parts: DataFrame) -> DataFrame:
@@ -35,7 +34,7 @@ def _add_parts(parts: DataFrame) -> DataFrame:
     return parts.withColumns({RESIDUAL_PART: residual, FORECAST: F.col(TREND_PART) + F.col(RESIDUAL_PART)})
 
 
-def _trend_residuals(series: DataFrame, trend: TrendModel) -> DataFrame:
+def _trend_residuals(series: DataFrame, trend: FittedStage) -> DataFrame:
     fitted = trend.transform(series.dropna(subset=[SALES]), TREND_PART)
     return fitted.withColumn("residual", F.col(SALES) - F.col(TREND_PART))
 
@@ -44,7 +43,7 @@ def _trend_residuals(series: DataFrame, trend: TrendModel) -> DataFrame:
 class HybridModel:
     """The trends of all categories, and the model of their residuals."""
 
-    trend: TrendModel
+    trend: FittedStage
     residual: TabularModel
 
     def transform(self, design: DataFrame) -> DataFrame:
@@ -58,15 +57,23 @@ class HybridModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "HybridModel":
-        return cls(TrendModel.load(spark, f"{path}/trend"), TabularModel.load(spark, f"{path}/residual"))
-
-
-def fit_hybrid(design: DataFrame, learner: Estimator | None = None, order: int = 1) -> HybridModel:
-    """Fit both stages on the design rows that have sales. ``learner`` is any MLlib regressor."""
-    trend = fit_trend(design, order)
-    residuals = _trend_residuals(design, trend)
-    learner = learner or boosted_regressor()
-    return HybridModel(trend, fit_tabular(learner, residuals, RESIDUAL_FEATURES, "residual", [CATEGORY, DATE]))
+        return cls(load_stage(spark, f"{path}/trend"), TabularModel.load(spark, f"{path}/residual"))
+
+
+def fit_hybrid(
+    design: DataFrame,
+    learner: Learner = RESIDUAL_TREES,
+    first_stage: FirstStage = Polynomial(),
+    covariates: Sequence[str] = (),
+) -> HybridModel:
+    """Fit both stages on the design rows that have sales. ``covariates`` are further columns for the second."""
+    if SALES in covariates:
+        raise ValueError("The sales cannot be a covariate of themselves.")
+    trend = first_stage.fit(design)
+    if isinstance(learner, Boosting):
+        learner = learner.regressor(_MIN_LEAF_ROWS)
+    residuals, features = _trend_residuals(design, trend), (*RESIDUAL_FEATURES, *covariates)
+    return HybridModel(trend, fit_tabular(learner, residuals, features, "residual", [CATEGORY, DATE]))
 
 
 @dataclass(frozen=True)

@@ -1,12 +1,13 @@
 """A separate least-squares trend for every category. The model is a table, so it grows with the data."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daycast.columns import CATEGORY, DATE, SALES
@@ -15,6 +16,7 @@ from daycast.functions.metrics import forecast_errors
 from daycast.operators.joins import broadcast_if_small
 from daycast.operators.panel import TREND
 from daycast.operators.series import as_arrays
+from daycast.operators.spectrum import DAYS_PER_YEAR
 from daycast.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -22,7 +24,10 @@ ship_with_tasks(__name__)
 
 @dataclass(frozen=True)
 class TrendModel:
-    """Per category, the ``coefficients`` of a polynomial in ``trend - origin``, constant first."""
+    """Per category, the ``coefficients`` of a polynomial in ``trend - origin``, constant first.
+
+    An annual model also has ``wave``, the weights of the sine and the cosine of the time of year.
+    """
 
     table: DataFrame
 
@@ -30,6 +35,8 @@ class TrendModel:
         """Add the trend's value at each row's time index; null for a category without a fit."""
         time = F.col(TREND) - F.col("origin")
         value = F.aggregate(F.reverse("coefficients"), F.lit(0.0), lambda higher, term: higher * time + term)
+        if "wave" in self.table.columns:
+            value += F.col("wave")[0] * F.sin(_time_of_year()) + F.col("wave")[1] * F.cos(_time_of_year())
         return series.join(self.table, CATEGORY, "left").select(*series.columns, value.alias(name))
 
     def save(self, path: str) -> None:
@@ -51,6 +58,33 @@ def fit_trend(series: DataFrame, order: int = 1) -> TrendModel:
     return TrendModel(broadcast_if_small(_fit_lines(days) if order == 1 else _fit_polynomials(days, order)))
 
 
+def fit_annual_trend(series: DataFrame, min_days: int) -> TrendModel:
+    """Fit a line and a yearly wave together. A series of fewer than ``min_days`` gets only the line."""
+
+    @F.pandas_udf("origin double, coefficients array<double>, wave array<double>")
+    def line_and_wave(times: pd.Series, angles: pd.Series, sales: pd.Series) -> pd.DataFrame:
+        fits = [_line_and_wave(*points, min_days) for points in zip(times, angles, sales)]
+        return pd.DataFrame(fits, columns=["origin", "coefficients", "wave"])
+
+    points = F.sort_array(F.collect_list(F.struct(TREND, _time_of_year().alias("angle"), SALES)))
+    arrays = series.dropna(subset=[SALES]).groupBy(CATEGORY).agg(points.alias("points"))
+    fit = line_and_wave(f"points.{TREND}", "points.angle", f"points.{SALES}")
+    return TrendModel(broadcast_if_small(arrays.select(CATEGORY, fit.alias("fit")).select(CATEGORY, "fit.*")))
+
+
+def _time_of_year() -> Column:
+    return 2 * math.pi * F.dayofyear(DATE) / DAYS_PER_YEAR
+
+
+def _line_and_wave(time: np.ndarray, angle: np.ndarray, sales: np.ndarray, min_days: int) -> tuple:
+    if len(time) < min_days:
+        return *_least_squares(time, sales, 1), np.zeros(2)
+    origin = time.mean()
+    terms = np.column_stack([np.ones(len(time)), time - origin, np.sin(angle), np.cos(angle)])
+    weights = np.linalg.lstsq(terms, sales, rcond=None)[0]
+    return origin, weights[:2], weights[2:]
+
+
 def _fit_lines(days: DataFrame) -> DataFrame:
     line = F.array(F.regr_intercept(SALES, TREND), F.regr_slope(SALES, TREND))
     coefficients = F.when(F.count("*") > 1, line).otherwise(F.array(F.avg(SALES)))

@@ -3,6 +3,7 @@
 A store's offset is always the category forecast minus its sales, so a small store has a positive one.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -33,10 +34,10 @@ def in_period_of(df: DataFrame, forecasts: DataFrame) -> DataFrame:
     return df if first is None else df.where(F.col(DATE).between(first, last))
 
 
-def with_category_forecast(df: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """Keep the rows whose category and day have a forecast, and add it."""
-    lookup = broadcast_if_small(forecasts.select(CATEGORY, DATE, CATEGORY_FORECAST).dropna())
-    return in_period_of(df, lookup).join(lookup, [CATEGORY, DATE]).select(*df.columns, CATEGORY_FORECAST)
+def with_category_forecast(df: DataFrame, forecasts: DataFrame, parts: Sequence[str] = ()) -> DataFrame:
+    """Keep the rows whose category and day have a forecast, and add it with any of its ``parts``."""
+    lookup = broadcast_if_small(forecasts.select(CATEGORY, DATE, *parts, CATEGORY_FORECAST).dropna())
+    return in_period_of(df, lookup).join(lookup, [CATEGORY, DATE]).select(*df.columns, *parts, CATEGORY_FORECAST)
 
 
 def store_residuals(history: DataFrame, forecasts: DataFrame) -> DataFrame:

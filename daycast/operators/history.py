@@ -52,8 +52,11 @@ class SalesHistory:
 
     def future_series(self, horizon: DataFrame, restart_trend: bool = False) -> DataFrame:
         """A horizon rolled up like ``series``. Its time index carries on, unless told to restart at 1."""
-        daily = checkpoint(panel.daily_means(self.selling(horizon)).drop("n_rows"))
-        return panel.with_future_trend(daily, 0 if restart_trend else self.dates.count())
+        return panel.with_future_trend(self.future_days(horizon), 0 if restart_trend else self.dates.count())
+
+    def future_days(self, horizon: DataFrame) -> DataFrame:
+        """Each category's mean promotions per day of a horizon, over the pairs that sell."""
+        return checkpoint(panel.daily_means(self.selling(horizon)).drop("n_rows"))
 
     def tiers(self, through: date | None = None) -> DataFrame:
         """Volume tiers of the categories. A backtest passes its last training day, so that nothing leaks."""

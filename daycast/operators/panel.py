@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daycast.columns import CATEGORY, DATE, PROMOTION, SALES, STORE
+from daycast.columns import CATEGORY, DATE, PROMOTION, ROW_ID, SALES, STORE
 from daycast.functions.dates import calendar_features
 from daycast.functions.numeric import finite, settled, total
 from daycast.operators.encoding import apply_ordinal_codes, learn_ordinal_codes
 from daycast.operators.joins import broadcast_if_small
 from daycast.operators.quantiles import with_quantile_tier
-from daycast.operators.rows import filter_loss
+from daycast.operators.rows import filter_loss, numeric_columns
 from daycast.storage import checkpoint
 
 PAIR = [STORE, CATEGORY]
@@ -99,6 +99,15 @@ def with_residual_features(series: DataFrame, tiers: DataFrame) -> DataFrame:
     return dated.join(tiers.select(CATEGORY, TIER), CATEGORY, "left").select(*dated.columns, TIER)
 
 
+def with_covariates(series: DataFrame, table: DataFrame) -> DataFrame:
+    """Add each other numeric column of ``table`` as the mean of its finite values per category and day, or null."""
+    names = [name for name in numeric_columns(table) if name not in (CATEGORY, STORE, ROW_ID)]
+    if clashes := set(names) & set(series.columns):
+        raise ValueError(f"The series already has the columns {sorted(clashes)}.")
+    means = table.groupBy(CATEGORY, DATE).agg(*(F.avg(finite(name)).alias(name) for name in names))
+    return series.join(means, [CATEGORY, DATE], "left").select(*series.columns, *names)
+
+
 def learn_store_codes(stores: DataFrame, history: DataFrame) -> DataFrame:
     """Ordinal codes for the text attributes of the stores that occur in ``history``."""
     active = stores.join(history.select(STORE).distinct(), STORE, "left_semi")

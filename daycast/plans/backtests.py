@@ -1,28 +1,34 @@
 """Jobs that measure forecasts against what was sold: the models' on held-out days, and the planners'."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial, reduce
 
-from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daycast.columns import CATEGORY, DATE, ROW_ID, SALES, SPLIT, STORE
+from daycast.columns import CATEGORY, DATE, PROMOTION, ROW_ID, SALES, SPLIT, STORE
 from daycast.functions.expressions import named
 from daycast.functions.metrics import forecast_errors
-from daycast.models.hierarchy import fit_hierarchy
-from daycast.models.hybrid import FORECAST, TREND_PART, fit_hybrid
+from daycast.models.boosting import Learner
+from daycast.models.first_stages import FirstStage, Polynomial, named_stages
+from daycast.models.hierarchy import OFFSET_TREES, fit_hierarchy
+from daycast.models.hybrid import FORECAST, RESIDUAL_TREES, TREND_PART, fit_hybrid
 from daycast.models.trend import fit_trend, rolling_origin_errors
 from daycast.operators import forecasts, panel
 from daycast.operators.forecasts import CATEGORY_FORECAST, STORE_FORECAST
+from daycast.operators.history import SalesHistory
 from daycast.operators.joins import broadcast_if_small
 from daycast.operators.ordering import with_row_number
+from daycast.operators.rows import constant_table
 from daycast.operators.splits import time_split
 from daycast.plans import job
 from daycast.plans.forecasts import STORE_COLUMNS
 from daycast.plans.sales import sales_history
+from daycast.session import run_together
 from daycast.sources.outputs import Outputs
 from daycast.sources.tables import read_table
+from daycast.storage import checkpoint
 
 TRAIN_END = date(2017, 5, 31)
 VAL_START = date(2017, 6, 1)
@@ -41,6 +47,12 @@ def _planner_forecasts(spark: SparkSession, input_dir: str) -> DataFrame:
     return forecasts.usable_forecasts(read_table(spark, input_dir, "forecast_log"))
 
 
+def _split_design(history: SalesHistory, train_end: date, val_start: date) -> DataFrame:
+    """The days with sales and their ``split``, with tiers that know only the training days."""
+    days = history.series.dropna(subset=[SALES])
+    return time_split(panel.with_residual_features(days, history.tiers(train_end)), train_end, val_start)
+
+
 def _overlay(predicted: DataFrame, *ids: str) -> DataFrame:
     """Actual sales beside the prediction, as ``fitted`` on training days and ``forecast`` on later ones."""
     return predicted.select(
@@ -76,7 +88,8 @@ def sales_forecast_backtest(
     *,
     train_end: date = TRAIN_END,
     val_start: date = VAL_START,
-    learner: Estimator | None = None,
+    learner: Learner = RESIDUAL_TREES,
+    order: int = 1,
 ) -> DataFrame:
     """Fit the category model on the days through ``train_end``, and score it per category and split.
 
@@ -84,9 +97,8 @@ def sales_forecast_backtest(
     ``pruning_loss``, and ``daily_forecasts`` with the actual, fitted and forecast values.
     """
     history = sales_history(spark, input_dir)
-    days = history.series.dropna(subset=[SALES])
-    design = time_split(panel.with_residual_features(days, history.tiers(train_end)), train_end, val_start)
-    model = fit_hybrid(design.where(F.col(SPLIT) == "train"), learner)
+    design = _split_design(history, train_end, val_start)
+    model = fit_hybrid(design.where(F.col(SPLIT) == "train"), learner, Polynomial(order))
     written = Outputs(spark, output_dir).write_all(
         daily_forecasts=_overlay(model.transform(design).dropna(subset=[TREND_PART]), TREND_PART),
         pruning_loss=panel.pair_removal_loss(history.raw, history.zero_pairs),
@@ -102,6 +114,91 @@ def sales_forecast_backtest(
     )
 
 
+@job
+def trend_model_search(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    candidates: Mapping[str, FirstStage] | None = None,
+    orders: Sequence[int] = (1, 2, 3),
+    train_end: date = TRAIN_END,
+    val_start: date = VAL_START,
+    learner: Learner = RESIDUAL_TREES,
+) -> DataFrame:
+    """Backtest the category model with each of several first stages, and score them per category on held-out days.
+
+    Without ``candidates`` they are the polynomials of ``orders`` and a line with a yearly wave. The lowest error over
+    all held-out days wins, and ties go to the first. Writes ``validation_forecasts``, and saves the winner, refitted
+    on all days, as ``category_model`` with its ``sales_tiers``, for the ``reuse_dir`` of ``hybrid_forecast``.
+    """
+    outputs, history = Outputs(spark, output_dir), sales_history(spark, input_dir)
+    design, candidates = checkpoint(_split_design(history, train_end, val_start)), candidates or named_stages(orders)
+
+    def backtest(name: str) -> DataFrame:
+        model = fit_hybrid(design.where(F.col(SPLIT) == "train"), learner, candidates[name])
+        held_out = model.transform(design.where(F.col(SPLIT) == "val")).dropna(subset=[TREND_PART])
+        return held_out.select(F.lit(name).alias("first_stage"), CATEGORY, DATE, SALES, TREND_PART, FORECAST)
+
+    forecast = reduce(DataFrame.union, run_together(spark, [partial(backtest, name) for name in candidates]))
+    forecast = outputs.write("validation_forecasts", forecast)
+    errors = forecast_errors(SALES, FORECAST)
+    pooled = dict(forecast.groupBy("first_stage").agg(errors["mse"]).collect())
+    # Stages that fit the same curve differ only by the rounding of parallel sums, which must not break their tie.
+    best = min(candidates, key=lambda name: float(f"{pooled.get(name, 0):.12g}"))
+
+    tiers = outputs.write("sales_tiers", history.tiers())
+    refit = fit_hybrid(panel.with_residual_features(history.series, tiers), learner, candidates[best])
+    refit.save(spark, outputs.path("category_model"))
+
+    report = forecast.groupBy("first_stage", CATEGORY).agg(
+        F.count("*").alias("n_days"),
+        forecast_errors(SALES, TREND_PART)["mse"].alias("trend_mse"),
+        *named(errors, ["mse", "mae", "bias"]),
+    )
+    verdicts = [(name, mse, name == best) for name, mse in pooled.items()]
+    schema = "first_stage string, pooled_mse double, is_best boolean"
+    return report.join(constant_table(spark, verdicts, schema), "first_stage")
+
+
+@job
+def covariate_backtest(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    covariate_tables: Sequence[str] = (),
+    train_end: date = TRAIN_END,
+    val_start: date = VAL_START,
+    learner: Learner = RESIDUAL_TREES,
+    order: int = 1,
+) -> DataFrame:
+    """Forecast the held-out days without and with further covariates, to see what those are worth.
+
+    They are ``n_stores``, the stores that reported, ``planned``, the planners' forecast, and every numeric column of
+    the Parquet tables at ``covariate_tables``, averaged per category and day. Writes ``covariate_errors``, with
+    each category's errors for both forecasts.
+    """
+    history = sales_history(spark, input_dir)
+    coverage = history.rows.groupBy(CATEGORY, DATE).agg(F.count_distinct(STORE).alias("n_stores"))
+    planned = _planner_forecasts(spark, input_dir).withColumnRenamed(CATEGORY_FORECAST, "planned")
+    plain, further = _split_design(history, train_end, val_start), map(spark.read.parquet, covariate_tables)
+    design = checkpoint(reduce(panel.with_covariates, [coverage, planned, *further], plain))
+    covariates = design.columns[len(plain.columns) :]
+
+    fit = partial(fit_hybrid, design.where(F.col(SPLIT) == "train"), learner, Polynomial(order))
+    base, full = run_together(spark, [fit, partial(fit, covariates)])
+    held_out = base.transform(design.where(F.col(SPLIT) == "val")).dropna(subset=[TREND_PART])
+    both = {"base_forecast": F.col(FORECAST), "full_forecast": F.col(TREND_PART) + F.col("full_residual")}
+    compared = full.residual.predict(held_out, "full_residual").withColumn("n_stores", F.col("n_stores").cast("bigint"))
+    compared = checkpoint(compared.select(CATEGORY, DATE, SALES, PROMOTION, *covariates, TREND_PART, *named(both)))
+
+    stacked = compared.unpivot([CATEGORY, SALES], list(both), "model", FORECAST)
+    errors = stacked.groupBy(CATEGORY, "model").agg(*named(forecast_errors(SALES, FORECAST)))
+    Outputs(spark, output_dir).write("covariate_errors", errors)
+    return compared
+
+
 @job
 def store_forecast_backtest(
     spark: SparkSession,
@@ -110,8 +207,9 @@ def store_forecast_backtest(
     *,
     train_end: date = TRAIN_END,
     val_start: date = VAL_START,
-    category_learner: Estimator | None = None,
-    store_learner: Estimator | None = None,
+    category_learner: Learner = RESIDUAL_TREES,
+    store_learner: Learner = OFFSET_TREES,
+    order: int = 1,
 ) -> DataFrame:
     """Fit all three stages through ``train_end``, and score them per store on the days from ``val_start``.
 
@@ -120,7 +218,7 @@ def store_forecast_backtest(
     history, stores = sales_history(spark, input_dir), read_table(spark, input_dir, "stores")
     design = panel.with_residual_features(history.series, history.tiers(train_end))
     past, later = F.col(DATE) <= train_end, F.col(DATE) >= val_start
-    category = fit_hybrid(design.where(past), category_learner)
+    category = fit_hybrid(design.where(past), category_learner, Polynomial(order))
     model = fit_hierarchy(category, history.rows.where(past), design.where(past), stores, store_learner)
 
     held_out = history.rows.where(later).dropna(subset=[SALES])

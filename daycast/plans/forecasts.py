@@ -1,18 +1,35 @@
-"""Jobs that fit the sales models and forecast the horizon."""
+"""Jobs that fit the sales models and forecast the horizon.
+
+A ``learner`` is either ``Boosting`` settings or any MLlib regressor, and ``order`` is that of the categories' trends.
+"""
+
+import uuid
 
-from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daycast.columns import CATEGORY, DATE, ROW_ID, SALES, STORE
-from daycast.models.hierarchy import HierarchyModel, fit_hierarchy
-from daycast.models.hybrid import FORECAST, RESIDUAL_PART, TREND_PART, HybridModel, fit_hybrid, fit_linear_hybrid
+from daycast.columns import CATEGORY, DATE, PROMOTION, ROW_ID, SALES, STORE
+from daycast.models.boosting import Learner
+from daycast.models.first_stages import Polynomial
+from daycast.models.hierarchy import OFFSET_TREES, HierarchyModel, fit_hierarchy
+from daycast.models.hybrid import (
+    FORECAST,
+    RESIDUAL_PART,
+    RESIDUAL_TREES,
+    TREND_PART,
+    HybridModel,
+    fit_hybrid,
+    fit_linear_hybrid,
+)
 from daycast.models.trend import fit_trend
 from daycast.operators.forecasts import CATEGORY_FORECAST, STORE_FORECAST, STORE_OFFSET
-from daycast.operators.panel import TREND, with_residual_features
+from daycast.operators.history import SalesHistory
+from daycast.operators.panel import TREND, with_future_trend, with_residual_features
+from daycast.operators.rows import constant_table
 from daycast.plans import job
 from daycast.plans.sales import sales_history
-from daycast.sources.outputs import Outputs
+from daycast.sources.outputs import Outputs, UpsertTable
+from daycast.sources.sales_store import SalesDelivery
 from daycast.sources.tables import read_table
 
 _CATEGORY_COLUMNS = (CATEGORY, DATE, TREND_PART, RESIDUAL_PART, FORECAST)
@@ -56,15 +73,20 @@ def linear_hybrid_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
 
 @job
 def hybrid_fit(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, learner: Estimator | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    learner: Learner = RESIDUAL_TREES,
+    order: int = 1,
 ) -> DataFrame:
     """Fit the category model, and show what each of its two stages explains on the training days.
 
-    ``learner`` is any MLlib regressor for the residuals. Saves ``category_model``.
+    Saves ``category_model``.
     """
     history = sales_history(spark, input_dir)
     design = with_residual_features(history.series, history.tiers()).dropna(subset=[SALES])
-    model = fit_hybrid(design, learner)
+    model = fit_hybrid(design, learner, Polynomial(order))
     model.save(spark, Outputs(spark, output_dir).path("category_model"))
     return model.transform(design).select(
         CATEGORY,
@@ -83,7 +105,7 @@ def hybrid_forecast(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    learner: Estimator | None = None,
+    learner: Learner = RESIDUAL_TREES,
     order: int = 1,
     reuse_dir: str | None = None,
 ) -> DataFrame:
@@ -98,7 +120,7 @@ def hybrid_forecast(
         tiers, model = earlier.read("sales_tiers"), HybridModel.load(spark, earlier.path("category_model"))
     else:
         tiers = history.tiers()
-        model = fit_hybrid(with_residual_features(history.series, tiers), learner, order)
+        model = fit_hybrid(with_residual_features(history.series, tiers), learner, Polynomial(order))
         model.save(spark, outputs.path("category_model"))
         outputs.write("sales_tiers", tiers)
 
@@ -112,27 +134,78 @@ def hierarchy_forecast(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    category_learner: Estimator | None = None,
-    store_learner: Estimator | None = None,
+    category_learner: Learner = RESIDUAL_TREES,
+    store_learner: Learner = OFFSET_TREES,
+    order: int = 1,
     reuse_dir: str | None = None,
 ) -> DataFrame:
     """Forecast every horizon row of a listed store as its category's forecast minus the store's offset.
 
-    Writes ``store_forecasts``, and saves ``store_model``, which holds all three stages and the store codes,
-    with the ``sales_tiers`` that it expects. ``reuse_dir`` works as in ``hybrid_forecast``.
+    Writes ``store_forecasts``, and saves ``store_model``, which holds all three stages and the store codes, with
+    the ``sales_tiers`` and the ``trend_index`` that it expects. ``reuse_dir`` works as in ``hybrid_forecast``.
     """
     outputs, history = Outputs(spark, output_dir), sales_history(spark, input_dir)
     stores, horizon = read_table(spark, input_dir, "stores"), read_table(spark, input_dir, "sales_horizon")
-    if reuse_dir:
-        earlier = Outputs(spark, reuse_dir)
-        tiers, model = earlier.read("sales_tiers"), HierarchyModel.load(spark, earlier.path("store_model"))
-    else:
-        tiers = history.tiers()
-        design = with_residual_features(history.series, tiers)
-        model = fit_hierarchy(fit_hybrid(design, category_learner), history.rows, design, stores, store_learner)
-        model.save(spark, outputs.path("store_model"))
-        outputs.write("sales_tiers", tiers)
-
-    future = with_residual_features(history.future_series(horizon), tiers)
-    forecasts = model.transform(history.selling(horizon), future, stores)
+    if not reuse_dir:
+        _save_store_model(outputs, history, stores, category_learner, store_learner, order)
+    forecasts = _apply_store_model(Outputs(spark, reuse_dir or outputs.folder), history, horizon, stores)
     return outputs.write("store_forecasts", forecasts.select(*STORE_COLUMNS))
+
+
+@job(stores_result=True)
+def sales_delivery_to_forecast(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    delivery_no: int = 1,
+    category_learner: Learner = RESIDUAL_TREES,
+    store_learner: Learner = OFFSET_TREES,
+    order: int = 1,
+) -> DataFrame:
+    """Merge a delivery into the stored history and plan, refit, and forecast every planned day from the saved model.
+
+    Deliveries follow each other in one ``output_dir``, as in ``merge_sales_delivery``. Each adds a revision to
+    ``stored_sales``, ``stored_plan``, ``rejected_lines`` and ``store_forecasts``, and to ``saved_models``, which names
+    the folder of its model. A rerun skips the steps that are complete.
+    """
+    outputs, stores = Outputs(spark, output_dir), read_table(spark, input_dir, "stores")
+    delivery = SalesDelivery.accept(read_table(spark, input_dir, "sales_csv_lines"), outputs, delivery_no)
+    history = SalesHistory(delivery.merge_into_history(read_table(spark, input_dir, "sales_history")))
+    plan = delivery.merge_into_plan(read_table(spark, input_dir, "sales_horizon"))
+
+    # A model counts only once it is listed, so a stop while saving leaves nothing in a rerun's way.
+    models, listing = UpsertTable(outputs.path("saved_models"), ["delivery_no"]), "delivery_no int, folder string"
+    if not models.has_revision(spark, delivery_no):
+        folder = f"models/{delivery_no}-{uuid.uuid4().hex}"
+        _save_store_model(Outputs(spark, outputs.path(folder)), history, stores, category_learner, store_learner, order)
+        models.upsert(constant_table(spark, [(delivery_no, folder)], listing), delivery_no)
+    saved = Outputs(spark, outputs.path(models.revision_rows(spark, [delivery_no], listing).first().folder))
+
+    keys, figures = [STORE, CATEGORY, DATE], [PROMOTION, TREND_PART, CATEGORY_FORECAST, STORE_OFFSET, STORE_FORECAST]
+    forecasts = _apply_store_model(saved, history, plan, stores).select(*keys, *figures)
+    return UpsertTable(outputs.path("store_forecasts"), keys).upsert(forecasts, delivery_no)
+
+
+def _save_store_model(
+    saved: Outputs,
+    history: SalesHistory,
+    stores: DataFrame,
+    category_learner: Learner,
+    store_learner: Learner,
+    order: int,
+) -> None:
+    tiers = history.tiers()
+    design = with_residual_features(history.series, tiers)
+    category = fit_hybrid(design, category_learner, Polynomial(order))
+    fit_hierarchy(category, history.rows, design, stores, store_learner).save(saved.spark, saved.path("store_model"))
+    saved.write_all(sales_tiers=tiers, trend_index=history.dates)
+
+
+def _apply_store_model(saved: Outputs, history: SalesHistory, horizon: DataFrame, stores: DataFrame) -> DataFrame:
+    """Time runs on from the model's own index, through whatever days the history has gained since its fit."""
+    last_day, fitted_days = saved.read("trend_index").agg(F.max(DATE), F.count("*")).first()
+    days_so_far = fitted_days + history.dates.where(F.col(DATE) > last_day).count()
+    days = with_future_trend(history.future_days(horizon), days_so_far)
+    model = HierarchyModel.load(saved.spark, saved.path("store_model"))
+    return model.transform(history.selling(horizon), with_residual_features(days, saved.read("sales_tiers")), stores)

@@ -1,9 +1,12 @@
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
 from daycast.cli import build_parser, main
-from daycast.models.classifier import Boosting
+from daycast.models.boosting import Boosting
+from daycast.models.classifier import Preparation
+from daycast.models.hierarchy import OFFSET_TREES
 from daycast.sources.outputs import Outputs
 
 
@@ -14,6 +17,9 @@ def test_options_are_typed_like_the_jobs_parameters():
     assert parse(["actual_fit_forecast", "in", "--train-end", "2017-01-31"]).train_end == date(2017, 1, 31)
     assert parse(["error_tradeoff", "in", "--between", "0", "0.5"]).between == [0, 0.5]
     assert parse(["hybrid_test_design", "in", "--restart-trend"]).restart_trend is True
+    assert parse(["fit_threshold", "in", "out", "--preparation", "scale"]).preparation == Preparation(scale=True)
+    stores = parse(["store_forecast_backtest", "in", "out", "--order", "2", "--store-learner", "bins=64"])
+    assert (stores.order, stores.store_learner) == (2, replace(OFFSET_TREES, bins=64))
 
 
 @pytest.mark.parametrize(

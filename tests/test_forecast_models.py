@@ -3,15 +3,18 @@ import pandas as pd
 import pytest
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 
-from daycast.models.hybrid import RESIDUAL_FEATURES
+from daycast.models.boosting import Boosting
+from daycast.models.first_stages import Annual, PerCategory, Polynomial
+from daycast.models.hybrid import RESIDUAL_FEATURES, HybridModel
 from daycast.models.tabular import MISSING
 from daycast.models.trend import TrendModel, fit_trend
 from daycast.plans import backtests, forecasts, sales
 from daycast.sources.outputs import Outputs
-from tests.support import assert_same_rows, day, run_sql, sale, tuples, write_tables
+from tests.support import assert_same_rows, csv_file, day, run_sql, sale, tuples, write_tables
 
 KEY = ["sku_category", "sale_date"]
 SMALL_TREE = {"maxDepth": 3, "seed": 0}
+FEW_TREES = Boosting(trees=2, depth=4)
 
 
 def weekly_sales(days, noise=0.0):
@@ -112,7 +115,7 @@ def test_held_out_sales_never_change_a_backtest_forecast(spark, tmp_path):
     assert_same_rows(*predictions)
 
 
-@pytest.fixture(params=["small_data", "learnable_data"])
+@pytest.fixture(params=["small_data", "medium_data", "learnable_data"])
 def history_data(request):
     return request.getfixturevalue(request.param)
 
@@ -135,3 +138,107 @@ def test_store_offsets_beat_the_category_forecast_on_held_out_days(spark, histor
     with_offset, without = (np.average(report[name], weights=report.n_rows) for name in ("mse", "category_only_mse"))
     assert np.isfinite(report).all(axis=None)
     assert with_offset < 0.5 * without
+
+
+def test_forecasts_follow_the_weekdays_and_the_store_offsets_of_the_history(spark, small_data):
+    outputs = Outputs(spark)
+    by_store = forecasts.hierarchy_forecast(spark, small_data, outputs.folder).toPandas()
+    model = HybridModel.load(spark, outputs.path("store_model/category"))
+    designs = sales.hybrid_train_design, sales.hybrid_test_design
+    past, future = (model.transform(design(spark, small_data)).toPandas() for design in designs)
+    residuals = (past.sales - past.trend_forecast).groupby(past.day_of_week).mean()
+    assert residuals.corr(future.groupby("day_of_week").residual_forecast.mean()) > 0.7
+
+    rows = run_sql("remove_zero_selling", small_data).to_pandas().merge(past[[*KEY, "forecast"]])
+    rows = rows.merge(by_store[["store_id", "sku_category"]].drop_duplicates())
+    offsets = (rows.forecast - rows.sales).groupby(rows.store_id).mean()
+    assert offsets.corr(by_store.groupby("store_id").store_offset.mean()) > 0.5
+
+
+def test_a_curved_trend_can_be_backtested(spark, tmp_path):
+    folder = write_tables(tmp_path, sales_history=[sale(n, 5.0 + n * n) for n in range(30)])
+    limits = {"train_end": day(19), "val_start": day(20)}
+    report = backtests.sales_forecast_backtest(spark, folder, order=2, learner=FEW_TREES, **limits)
+    assert tuples(report.where("mse < 1e-9"), "split", "n_days") == [("train", 20), ("val", 10)]
+
+
+def test_the_search_finds_a_yearly_wave_and_delivers_it_for_forecasting(spark, tmp_path):
+    def amount(n):
+        return 50 + 0.1 * n + 20 * np.sin(2 * np.pi * day(n).timetuple().tm_yday / 365.2425 + 1) + 3 * (n % 7 >= 4)
+
+    history = [sale(n, amount(n), category=category) for category, first in ((1, 0), (2, 300)) for n in range(first, 420)]
+    folder = write_tables(tmp_path, sales_history=[*history, sale(410, 1.0, category=3)], sales_horizon=[sale(420, None)])
+    outputs, limits = Outputs(spark), {"train_end": day(399), "val_start": day(400)}
+    report = backtests.trend_model_search(spark, folder, outputs.folder, learner=FEW_TREES, **limits).toPandas()
+
+    trend_mse = report.pivot(index="first_stage", columns="sku_category", values="trend_mse")
+    assert trend_mse.shape == (4, 2) and set(report.n_days) == {20}
+    assert trend_mse.loc["annual", 1] < 3 and trend_mse.loc["annual", 2] == pytest.approx(trend_mse.loc["linear", 2])
+    time, known = np.arange(420), np.array([amount(n) for n in range(420)])
+    cubic = np.polynomial.Polynomial.fit(time[:400], known[:400], 3)
+    assert trend_mse.loc["cubic", 1] == pytest.approx(np.mean((cubic(time[400:]) - known[400:]) ** 2))
+    assert report.pooled_mse.to_numpy() == pytest.approx(report.groupby("first_stage").mse.transform("mean"))
+    assert list(report.is_best) == list(report.pooled_mse == report.pooled_mse.min())
+    assert outputs.read("validation_forecasts").count() == 160
+
+    again, candidates = Outputs(spark), {"line": Polynomial(), "wave": Annual(min_days=50)}
+    backtests.trend_model_search(spark, folder, again.folder, candidates=candidates, learner=FEW_TREES, **limits)
+    tomorrow = forecasts.hybrid_forecast(spark, folder, reuse_dir=again.folder).first()
+    assert tomorrow.forecast == pytest.approx(amount(420), abs=0.3)
+
+
+def test_any_regressor_can_be_the_first_stage_and_be_reloaded(spark, tmp_path):
+    class Median:
+        def fit(self, features, target):
+            self.level = np.median(target)
+
+        def predict(self, features):
+            return np.full(len(features), self.level)
+
+    history = [sale(n, float(category * n * n), category=category) for n in range(7) for category in (1, 2)]
+    horizon = [sale(9, None, category=category) for category in (1, 2, 3)]
+    folder, outputs = write_tables(tmp_path, sales_history=history, sales_horizon=horizon), Outputs(spark)
+    options = {"train_end": day(4), "val_start": day(5), "learner": FEW_TREES}
+    backtests.trend_model_search(spark, folder, outputs.folder, candidates={"median": PerCategory(Median())}, **options)
+    reloaded = forecasts.hybrid_forecast(spark, folder, reuse_dir=outputs.folder)
+    assert tuples(reloaded, "sku_category", "trend_forecast") == [(1, 9), (2, 18), (3, None)]
+
+
+def test_on_the_samples_trees_improve_on_every_first_stage_with_or_without_covariates(spark, small_data):
+    report = backtests.trend_model_search(spark, small_data).toPandas()
+    trends = [np.average(rows.trend_mse, weights=rows.n_days) for _, rows in report.groupby("first_stage")]
+    assert report.pooled_mse.min() < min(trends)
+    days = backtests.covariate_backtest(spark, small_data).toPandas()
+    trend, base, full = (((days.sales - days[f"{name}_forecast"]) ** 2).mean() for name in ("trend", "base", "full"))
+    assert base != full and max(base, full) < trend
+
+
+def test_a_covariate_that_explains_the_sales_removes_the_error(spark, tmp_path):
+    rain = np.random.default_rng(1).integers(2, size=200).tolist()
+    history = [sale(n, 40.0 + 20 * rain[n]) for n in range(200)] + [sale(190, None, store=2), sale(0, 40.0, store=2)] * 2
+    planned = [{"sku_category": 1, "sale_date": day(n), "forecast": value} for n, value in ((190, 7.0), (191, np.nan))]
+    folder = write_tables(tmp_path, sales_history=history, forecast_log=planned * 2)
+    weather = spark.createDataFrame([(1, day(n), wet + off) for n, wet in enumerate(rain) for off in (-1, 1)], [*KEY, "rain"])
+    Outputs(spark, folder).write("weather", weather)
+    options = {"train_end": day(189), "val_start": day(190), "learner": FEW_TREES}
+    result = backtests.covariate_backtest(spark, folder, covariate_tables=[f"{folder}/weather.parquet"], **options)
+
+    expected = [(day(n), 1 + (n == 190), 7 if n == 190 else None, rain[n]) for n in range(190, 200)]
+    assert tuples(result, "sale_date", "n_stores", "planned", "rain") == expected
+    base, full = result.selectExpr("avg(abs(sales - base_forecast))", "avg(abs(sales - full_forecast))").first()
+    assert full < 1 and base > 5
+
+
+def test_a_delivery_changes_history_and_plan_and_can_be_applied_again(spark, tmp_path):
+    history = [sale(n, 10.0 * store, store) for n in range(10) for store in (1, 2)] + [sale(0, 0.0, category=2)]
+    history += [sale(0, 0.0, category=3)]
+    lines = csv_file("train.csv", f"{day(0)},1,2,6,0", "broken") + csv_file("test.csv", f"{day(10)},1,1,", f"{day(11)},2,1,0")
+    horizon = [sale(10, None, category=category, promotion=5) for category in (1, 2, 2, 3, 4)] + [sale(10, None, store=9)]
+    folder = write_tables(tmp_path, sales_history=history, sales_horizon=horizon, sales_csv_lines=lines, stores=STORES)
+    stored, learners = tmp_path / "out", {"category_learner": FEW_TREES, "store_learner": FEW_TREES}
+
+    for _ in range(2):
+        rows = tuples(forecasts.sales_delivery_to_forecast(spark, folder, str(stored), **learners))
+        assert [row[:4] for row in rows] == [(1, 1, day(10), None), (1, 2, day(10), 5), (2, 1, day(11), 0)]
+        np.testing.assert_allclose([row[4:] for row in rows], [(15, 15, 5, 10), (6, 6, 0, 6), (15, 15, -5, 20)], atol=1e-6)
+        assert len(list((stored / "models").iterdir())) == spark.read.parquet(f"{stored}/rejected_lines").count() == 1
