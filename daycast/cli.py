@@ -10,7 +10,7 @@ import inspect
 import logging
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields, replace
 from datetime import date
 from functools import partial
@@ -23,10 +23,12 @@ from daycast.models.classifier import Preparation
 from daycast.session import build_session
 from daycast.sources.outputs import Outputs
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 _PARSERS = {int: int, float: float, str: str, date: date.fromisoformat}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs() -> Jobs:
     """All jobs by name."""
     for module in pkgutil.iter_modules(plans.__path__):
         importlib.import_module(f"{plans.__name__}.{module.name}")
@@ -58,13 +60,13 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=_PARSERS[element], nargs=count, required=required, **common)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Jobs | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, described by its docstring."""
-    parser = argparse.ArgumentParser(prog="daycast", description="Run a subscriber or sales job on Spark.")
+    parser = argparse.ArgumentParser(prog="daycast", description="Run a job on Spark.")
     parser.add_argument("--master", help="Spark master URL, unless spark-submit gives it")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         _, source, *rest = inspect.signature(job).parameters.values()
@@ -77,18 +79,18 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
     """Run a job, store its result under the job's name unless the job has done so, and show its first rows."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(offered).parse_args(argv))
     name, source, output_dir = (options.pop(key) for key in ("job", "source", "output_dir"))
     spark = build_session(options.pop("master"), dict(item.split("=", 1) for item in options.pop("conf")))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("daycast").setLevel(logging.INFO)
 
-    job = jobs()[name]
+    job = (offered or jobs())[name]
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = output_dir
     result = job(spark, source, **options)
-    if output_dir and not job.stores_result:
+    if output_dir and not getattr(job, "stores_result", False):
         result = Outputs(spark, output_dir).write(name, result)
     result.show()

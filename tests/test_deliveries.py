@@ -102,7 +102,8 @@ def test_another_delivery_under_a_used_number_is_refused_and_untouched_dates_sta
 
     merged = deliveries.merge_sales_delivery(spark, second, stored, delivery_no=3)
     assert "Exchange" not in physical_plan(merged)
-    assert merged.count() == 10 and tuples(merged.where("sales > 1"), "sales", "outcome") == [(8, "kept"), (9, "updated")]
+    assert merged.count() == 10
+    assert tuples(merged.where("sales > 1"), "sales", "outcome") == [(8, "kept"), (9, "updated")]
     assert tuples(spark.read.parquet(f"{stored}/stored_sales").groupBy("revision").count()) == [(0, 10), (1, 2), (3, 2)]
     assert tuples(spark.read.parquet(f"{stored}/rejected_lines"), "delivery_no", "line_id") == [(1, 2), (3, 2)]
     with pytest.raises(ValueError, match="cannot follow"):

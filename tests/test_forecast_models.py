@@ -166,8 +166,9 @@ def test_the_search_finds_a_yearly_wave_and_delivers_it_for_forecasting(spark, t
     def amount(n):
         return 50 + 0.1 * n + 20 * np.sin(2 * np.pi * day(n).timetuple().tm_yday / 365.2425 + 1) + 3 * (n % 7 >= 4)
 
-    history = [sale(n, amount(n), category=category) for category, first in ((1, 0), (2, 300)) for n in range(first, 420)]
-    folder = write_tables(tmp_path, sales_history=[*history, sale(410, 1.0, category=3)], sales_horizon=[sale(420, None)])
+    history = [sale(n, amount(n)) for n in range(420)] + [sale(n, amount(n), category=2) for n in range(300, 420)]
+    history += [sale(410, 1.0, category=3)]
+    folder = write_tables(tmp_path, sales_history=history, sales_horizon=[sale(420, None)])
     outputs, limits = Outputs(spark), {"train_end": day(399), "val_start": day(400)}
     report = backtests.trend_model_search(spark, folder, outputs.folder, learner=FEW_TREES, **limits).toPandas()
 
@@ -215,11 +216,12 @@ def test_on_the_samples_trees_improve_on_every_first_stage_with_or_without_covar
 
 def test_a_covariate_that_explains_the_sales_removes_the_error(spark, tmp_path):
     rain = np.random.default_rng(1).integers(2, size=200).tolist()
-    history = [sale(n, 40.0 + 20 * rain[n]) for n in range(200)] + [sale(190, None, store=2), sale(0, 40.0, store=2)] * 2
+    history = [sale(n, 40.0 + 20 * rain[n]) for n in range(200)]
+    history += [sale(190, None, store=2), sale(0, 40.0, store=2)] * 2
     planned = [{"sku_category": 1, "sale_date": day(n), "forecast": value} for n, value in ((190, 7.0), (191, np.nan))]
     folder = write_tables(tmp_path, sales_history=history, forecast_log=planned * 2)
-    weather = spark.createDataFrame([(1, day(n), wet + off) for n, wet in enumerate(rain) for off in (-1, 1)], [*KEY, "rain"])
-    Outputs(spark, folder).write("weather", weather)
+    readings = [(1, day(n), wet + error) for n, wet in enumerate(rain) for error in (-1, 1)]
+    Outputs(spark, folder).write("weather", spark.createDataFrame(readings, [*KEY, "rain"]))
     options = {"train_end": day(189), "val_start": day(190), "learner": FEW_TREES}
     result = backtests.covariate_backtest(spark, folder, covariate_tables=[f"{folder}/weather.parquet"], **options)
 
@@ -232,13 +234,16 @@ def test_a_covariate_that_explains_the_sales_removes_the_error(spark, tmp_path):
 def test_a_delivery_changes_history_and_plan_and_can_be_applied_again(spark, tmp_path):
     history = [sale(n, 10.0 * store, store) for n in range(10) for store in (1, 2)] + [sale(0, 0.0, category=2)]
     history += [sale(0, 0.0, category=3)]
-    lines = csv_file("train.csv", f"{day(0)},1,2,6,0", "broken") + csv_file("test.csv", f"{day(10)},1,1,", f"{day(11)},2,1,0")
-    horizon = [sale(10, None, category=category, promotion=5) for category in (1, 2, 2, 3, 4)] + [sale(10, None, store=9)]
+    lines = csv_file("train.csv", f"{day(0)},1,2,6,0", "broken")
+    lines += csv_file("test.csv", f"{day(10)},1,1,", f"{day(11)},2,1,0")
+    horizon = [sale(10, None, category=category, promotion=5) for category in (1, 2, 2, 3, 4)]
+    horizon += [sale(10, None, store=9)]
     folder = write_tables(tmp_path, sales_history=history, sales_horizon=horizon, sales_csv_lines=lines, stores=STORES)
     stored, learners = tmp_path / "out", {"category_learner": FEW_TREES, "store_learner": FEW_TREES}
 
     for _ in range(2):
         rows = tuples(forecasts.sales_delivery_to_forecast(spark, folder, str(stored), **learners))
         assert [row[:4] for row in rows] == [(1, 1, day(10), None), (1, 2, day(10), 5), (2, 1, day(11), 0)]
-        np.testing.assert_allclose([row[4:] for row in rows], [(15, 15, 5, 10), (6, 6, 0, 6), (15, 15, -5, 20)], atol=1e-6)
+        expected = [(15, 15, 5, 10), (6, 6, 0, 6), (15, 15, -5, 20)]
+        np.testing.assert_allclose([row[4:] for row in rows], expected, atol=1e-6)
         assert len(list((stored / "models").iterdir())) == spark.read.parquet(f"{stored}/rejected_lines").count() == 1

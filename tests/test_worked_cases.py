@@ -12,7 +12,8 @@ def test_linear_hybrid_adds_the_promotion_effect_to_the_line(spark, tmp_path):
     # Three Mondays: the line is flat at 12, and leaves -2 without a promotion and 4 with one.
     history = [sale(0, 10.0), sale(7, 16.0, promotion=1), sale(14, 10.0)]
     horizon = [sale(21, None, promotion=2), sale(22, None, promotion=1)]
-    result = forecasts.linear_hybrid_forecast(spark, write_tables(tmp_path, sales_history=history, sales_horizon=horizon))
+    folder = write_tables(tmp_path, sales_history=history, sales_horizon=horizon)
+    result = forecasts.linear_hybrid_forecast(spark, folder)
     assert [row[2:] for row in tuples(result)] == [approx((12, 10, 22)), approx((12, 6, 18))]
 
 
@@ -45,12 +46,14 @@ def test_opening_durations_add_up_each_sessions_first_action(spark, tmp_path):
     events = [event(0, "a", "1", usage_duration=2.0), event(5, "a", "1", usage_duration=50.0)]
     events += [event(9, "a", "2", usage_duration=4.0), event(0, "b", usage_duration=10.0)]
     events += [event(0, "c", usage_duration=7.0, subscriber=1)]
-    result = user_profiles.opening_duration_by_class(spark, write_tables(tmp_path, usage_events=events, country_gdp=GDP))
+    folder = write_tables(tmp_path, usage_events=events, country_gdp=GDP)
+    result = user_profiles.opening_duration_by_class(spark, folder)
     assert tuples(result, "n", "min_value", "median", "max_value") == [(1, 7, 7, 7), (2, 6, 8, 10)]
 
 
 def test_views_of_a_short_series(spark, tmp_path):
-    history = [sale(0, 2.0), sale(0, 4.0, store=2, promotion=1), sale(1, None, promotion=5), sale(7, 9.0, promotion=None)]
+    history = [sale(0, 2.0), sale(0, 4.0, store=2, promotion=1)]
+    history += [sale(1, None, promotion=5), sale(7, 9.0, promotion=None)]
     folder = write_tables(tmp_path, sales_history=history)
     assert tuples(sales_profiles.unpivot_series(spark, folder), "sale_date", "measure", "amount") == [
         (day(0), "onpromotion", 0.5),
