@@ -7,14 +7,23 @@ from pyspark.sql import functions as F
 
 from daycast.llm import archive_reader, language, mixing, packing, personal_data, secret_scan, spans, warc
 from daycast.llm.archive_writer import write_archives
-from daycast.llm.corpus import DOC_ID, read_corpus
+from daycast.llm.corpus import DOC_ID, TEXT, read_corpus
+from daycast.llm.fingerprints import SCALE, sketch
 from daycast.llm.hamming_search import NEIGHBOURS, nearest_codes, sign_code
 from daycast.llm.jaccard_join import jaccard_components
+from daycast.llm.shingles import SHINGLE_WORDS
 from daycast.llm.token_counts import count_tokens
 from daycast.llm.tokenizer import Tokenizer
 from daycast.storage import new_folder, stored
 
 
+def document_sketches(
+    spark: SparkSession, input_dir: str, *, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
+    """Sketch each document, keeping about one in ``scale`` of its shingle hashes."""
+    return read_corpus(spark, input_dir).select(DOC_ID, sketch(TEXT, scale, shingle_words).alias("sketch"))
+
+
 def near_duplicate_components(
     spark: SparkSession, input_dir: str, *, similarity: float = 0.9, shingle_words: int = 3
 ) -> DataFrame:
@@ -39,7 +48,7 @@ def packed_pieces(
 
 
 def archived_pages(
-    spark: SparkSession, input_dir: str, archive_dir: str | None = None, *, min_revisit_bytes: int = 0
+    spark: SparkSession, input_dir: str, *, archive_dir: str | None = None, min_revisit_bytes: int = 0
 ) -> DataFrame:
     """Archive all pages with each payload stored once, and list the records as they are read back."""
     archive_dir = archive_dir or new_folder(spark, "archives")
@@ -81,8 +90,8 @@ def nearest_embeddings(spark: SparkSession, input_dir: str, *, k: int = NEIGHBOU
 def token_counts(
     spark: SparkSession,
     input_dir: str,
-    cache_dir: str | None = None,
     *,
+    cache_dir: str | None = None,
     tokenizer_path: str | None = None,
     limit: int = 2048,
 ) -> DataFrame:

@@ -93,7 +93,9 @@ def secret_spans(text: Column | str = TEXT, rules: Sequence[Rule] = RULES, budge
     return find_spans(text, *_scan_and_hint(rules, budget_chars), {"layers": pa.list_(pa.string())})
 
 
-def without_secrets(text: Column | str = TEXT, rules: Sequence[Rule] = RULES, budget_chars: int = BUDGET_CHARS) -> Column:
+def without_secrets(
+    text: Column | str = TEXT, rules: Sequence[Rule] = RULES, budget_chars: int = BUDGET_CHARS
+) -> Column:
     """A text with marks such as ``[ASSIGN]`` in place of its secrets. Null stays null."""
     return redact(text, *_scan_and_hint(rules, budget_chars))
 

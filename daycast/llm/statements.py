@@ -7,8 +7,8 @@ WITH RECURSIVE worded AS (
     ) AS words
     FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i + 1:i + 3], ' ') FOR i IN range(greatest(len(words) - 2, 1))])
-        AS shingle
+    SELECT DISTINCT doc_id,
+           unnest([array_to_string(words[i + 1:i + 3], ' ') FOR i IN range(greatest(len(words) - 2, 1))]) AS shingle
     FROM worded WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
@@ -30,7 +30,8 @@ SELECT doc_id, n_shingles, min(reached) AS component_id FROM reachable JOIN size
 NEAREST_EMBEDDINGS = """
 WITH codes AS (
     SELECT vec_id, (len(embedding) + 7) // 8 * 8 AS bits,
-           rpad(array_to_string([if(x > 0 AND NOT isnan(x), '1', '0') FOR x IN embedding], ''), bits::INT, '0')::BIT AS code
+           array_to_string([if(x > 0 AND NOT isnan(x), '1', '0') FOR x IN embedding], '') AS signs,
+           rpad(signs, bits::INT, '0')::BIT AS code
     FROM embeddings WHERE len(embedding) > 0
 ), distances AS (
     SELECT q.vec_id AS query_id, c.vec_id AS neighbour_id, bit_count(xor(q.code, c.code))::INT AS distance

@@ -74,8 +74,8 @@ def test_pages_survive_a_round_trip_through_valid_archives(spark, tmp_path, as_i
 
 
 def test_a_lookup_reads_only_its_range_and_damage_elsewhere_is_named(spark, tmp_path):
-    folder = tmp_path / "archives"
-    write_archives(pages(spark, [(n, f"http://example.org/{n}", f"page {n}") for n in range(6)]).coalesce(1), str(folder))
+    folder, rows = tmp_path / "archives", [(n, f"http://example.org/{n}", f"page {n}") for n in range(6)]
+    write_archives(pages(spark, rows).coalesce(1), str(folder))
     ranges = stored(locate_records(list_members(spark, str(folder))))
     wanted, (path,) = ranges.where("url = 'http://example.org/3'"), folder.glob("*.wacz")
     start, size = wanted.select("start", "size").first()

@@ -73,8 +73,8 @@ def test_groups_of_one_mass_of_near_copies_are_not_compared_with_each_other(spar
 def test_one_whole_row_of_each_component_stays(spark):
     words = [f"w{number}" for number in range(14)]
     whole, at_threshold, below = " ".join(words), " ".join(words[:12]), " ".join(words[3:])
-    rows = [(1, whole), (1, whole), (2, at_threshold), (3, below), (4, None), (5, None), (None, whole), (6, "a"), (6, "b")]
-    docs = documents(spark, [*rows, (7, "b")])
+    rows = [(1, whole), (1, whole), (2, at_threshold), (3, below), (4, None), (5, None), (None, whole)]
+    docs = documents(spark, [*rows, (6, "a"), (6, "b"), (7, "b")])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert tuples(kept, "doc_id", "text") == [(None, whole), (1, whole), (3, below), (4, None), (5, None), (6, "a")]

@@ -38,7 +38,8 @@ def test_the_queue_finds_the_optimum_of_the_quadratic_program(steps):
 def test_sequences_give_back_every_row_in_order_whatever_the_layout(spark, ids_of):
     rng = random.Random(1)
     texts = [*ODD_TEXTS, prose(rng, 20_000), *(prose(rng, rng.randrange(80)) for _ in range(100))]
-    rows = [*((number**8 - 99, text) for number, text in enumerate(texts)), (7, "a"), (7, "a"), (7, "b"), (None, "last")]
+    rows = [(number**8 - 99, text) for number, text in enumerate(texts)]
+    rows += [(7, "a"), (7, "a"), (7, "b"), (None, "last")]
     sequences = pack(documents(spark, rows), Tokenizer.load(), window=100, block_bytes=4000)
 
     in_order = sorted(sequences.collect())

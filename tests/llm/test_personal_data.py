@@ -69,8 +69,8 @@ def test_checksums_confirm_and_context_adjusts(text, expected):
 
 
 def test_long_runs_take_linear_time():
-    began = time.process_time()
-    assert scan_text(" ".join(["a" * 300_000 + "@", "1" * 300_000 + ".1.1.1", "7" * 300_000, "+1" + "(" * 300_000])) == []
+    began, many = time.process_time(), 300_000
+    assert scan_text(" ".join(["a" * many + "@", "1" * many + ".1.1.1", "7" * many, "+1" + "(" * many])) == []
     assert time.process_time() - began < 5
 
 
