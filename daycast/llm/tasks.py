@@ -10,6 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
@@ -61,13 +62,43 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def map_texts(function: Callable[[pa.Array], pa.Array], result: pa.DataType, text: Column | str) -> Column:
     """A column of what ``function`` makes of the whole texts, which it gets slice by slice and without nulls."""
+    return _on_slices(function, result, _text_runs)(whole_text(text))
+
+
+def compressed(text: Column | str) -> Column:
+    """A whole text as a Zstandard frame. That halves a shuffle of prose, which Spark's default codec hardly shrinks."""
+
+    def compress(texts: pa.Array) -> pa.Array:
+        frame = zstandard.ZstdCompressor(level=1).compress
+        return pa.array(map(frame, texts.cast(pa.binary()).to_numpy(zero_copy_only=False)), pa.binary())
+
+    return map_texts(compress, pa.binary(), text)
+
+
+def map_compressed(function: Callable[[pa.Array], pa.Array], result: pa.DataType, frames: Column | str) -> Column:
+    """``map_texts`` for texts that were ``compressed``. Only one slice is unpacked at a time."""
+
+    def runs(packed: pa.Array) -> list[slice]:
+        sizes = np.fromiter(map(zstandard.frame_content_size, packed.to_numpy(zero_copy_only=False)), np.int64)
+        return runs_within(sizes + ROW_BYTES, SLICE_BYTES)
+
+    def unpack(packed: pa.Array) -> pa.Array:
+        content = zstandard.ZstdDecompressor().decompress
+        return function(pa.array(map(content, packed.to_numpy(zero_copy_only=False)), pa.string()))
+
+    return _on_slices(unpack, result, runs)(frames)
+
+
+def _on_slices(
+    function: Callable[[pa.Array], pa.Array], result: pa.DataType, runs: Callable[[pa.Array], list[slice]]
+) -> Callable[[Column | str], Column]:
     prepare_workers(SparkSession.active())
 
     @F.arrow_udf(from_arrow_type(result))
-    def on_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]).cast(result) for rows in _text_runs(texts)])
+    def on_slices(values: pa.Array) -> pa.Array:
+        return pa.concat_arrays([function(values[rows]).cast(result) for rows in runs(values)])
 
-    return on_slices(whole_text(text))
+    return on_slices
 
 
 def map_batches(
