@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daycast.session import ALWAYS_SPLIT_HOT_KEYS
 from daycast.storage import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.daycast.broadcastLimitBytes"
@@ -17,11 +18,14 @@ _BYTES_PER_VALUE = 8
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Compute a lookup once, measure it, and mark it for broadcast only if it is under the limit.
 
-    A larger lookup is left to a shuffle join, in which adaptive execution splits hot keys.
+    A larger lookup is left to a shuffle join, in which adaptive execution splits hot keys. Unless the session has
+    decided otherwise, it is told to do so even where a following aggregate must then shuffle again.
     """
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    lookup = checkpoint(lookup)
-    return F.broadcast(lookup) if _size_in_bytes(lookup) <= limit else lookup.hint("merge")
+    settings, lookup = lookup.sparkSession.conf, checkpoint(lookup)
+    if _size_in_bytes(lookup) <= int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))):
+        return F.broadcast(lookup)
+    settings.set(ALWAYS_SPLIT_HOT_KEYS, settings.get(ALWAYS_SPLIT_HOT_KEYS, "true"))
+    return lookup.hint("merge")
 
 
 def _size_in_bytes(df: DataFrame) -> int:

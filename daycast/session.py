@@ -11,13 +11,15 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+ALWAYS_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 # Results do not depend on these settings; speed and disk use do.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    ALWAYS_SPLIT_HOT_KEYS: "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Sketches per country or store then stay in a hash map, instead of sorting their input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
@@ -26,13 +28,15 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Over TCP every Python task waits for a delayed acknowledgement. A cluster's folders may be too deep for these sockets.
+_LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"} if sys.platform == "linux" else {}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, overridden by ``settings``."""
     builder = SparkSession.builder.appName("daycast")
     if master:
-        builder = builder.master(master)
+        builder = builder.master(master).config(map=_LOCAL_SETTINGS if master.startswith("local") else {})
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 

@@ -5,11 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from daycast.session import with_setting
+from daycast.session import ALWAYS_SPLIT_HOT_KEYS, with_setting
 from daycast.sources.outputs import Outputs
 
 _ADAPTIVE_EXECUTION = "spark.sql.adaptive.enabled"
-_ALWAYS_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 
 def _writer(stream: DataFrame, outputs: Outputs, name: str, every: str | None) -> DataStreamWriter:
@@ -37,7 +36,7 @@ def for_each_batch(
     def apply_as_batch_job(batch: DataFrame, batch_no: int) -> None:
         # A stateful stream turns adaptive execution off, but the work on its output has no state to protect.
         spark = batch.sparkSession
-        with with_setting(spark, _ADAPTIVE_EXECUTION, adaptive), with_setting(spark, _ALWAYS_SPLIT_HOT_KEYS, "true"):
+        with with_setting(spark, _ADAPTIVE_EXECUTION, adaptive), with_setting(spark, ALWAYS_SPLIT_HOT_KEYS, "true"):
             apply(batch, batch_no)
 
     return _writer(stream, outputs, name, every).outputMode(mode).foreachBatch(apply_as_batch_job).start()
