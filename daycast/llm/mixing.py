@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daycast.llm.corpus import DOC_ID, TEXT, WORD, whole_text
-from daycast.llm.pivotal import FAN_IN, choose_units
+from daycast.llm.pivotal import FAN_IN, choose_in_two_tiers
 from daycast.operators.joins import join_null_safe
 from daycast.operators.ordering import scan_in_order, with_row_number
 from daycast.operators.rows import constant_table
@@ -21,6 +21,9 @@ SOURCE = "source"
 WEIGHT_CYCLE = (5, 2, 1)
 MAX_REPEATS = 3
 
+# A document is large if it has more than this share of its source, and more than twice the mean size there.
+_LARGE_SHARE = 0.01
+
 # Weights by source name, where a source that is not named weighs 0, or weights that repeat over the sources
 # in the order of their code points, with the null source last.
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -55,10 +58,12 @@ def plan_mix(
         expected = F.when(F.col("size") > 0, rate * F.col("rows")).otherwise(0.0)
         parts = {"certain": F.floor(expected), "mass": (expected - F.floor(expected)) * F.col("size")}
         rated = join_null_safe(units, targets, [SOURCE]).withColumns(parts)
-        chosen = choose_units(rated.where("mass > 0"), store, seed, fan_in).withColumn("extra", F.lit(1))
+        is_large = F.col("size") > F.col("source_size") * F.greatest(F.lit(_LARGE_SHARE), 2 / F.col("group_units"))
+        chosen = choose_in_two_tiers(rated.where("mass > 0"), is_large, store, seed, fan_in)
 
         copies = F.col("certain") + F.zeroifnull("extra")
-        plan = rated.join(chosen, "unit", "left").withColumns({"copies": copies, "taken": copies * F.col("size")})
+        marked = rated.join(chosen.withColumn("extra", F.lit(1)), "unit", "left")
+        plan = marked.withColumns({"copies": copies, "taken": copies * F.col("size")})
         return stored(plan.select(DOC_ID, "size", "source_size", "target", "taken", "copies", SOURCE, "rows", "unit"))
 
 

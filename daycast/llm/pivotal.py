@@ -19,7 +19,7 @@ def choose_units(units: DataFrame, store: Store, seed: int = 0, fan_in: int = FA
     """The ``unit`` of each chosen row. In each ``group`` their sizes add up to the mass, give or take half a unit.
 
     ``units`` has ``group``, ``group_units``, at least the group's number of rows, a unique string ``unit``, ``size``
-    and ``mass``, strictly between 0 and the size. The unit that is left at the root goes to the nearer end.
+    and ``mass``, from 0 to the size. The unit that is left at the root goes to the nearer end.
     Draws are hashes of the unit and ``seed``, so the outcome does not depend on order, partitions or retries.
     """
     if fan_in < 2:
@@ -37,6 +37,28 @@ def choose_units(units: DataFrame, store: Store, seed: int = 0, fan_in: int = FA
     return chosen.union(undecided.where(2 * F.col("mass") >= F.col("size")).select("unit"))
 
 
+def choose_in_two_tiers(
+    units: DataFrame, is_large: Column, store: Store, seed: int = 0, fan_in: int = FAN_IN
+) -> DataFrame:
+    """``choose_units`` where a few units dwarf the rest, and one of them would likely be left at the root.
+
+    The large units are settled first. The mass that their last rounding adds or drops is taken from or given to the
+    small ones, in proportion to what each can spare or hold, and as far as they can.
+    """
+    large, small = store(units.where(is_large)), units.where(~is_large)
+    first = choose_units(large, store, seed, fan_in)
+    settled = large.join(first.withColumn("full", F.lit(1)), "unit", "left")
+    owed = settled.select("group", (F.col("mass") - F.zeroifnull("full") * F.col("size")).alias("owed"))
+    room = F.col("size") - F.col("mass")
+    both = owed.unionByName(small.select("group", "mass", room.alias("room")), allowMissingColumns=True)
+    share = F.try_divide(F.sum("owed"), F.when(F.sum("owed") > 0, F.sum("room")).otherwise(F.sum("mass")))
+    shares = both.groupBy("group").agg(F.greatest(F.least(F.zeroifnull(share), F.lit(1)), F.lit(-1)).alias("share"))
+
+    moved = F.col("share") * F.when(F.col("share") > 0, room).otherwise(F.col("mass"))
+    compensating = small.join(store(shares), "group").withColumn("mass", F.col("mass") + moved)
+    return first.union(choose_units(compensating, store, seed, fan_in))
+
+
 def _duel_in_nodes(units: DataFrame, seed: int, level: int) -> DataFrame:
     """Large units meet first, so that what stays undecided tends to be small."""
     draw = F.shiftrightunsigned(F.xxhash64("unit", F.lit(seed), F.lit(level)), 11) / float(1 << 53)

@@ -66,6 +66,12 @@ def test_a_hot_source_meets_its_target_and_the_layout_changes_nothing(spark):
     assert plan.where("abs(copies - target / source_size) >= 1").isEmpty()
 
 
+def test_small_documents_make_up_for_the_rounding_of_a_giant_one(spark):
+    rows = [(n, "w " * (5 if n else 1000), None, source) for source in "ab" for n in range(401)]
+    plan = plan_mix(documents(spark, rows), [1, 3])
+    assert tuples(plan.groupBy("target").sum("taken")) == [(1500, 1500), (4500, 4500)]
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     docs = documents(spark, [])
     assert apply_mix(docs, plan_mix(docs)).isEmpty()
