@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daycast.llm.corpus import DOC_ID, TEXT, whole_text
-from daycast.llm.tasks import map_texts
+from daycast.llm.tasks import compressed, map_compressed
 from daycast.llm.tokenizer import Tokenizer
 from daycast.operators.rows import constant_table
 from daycast.storage import exists, stored
@@ -15,9 +15,12 @@ _CACHE_SCHEMA = "digest binary, n_tokens bigint"
 
 def normalized(tokenizer: Tokenizer, text: Column | str = TEXT) -> Column:
     """A text without the differences that cannot change its ids: white space, if the tokenizer discards it."""
+    text = whole_text(text)
     if not tokenizer.wordwise:
-        return whole_text(text)
-    return F.trim(F.regexp_replace(whole_text(text), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+        return text
+    for separator in "\n\r\t":
+        text = F.replace(text, F.lit(separator), F.lit(" "))
+    return F.trim(F.regexp_replace(text, "  +", " "))
 
 
 def _partition(cache_dir: str, tokenizer: Tokenizer) -> str:
@@ -46,8 +49,9 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache_dir: str) -> DataF
     known = cached_counts(spark, cache_dir, tokenizer)
     missing = stored(keyed.select("digest").distinct().join(known, "digest", "left_anti"))
     if not missing.isEmpty():
-        texts = docs.select(digest, TEXT).dropDuplicates(["digest"]).join(missing, "digest", "left_semi")
-        n_tokens = map_texts(lambda part: pa.array(tokenizer.encode(part).lengths), pa.int64(), TEXT)
+        distinct = docs.select(digest, compressed(TEXT).alias(TEXT)).dropDuplicates(["digest"])
+        texts = distinct.join(missing, "digest", "left_semi")
+        n_tokens = map_compressed(lambda part: pa.array(tokenizer.encode(part).lengths), pa.int64(), TEXT)
         texts.select("digest", n_tokens.alias("n_tokens")).write.parquet(_partition(cache_dir, tokenizer), "append")
 
     # Stored, the counts are a plain side of the last join, which lets Spark split the digest of a much-copied text.
