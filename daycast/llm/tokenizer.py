@@ -4,7 +4,7 @@ import hashlib
 import json
 import os
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from importlib import import_module, metadata
 from pathlib import Path
 
@@ -22,6 +22,8 @@ REMEMBERED_BYTES = 32 << 20
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 _TEXTS_PER_CALL = 2048
 _ID_LISTS = pa.list_(pa.int32())
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
+_END_MARKS = ",.;:!?"
 
 # Steps of a tokenizer file that are known to treat each word on its own, and those that discard white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -90,7 +92,10 @@ def _is_wordwise(description: dict) -> bool:
 
 
 class _Model:
-    """A loaded tokenizer, and the ids of the words that this process met first, which are the common ones."""
+    """A loaded tokenizer, and the ids of words that this process has met.
+
+    When they fill their share of memory, only those stay that were needed again since the last time it was full.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         # Spark already runs one task per core.
@@ -104,6 +109,7 @@ class _Model:
             self._loaded.no_truncation()
             self._loaded.no_padding()
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+        self._needed_again = np.zeros(0, bool)
 
     def spellings(self) -> list[str]:
         if self._by_pieces:
@@ -132,10 +138,49 @@ class _Model:
         unknown = words.filter(positions < 0)
         positions[positions < 0] = len(self._words) + np.arange(len(unknown))
 
-        known, ids = pa.concat_arrays([self._words, unknown]), pa.concat_arrays([self._ids, self.encode(unknown)])
-        if known.nbytes + ids.nbytes <= REMEMBERED_BYTES:
-            self._words, self._ids = known, ids
-        return ids.take(positions)
+        known = pa.concat_arrays([self._words, unknown])
+        ids = pa.concat_arrays([self._ids, self._encode_new(unknown)])
+        wanted, again = ids.take(positions), np.pad(self._needed_again | (asked >= 0), (0, len(unknown)))
+        if known.nbytes + ids.nbytes > REMEMBERED_BYTES:
+            known, ids, again = known.filter(again), ids.filter(again), np.zeros(again.sum(), bool)
+        self._words, self._ids, self._needed_again = known, ids, again
+        return wanted
+
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        """Most of the library's time goes into normalizing and splitting, which a word of plain letters can skip."""
+        letters, marks = self._plain_characters
+        is_plain = np.zeros(len(words), bool)
+        if letters:
+            alphabet = "".join(map(chr, letters))
+            is_plain[:] = pc.match_substring_regex(words, f"^[{alphabet}]+[{alphabet}{''.join(marks)}]?$")
+
+        ids, ends, tokenize = [], [0], self._loaded.model.tokenize
+        for word in words.filter(is_plain).to_numpy(zero_copy_only=False):
+            mark = marks.get(word[-1], ())
+            ids += [token.id for token in tokenize((word[:-1] if mark else word).translate(letters))]
+            ids += mark
+            ends.append(len(ids))
+        plain = pa.ListArray.from_arrays(ends, pa.array(ids, pa.int32()))
+        both = pa.concat_arrays([plain, self.encode(words.filter(~is_plain))])
+        return both.take(np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1)
+
+    @cached_property
+    def _plain_characters(self) -> tuple[dict[int, str], dict[str, list[int]]]:
+        """What the library makes of each Latin letter that stays inside a word, and the ids of marks that end one."""
+
+        def pieces(word: str) -> list[str]:
+            if self._loaded.normalizer is not None:
+                word = self._loaded.normalizer.normalize_str(word)
+            return [piece for piece, _ in self._loaded.pre_tokenizer.pre_tokenize_str(word)]
+
+        added = self._loaded.get_added_tokens_decoder().values()
+        if pieces("a") != ["a"] or any(set(token.content) <= {*_LATIN_LETTERS, *_END_MARKS} for token in added):
+            return {}, {}
+        inside = {ord(letter): pieces(f"a{letter}a") for letter in _LATIN_LETTERS}
+        apart = [mark for mark in _END_MARKS if pieces(f"a{mark}") == ["a", mark]]
+        letters = {code: found[0][1:-1] for code, found in inside.items() if len(found) == 1}
+        marks = {mark: [token.id for token in self._loaded.model.tokenize(mark)] for mark in apart}
+        return letters, {mark: ids for mark, ids in marks.items() if ids}
 
 
 @lru_cache(maxsize=2)

@@ -13,7 +13,7 @@ from daycast.llm.tokenizer import Tokenizer
 from tests.llm.support import ODD_TEXTS, documents, prose, tokenizer_path
 from tests.support import tuples
 
-FRAGMENTS = st.sampled_from([" ", "\n", "\x0b", "\x85", "'s", "'", "<|endoftext|>", "Σ", "İ", "\N{COMBINING RING ABOVE}"])
+FRAGMENTS = st.sampled_from([*" \n\x0b\x85'Σİ\N{COMBINING RING ABOVE}", "'s", "<|endoftext|>"])
 
 
 def library_encoder(name):
@@ -36,6 +36,25 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(both_ways, texts)
     assert tokenizer.encode(pa.array(texts, pa.string())).to_lists().to_pylist() == list(map(encode, texts))
 
 
+@pytest.mark.parametrize("decomposing", [False, True])
+def test_every_latin_letter_and_mark_is_encoded_as_the_library_does(tmp_path, decomposing):
+    library = tokenizers.Tokenizer.from_file(tokenizer_path())
+    if decomposing:
+        library.normalizer = tokenizers.normalizers.NFD()
+    library.save(str(tmp_path / "variant.json"))
+    tokenizer = Tokenizer.load(str(tmp_path / "variant.json"))
+    text = " ".join(f"{c} {c}{c}. word{c} {c}s, é{c}É!" for c in map(chr, range(0x300)))
+    assert tokenizer.wordwise
+    assert tokenizer.encode(pa.array([text])).values.tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_forgetting_words_changes_no_ids(both_ways, monkeypatch):
+    monkeypatch.setattr("daycast.llm.tokenizer.REMEMBERED_BYTES", 3000)
+    tokenizer, encode = both_ways
+    for text in (prose(random.Random(seed), 80, vocabulary=200) for seed in range(20)):
+        assert tokenizer.encode(pa.array([text])).values.tolist() == encode(text)
+
+
 def test_each_tokenizer_counts_as_its_library_does_in_a_shared_cache(spark, tmp_path, as_if_large):
     rows = [*enumerate([*ODD_TEXTS, "one TWO\n", prose(random.Random(1), 50_000)]), (0, None), (None, "One")]
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"):
