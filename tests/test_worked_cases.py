@@ -17,6 +17,13 @@ def test_linear_hybrid_adds_the_promotion_effect_to_the_line(spark, tmp_path):
     assert [row[2:] for row in tuples(result)] == [approx((12, 10, 22)), approx((12, 6, 18))]
 
 
+def test_each_cutoff_extends_the_line_of_the_days_before_it(spark, tmp_path):
+    # Through day 1 the line goes on with 5 and 7, and misses by 1 and -3. Day 0 alone gives no line.
+    folder = write_tables(tmp_path, sales_history=[sale(n, amount) for n, amount in enumerate([1.0, 3, 6, 4, 99])])
+    result = backtests.rolling_origin_backtest(spark, folder, cutoffs=[day(0), day(1)], horizon_days=2)
+    assert tuples(result) == [(1, day(1), 2, 2, approx(5**0.5), approx(2), approx(-1))]
+
+
 def test_a_store_forecast_is_the_plan_less_the_mean_past_offset(spark, tmp_path):
     history = [sale(0, 4.0), sale(1, 18.0), sale(2, 99.0), sale(2, 99.0, store=2)]
     planned = [{"sku_category": 1, "sale_date": day(n), "forecast": 10.0 * (n + 1)} for n in range(3)]
