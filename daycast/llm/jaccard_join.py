@@ -156,5 +156,6 @@ def _links_between(groups: DataFrame, threshold: Threshold, store: Store) -> Dat
     unions = groups.select("group_id", "union", *extremes)
     to_bound = _groups_to_query(groups, store).join(queries, "query_id").join(unions, "group_id")
     qualified = map_batches(to_bound, partial(token_groups.bound_overlaps, threshold), token_groups.QUALIFIED)
-    to_open = qualified.join(groups.select("group_id", "members"), "group_id")
+    # Stored, bounding and opening are two stages, and no task needs two Python workers at once.
+    to_open = store(qualified).join(groups.select("group_id", "members"), "group_id")
     return map_batches(to_open, partial(token_groups.open_groups, threshold), token_groups.EDGES)

@@ -4,6 +4,7 @@ import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
 
@@ -45,6 +46,13 @@ def prepare_workers(spark: SparkSession) -> None:
     _shipped_to.add(spark.sparkContext)
 
 
+@contextmanager
+def _releasing_memory() -> Iterator[None]:
+    """Workers outlive their tasks, and Arrow would keep its freed memory from the stages that follow."""
+    yield
+    pa.default_memory_pool().release_unused()
+
+
 def runs_within(sizes: np.ndarray, limit: int) -> list[slice]:
     """Cut items into runs whose sizes add up to less than ``limit`` plus the run's last item."""
     cuts = np.flatnonzero(np.diff((np.cumsum(sizes, dtype=np.int64) - sizes) // limit)) + 1
@@ -96,7 +104,8 @@ def _on_slices(
 
     @F.arrow_udf(from_arrow_type(result))
     def on_slices(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(values[rows]).cast(result) for rows in runs(values)])
+        with _releasing_memory():
+            return pa.concat_arrays([function(values[rows]).cast(result) for rows in runs(values)])
 
     return on_slices
 
@@ -105,14 +114,24 @@ def map_batches(
     df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: pa.Schema
 ) -> DataFrame:
     """Stream each partition through ``function``."""
+
+    def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with _releasing_memory():
+            yield from function(batches)
+
     prepare_workers(df.sparkSession)
-    return df.mapInArrow(function, from_arrow_schema(schema))
+    return df.mapInArrow(on_partition, from_arrow_schema(schema))
 
 
 def map_numbered_groups(
     df: DataFrame, number: str, function: Callable[[pa.Table], pa.Table], schema: pa.Schema
 ) -> DataFrame:
     """Apply ``function`` to groups of bounded size. Their consecutive numbers deal them evenly to the tasks."""
+
+    def on_group(group: pa.Table) -> pa.Table:
+        with _releasing_memory():
+            return function(group)
+
     prepare_workers(df.sparkSession)
     dealt = df.repartitionById(shuffle_partitions(df.sparkSession), number)
-    return dealt.groupBy(number).applyInArrow(lambda group: function(group), from_arrow_schema(schema))
+    return dealt.groupBy(number).applyInArrow(on_group, from_arrow_schema(schema))
