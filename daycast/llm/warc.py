@@ -1,6 +1,7 @@
 """Single WARC 1.1 records (ISO 28500) and their lines in a CDXJ index."""
 
 import json
+import re
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
@@ -15,6 +16,10 @@ IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-d
 PAGE_ID_FIELD = "WARC-Page-ID"
 
 _BLANK_LINE = b"\r\n\r\n"
+# Crawlers record what a server sent, and some servers end their lines without a carriage return.
+_END_OF_HTTP_HEADER = re.compile(rb"\n\r?\n")
+_SENT_IN_CHUNKS = re.compile(rb"\ntransfer-encoding:[^\n]*chunked", re.IGNORECASE)
+_CHUNK_SIZE = re.compile(rb"(?:\A|\r?\n)([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\n]*)?\r?\n")
 
 
 def payload_digest(payload: Column | str) -> Column:
@@ -52,10 +57,26 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def payload_of(fields: Mapping[str, str], block: bytes) -> bytes | None:
-    """What follows the HTTP header, if the block has one. A revisit has no payload of its own."""
+    """The body of an HTTP message without its chunk framing, or any other block whole. A revisit has none."""
     if fields.get("warc-type") == REVISIT:
         return None
-    return block.partition(_BLANK_LINE)[2] if fields.get("content-type", "").startswith("application/http") else block
+    if not fields.get("content-type", "").startswith("application/http"):
+        return block
+    if not (header_end := _END_OF_HTTP_HEADER.search(block)):
+        return b""
+    body = block[header_end.end() :]
+    return _joined_chunks(body) if _SENT_IN_CHUNKS.search(block, 0, header_end.start()) else body
+
+
+def _joined_chunks(body: bytes) -> bytes:
+    """A body that is no complete series of chunks stays as it is: some crawlers join them but keep the header."""
+    chunks, position = [], 0
+    while line := _CHUNK_SIZE.match(body, position):
+        if not (size := int(line[1], 16)):
+            return b"".join(chunks)
+        position = line.end() + size
+        chunks.append(body[line.end() : position])
+    return body
 
 
 def format_index_line(url: str, timestamp: str, **details: object) -> bytes:
