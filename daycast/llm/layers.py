@@ -10,18 +10,21 @@ import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from urllib.parse import unquote
 
+import numpy as np
 import zstandard
 
+from daycast.llm.ragged import offsets_of
+
 # Invisible characters, and the full-width forms of ASCII.
 LOOKALIKES = (
     "\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}-\N{ZERO WIDTH JOINER}\N{WORD JOINER}\N{ZERO WIDTH NO-BREAK SPACE}"
     "\N{FULLWIDTH EXCLAMATION MARK}-\N{FULLWIDTH TILDE}"
 )
 # An RE2 pattern that every text with something to decode matches.
-DECODING_HINT = rf"%[0-9A-Fa-f]{{2}}|\\[uUx]|&[#a-z]|[{LOOKALIKES}]|[A-Za-z0-9+/_-]{{16}}"
+DECODING_HINT = rf"%[0-9A-Fa-f]{{2}}|\\[uUx]|&[#a-z]|[{LOOKALIKES}]|\x00[ -~]\x00|[A-Za-z0-9+/_-]{{16}}"
 
 
 class TooLarge(Exception):
@@ -59,6 +62,12 @@ def _as_bytes(text: str) -> bytes:
     return text.encode("utf-8", "surrogateescape")
 
 
+def _byte_offsets(text: str) -> np.ndarray:
+    """Where each character starts in ``_as_bytes``, followed by where the last one ends."""
+    codes = np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")
+    return offsets_of(np.searchsorted([0, 0x80, 0x800, 0x10000], codes, "right"))
+
+
 def _unescape(escape: str) -> str:
     if escape[0] == "&":
         return html.unescape(escape)
@@ -82,6 +91,8 @@ _ESCAPES = {
         ),
         _unescape,
     ),
+    # In either byte order, UTF-16 has a zero byte between any two ASCII characters.
+    "utf-16": (re.compile(r"\x00(?:(?=[ -~]\x00)|(?<=\x00[ -~]\x00))"), lambda _: ""),
 }
 # Either alphabet, possibly wrapped at 76 or 64 columns. Sixteen characters hold the shortest secret.
 _BASE64 = re.compile(r"(?<![\w+/-])(?=[\w+/-]{16})(?:[\w+/-]{76}\r?\n|[\w+/-]{64}\r?\n)*[\w+/-]*={0,2}", re.ASCII)
@@ -163,10 +174,13 @@ def _from_base64(layer: Layer, match: re.Match) -> Iterator[Layer]:
         return
     digits = re.sub("[\r\n=]", "", run)
     breaks = [found.start() - removed for removed, found in enumerate(re.finditer("[\r\n]", run))]
+    byte_offsets = cache(_byte_offsets)
 
     def to_parent(text: str, skipped: int, start: int, end: int) -> tuple[int, int]:
-        if not text.isascii():
-            start, end = len(_as_bytes(text[:start])), len(_as_bytes(text[:end]))
+        if end - start == len(text):
+            end = (len(digits) - skipped) * 3 // 4
+        elif not text.isascii():
+            start, end = byte_offsets(text)[[start, end]].tolist()
         first, last = skipped + start * 4 // 3, skipped + (end * 4 + 2) // 3
         stop = match.end() if last >= len(digits) else match.start() + last + bisect_right(breaks, last - 1)
         return match.start() + first + bisect_right(breaks, first), stop

@@ -48,6 +48,9 @@ RULES = (
     *BASE_RULES,
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\r\n]*(?:-----END [A-Z ]{1,40}-----)?"),
     Rule("url_login", r"://[\w.%+-]{1,64}:[\w.%+!$*~-]{4,128}@"),
+    Rule("bearer", r"Bearer +[\w.~+/-]{20,}=*"),
+    # A JSON Web Token: two JSON objects and a signature, each in URL-safe base64.
+    Rule("web_token", r"\beyJ[\w-]{8,1000}\.eyJ[\w-]{8,}\.[\w-]{16,}"),
 )
 
 

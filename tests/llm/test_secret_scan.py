@@ -78,6 +78,26 @@ def test_spans_map_back_to_exactly_the_encoded_characters(before, encoded, after
     assert scan_text(before + encoded + after) == [("assign", len(before), len(before + encoded), layers)]
 
 
+@pytest.mark.parametrize("encoding", ["utf-16", "utf-16-le", "utf-16-be"])
+def test_a_secret_is_found_in_base64_of_utf_16(encoding):
+    found = scan_text(base64.b64encode(f"set {SECRET}".encode(encoding)).decode())
+    assert [(kind, layers) for kind, _, _, layers in found] == [("assign", ("base64", "utf-16"))]
+
+
+def test_each_of_many_secrets_between_binary_data_is_located():
+    line = b"\xff\xc3" + "é模😀 token=abcdef \r\n".encode()
+    found = scan_text(base64.b64encode(line * 30_000).decode())
+    assert found == [("assign", 36 * number + 16, 36 * number + 32, ("base64",)) for number in range(30_000)]
+
+
+def test_tokens_are_redacted_without_an_assignment(spark):
+    parts = '{"alg":"HS256"}', '{"sub":"nobody"}', "not a real signature"
+    web_token = ".".join(map(ENCODINGS["url-safe"], parts))
+    texts = [f"a {web_token} b", f"Bearer {'x1.' * 8}", "Bearer of bad news", "\0".join(SECRET)]
+    redacted = documents(spark, enumerate(texts)).select("doc_id", without_secrets())
+    assert [text for _, text in tuples(redacted)] == ["a [WEB_TOKEN] b", "[BEARER]", texts[2], "[ASSIGN]"]
+
+
 def test_a_plain_secret_beside_an_escape_is_reported_once():
     assert scan_text(f"%20 {SECRET}") == [("assign", 4, 4 + len(SECRET), ())]
 
