@@ -59,11 +59,13 @@ def _explain_test_users(model: SubscriberModel, users: DataFrame, outputs: Outpu
     return values.withColumn("prediction", F.col("prediction").cast("int"))
 
 
-def _explain(users: DataFrame, outputs: Outputs, learner: Learner, model_dir: str | None) -> DataFrame:
+def _explain(
+    users: DataFrame, outputs: Outputs, learner: Learner, preparation: Preparation, model_dir: str | None
+) -> DataFrame:
     if model_dir:
         model = SubscriberModel.load(outputs.spark, model_dir)
     else:
-        model = fit_classifier(users.where(_in_split("train", "val")), learner)
+        model = fit_classifier(users.where(_in_split("train", "val")), learner, preparation=preparation)
         model.save(outputs.spark, outputs.path(MODEL_NAME))
     return _explain_test_users(model, users, outputs)
 
@@ -212,6 +214,7 @@ def score_new_users(
     output_dir: str | None = None,
     *,
     learner: Learner = Boosting(),
+    preparation: Preparation = Preparation(),
     model_dir: str | None = None,
 ) -> DataFrame:
     """Score the users of a usage delivery with a saved model, and write them as ``new_user_scores``.
@@ -222,7 +225,7 @@ def score_new_users(
     outputs = Outputs(spark, output_dir)
     if model_dir is None:
         model_dir = outputs.path(MODEL_NAME)
-        fit_classifier(known_users(spark, input_dir), learner).save(spark, model_dir)
+        fit_classifier(known_users(spark, input_dir), learner, preparation=preparation).save(spark, model_dir)
     decided = SubscriberModel.load(spark, model_dir).decide(usage_csv_to_features(spark, input_dir, outputs.folder))
     return outputs.write("new_user_scores", decided.select(USER, SCORE, "predicted", LABEL))
 
@@ -241,6 +244,7 @@ def shapley_values(
     output_dir: str | None = None,
     *,
     learner: Learner = Boosting(),
+    preparation: Preparation = Preparation(),
     model_dir: str | None = None,
 ) -> DataFrame:
     """Explain each test user's 0/1 prediction as one contribution per feature.
@@ -248,7 +252,7 @@ def shapley_values(
     Explains the model in ``model_dir``, or fits and saves ``subscriber_model`` as
     ``boosted_classifier_scores`` does. Writes ``background_users``.
     """
-    return _explain(split_users(spark, input_dir), Outputs(spark, output_dir), learner, model_dir)
+    return _explain(split_users(spark, input_dir), Outputs(spark, output_dir), learner, preparation, model_dir)
 
 
 @job
@@ -258,10 +262,11 @@ def feature_importance(
     output_dir: str | None = None,
     *,
     learner: Learner = Boosting(),
+    preparation: Preparation = Preparation(),
     model_dir: str | None = None,
 ) -> DataFrame:
     """Rank the features by the mean size of their contributions in ``shapley_values``."""
-    values = shapley_values(spark, input_dir, output_dir, learner=learner, model_dir=model_dir)
+    values = shapley_values(spark, input_dir, output_dir, learner=learner, preparation=preparation, model_dir=model_dir)
     return shapley.feature_importance(values)
 
 
@@ -273,11 +278,12 @@ def top_features(
     *,
     top: int = 7,
     learner: Learner = Boosting(),
+    preparation: Preparation = Preparation(),
     model_dir: str | None = None,
 ) -> DataFrame:
     """Cut the feature table down to its ``top`` most important features, as one row per user and feature."""
     users = split_users(spark, input_dir)
-    ranking = shapley.feature_importance(_explain(users, Outputs(spark, output_dir), learner, model_dir))
+    ranking = shapley.feature_importance(_explain(users, Outputs(spark, output_dir), learner, preparation, model_dir))
     chosen = [row[FEATURE] for row in ranking.orderBy("importance_rank").take(top)]
     rank = F.array_position(F.lit(chosen), F.col(FEATURE)).cast("int")
     return melt(users, chosen, [USER, LABEL]).select(

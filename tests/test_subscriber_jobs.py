@@ -7,7 +7,7 @@ from pyspark.ml.classification import LogisticRegression
 
 from daycast.functions.metrics import outcome_counts
 from daycast.models.boosting import Boosting
-from daycast.models.classifier import SubscriberModel
+from daycast.models.classifier import Preparation, SubscriberModel
 from daycast.models.joint_boosting import fit_jointly
 from daycast.models.selection import Candidate
 from daycast.models.weight_search import with_folds
@@ -98,6 +98,21 @@ def test_features_that_the_model_never_uses_have_no_importance_and_rank_by_name(
     assert unimportant == sorted(unimportant)
 
 
+@pytest.mark.parametrize(
+    "job, splits",
+    [(subscribers.feature_importance, ["train", "val"]), (subscribers.score_new_users, ["train", "val", "test"])],
+)
+def test_a_model_is_scaled_by_the_plausible_users_that_it_is_fitted_on(spark, learnable_data, job, splits):
+    outputs, preparation = Outputs(spark), Preparation(drop_outliers=True, scale=True)
+    result = job(spark, learnable_data, outputs.folder, learner=LogisticRegression(maxIter=3), preparation=preparation)
+    assert not result.isEmpty()
+    plausible = run_sql("outlier_rules", learnable_data).to_pandas()
+    offered = split_users(spark, learnable_data).toPandas().query("split in @splits")
+    fitted = plausible[plausible.id_for_vendor.isin(offered.id_for_vendor)]
+    scaling = SubscriberModel.load(spark, outputs.path("subscriber_model")).classifier.scaling
+    assert {name: mean for name, mean, _ in scaling} == pytest.approx(fitted[list(MEASURED_FEATURES)].mean().to_dict())
+
+
 def test_any_classifier_can_be_evaluated_at_any_threshold(spark, odd_data):
     report = subscribers.evaluate_classifier(spark, odd_data, learner=LogisticRegression(maxIter=5), threshold=0.0)
     rows = report.toPandas().set_index("population")
