@@ -15,6 +15,7 @@ from daycast.llm.pivotal import FAN_IN, choose_in_two_tiers
 from daycast.operators.joins import join_null_safe
 from daycast.operators.ordering import scan_in_order, with_row_number
 from daycast.operators.rows import constant_table
+from daycast.session import shuffle_partitions
 from daycast.storage import scratch_tables, stored
 
 SOURCE = "source"
@@ -23,6 +24,7 @@ MAX_REPEATS = 3
 
 # A document is large if it has more than this share of its source, and more than twice the mean size there.
 _LARGE_SHARE = 0.01
+_COPIES_PER_PORTION = 1024
 
 # Weights by source name, where a source that is not named weighs 0, or weights that repeat over the sources
 # in the order of their code points, with the null source last.
@@ -68,14 +70,30 @@ def plan_mix(
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, each as often as ``plan`` takes it. One row stands for all of its unit."""
+    """The rows of ``docs``, unchanged, each as often as ``plan`` takes it.
+
+    One row stands for all of its unit. The copies of a much-repeated row are made by many tasks.
+    """
+    most_rows, most_copies = plan.agg(*(F.zeroifnull(F.max(name)) for name in ("rows", "copies"))).first()
     rows = docs.select(_unit().alias("unit"), F.struct("*").alias("row"))
-    if not plan.where("rows > 1").isEmpty():
+    if most_rows > 1:
         rows = rows.groupBy("unit").agg(F.min_by("row", F.to_json("row")).alias("row"))
     taken = rows.join(plan.where("copies > 0").select("unit", "copies"), "unit")
+    if most_copies > _COPIES_PER_PORTION:
+        taken = _in_portions(taken)
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
+def _in_portions(taken: DataFrame) -> DataFrame:
+    """Share large numbers of ``copies`` among several rows, and deal those to all tasks. The others stay in place."""
+    copies, limit = F.col("copies"), F.lit(_COPIES_PER_PORTION)
+    numbers = F.explode(F.sequence(F.lit(0), F.ceil(copies / limit) - 1))
+    many, tasks = taken.where(copies > limit).withColumn("portion", numbers), shuffle_partitions(taken.sparkSession)
+    dealt = many.repartitionById(tasks, F.pmod(F.hash("unit") + F.col("portion"), F.lit(tasks)).cast("int"))
+    portions = dealt.withColumn("copies", F.least(copies - F.col("portion") * limit, limit)).drop("portion")
+    return taken.where(copies <= limit).unionByName(portions)
+
+
 def _unit() -> Column:
     return F.md5(F.to_json(F.struct(DOC_ID, SOURCE, F.xxhash64(TEXT).alias(TEXT))))
 

@@ -72,6 +72,16 @@ def test_small_documents_make_up_for_the_rounding_of_a_giant_one(spark):
     assert tuples(plan.groupBy("target").sum("taken")) == [(1500, 1500), (4500, 4500)]
 
 
+def test_the_copies_of_a_row_that_fills_most_of_the_table_are_made_by_many_tasks(spark, as_if_large, configure):
+    configure("spark.sql.shuffle.partitions", "8")
+    rows = [(0, "the same row", None, "a")] * 50_000 + [(n, "another", None, "a") for n in range(1, 20)]
+    docs = documents(spark, rows)
+    mixed = apply_mix(docs, plan_mix(docs))
+    made = mixed.groupBy("doc_id", F.spark_partition_id().alias("task")).count().toPandas()
+    assert made.groupby("doc_id")["count"].sum().tolist() == [50_000] + [1] * 19
+    assert made["count"].max() < 50_000 / 6 and mixed.columns == docs.columns
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     docs = documents(spark, [])
     assert apply_mix(docs, plan_mix(docs)).isEmpty()
