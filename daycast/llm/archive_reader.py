@@ -2,7 +2,8 @@
 
 Three tables lead from a folder to its records: ``list_members`` parses each archive's ZIP directory,
 ``locate_records`` turns its indexes into byte ranges, and ``read_ranges`` fetches those. Filter the ranges, by
-``url`` for instance, and only those bytes are read. A large archive is shared among many tasks.
+``url`` for instance, and only those bytes are read. A large archive is shared among many tasks, each of which
+fetches neighbouring records in one read.
 """
 
 import gzip
@@ -188,10 +189,22 @@ def _entry(archive: str, details: dict) -> dict:
     return {"archive": archive, "file": posixpath.basename(details["filename"]), "url": details.get("url"), **position}
 
 
+def _in_runs(ranges: Iterator[dict]) -> Iterator[dict]:
+    """Join stored ranges that touch, because on an object store every read is a request of its own."""
+    run = next(ranges)
+    for where in ranges:
+        if run["method"] == where["method"] == STORED and run["start"] + run["size"] == where["start"]:
+            run["size"] += where["size"]
+        else:
+            yield run
+            run = where
+    yield run
+
+
 def _read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for archive, ranges in _by_archive(batches):
         with _opened(archive) as file:
-            records = (record for where in ranges for record in warc.parse_records(_open_range(file, where)))
+            records = (record for run in _in_runs(ranges) for record in warc.parse_records(_open_range(file, run)))
             yield from _batched((_record(archive, *record) for record in records), _RECORDS)
 
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from daycast.llm import jobs, warc
+from daycast.llm import archive_reader, jobs, warc
 from daycast.llm.archive_reader import list_members, locate_records, read_archives, read_ranges, resolve_revisits
 from daycast.llm.archive_writer import write_archives
 from daycast.llm.zip_directory import BrokenArchive, read_members
@@ -86,6 +86,17 @@ def test_a_lookup_reads_only_its_range_and_damage_elsewhere_is_named(spark, tmp_
         read_ranges(ranges).collect()
 
 
+def test_neighbouring_records_are_fetched_in_one_read(spark, tmp_path, monkeypatch):
+    folder = str(tmp_path / "archives")
+    write_archives(pages(spark, [(n, f"urn:{n}", f"page {n}") for n in range(6)]).coalesce(1), folder)
+    wanted = locate_records(list_members(spark, folder)).toArrow().sort_by("start").take([0, 1, 2, 4, 4, 5])
+    reads, open_range = [], archive_reader._open_range
+    monkeypatch.setattr(archive_reader, "_open_range", lambda file, run: reads.append(run) or open_range(file, run))
+    records = pa.Table.from_batches(archive_reader._read_records(wanted.to_batches()))
+    assert records["url"].to_pylist() == wanted["url"].to_pylist()
+    assert len(reads) == 3 and sum(run["size"] for run in reads) == sum(wanted["size"].to_pylist())
+
+
 def test_archives_of_other_tools_are_read_with_or_without_an_index(spark, tmp_path):
     a, b, c, d, e = (warc.format_record({"warc-type": "resource"}, name.encode()) for name in "abcde")
     index = b"!meta 0 {}\n" + b"".join(
