@@ -112,4 +112,4 @@ def predicted_languages(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, input_dir: str, *, seed: int = 0) -> DataFrame:
     """Say how many words of each document a mix takes whose sources weigh 5, 2 and 1 in turn."""
-    return mixing.plan_mix(read_corpus(spark, input_dir), seed=seed).drop("rows", "unit")
+    return mixing.plan_by_row(mixing.plan_mix(read_corpus(spark, input_dir), seed=seed))

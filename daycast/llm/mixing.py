@@ -7,7 +7,7 @@ document of its target, where independent draws would miss it by a random amount
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from daycast.llm.corpus import DOC_ID, TEXT, WORD, whole_text
@@ -69,29 +69,49 @@ def plan_mix(
         return stored(plan.select(DOC_ID, "size", "source_size", "target", "taken", "copies", SOURCE, "rows", "unit"))
 
 
-def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
+def plan_by_row(plan: DataFrame) -> DataFrame:
+    """A plan with one row per input row, and without ``unit`` and ``rows``. Equal rows share their copies evenly."""
+    extra = (F.col("number") < F.col("copies") % F.col("rows")).cast("bigint")
+    copies = F.expr("copies div rows") + extra
+    rows = _repeated(plan, "rows", _largest(plan).rows)
+    return rows.withColumns({"copies": copies, "taken": copies * F.col("size")}).drop("unit", "rows", "number")
+
+
+def apply_mix(docs: DataFrame, plan: DataFrame, copy_column: str | None = None) -> DataFrame:
     """The rows of ``docs``, unchanged, each as often as ``plan`` takes it.
 
     One row stands for all of its unit. The copies of a much-repeated row are made by many tasks.
+    ``copy_column`` numbers a unit's copies from 0, and replaces a column of that name.
     """
-    most_rows, most_copies = plan.agg(*(F.zeroifnull(F.max(name)) for name in ("rows", "copies"))).first()
+    largest = _largest(plan)
     rows = docs.select(_unit().alias("unit"), F.struct("*").alias("row"))
-    if most_rows > 1:
+    if largest.rows > 1:
         rows = rows.groupBy("unit").agg(F.min_by("row", F.to_json("row")).alias("row"))
     taken = rows.join(plan.where("copies > 0").select("unit", "copies"), "unit")
-    if most_copies > _COPIES_PER_PORTION:
-        taken = _in_portions(taken)
-    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
-
-
-def _in_portions(taken: DataFrame) -> DataFrame:
-    """Share large numbers of ``copies`` among several rows, and deal those to all tasks. The others stay in place."""
-    copies, limit = F.col("copies"), F.lit(_COPIES_PER_PORTION)
-    numbers = F.explode(F.sequence(F.lit(0), F.ceil(copies / limit) - 1))
-    many, tasks = taken.where(copies > limit).withColumn("portion", numbers), shuffle_partitions(taken.sparkSession)
-    dealt = many.repartitionById(tasks, F.pmod(F.hash("unit") + F.col("portion"), F.lit(tasks)).cast("int"))
-    portions = dealt.withColumn("copies", F.least(copies - F.col("portion") * limit, limit)).drop("portion")
-    return taken.where(copies <= limit).unionByName(portions)
+    row = F.col("row").withField(copy_column, F.col("number")) if copy_column else F.col("row")
+    return _repeated(taken, "copies", largest.copies).select(row.alias("row")).select("row.*")
+
+
+def _largest(plan: DataFrame) -> Row:
+    return plan.agg(*(F.zeroifnull(F.max(name)).alias(name) for name in ("rows", "copies"))).first()
+
+
+def _repeated(units: DataFrame, times: str, most: int) -> DataFrame:
+    """Each row as often as its column ``times`` says, from 1 to ``most``, with a ``number`` from 0.
+
+    Large counts are cut into portions, which are dealt to all tasks. The other rows stay in place.
+    """
+    count, limit = F.col(times), _COPIES_PER_PORTION
+    portions = units.where(count <= limit).withColumn("portion", F.lit(0))
+    if most > limit:
+        tasks = shuffle_partitions(units.sparkSession)
+        numbers = F.explode(F.sequence(F.lit(0), F.ceil(count / limit) - 1))
+        task = F.pmod(F.hash("unit") + F.col("portion"), F.lit(tasks)).cast("int")
+        many = units.where(count > limit).withColumn("portion", numbers)
+        portions = portions.unionByName(many.repartitionById(tasks, task))
+    first = F.col("portion") * limit
+    number = F.explode(F.sequence(first, F.least(first + limit, count) - 1))
+    return portions.withColumn("number", number).drop("portion")
 
 
 def _unit() -> Column:

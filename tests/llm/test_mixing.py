@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daycast.llm import jobs, statements
-from daycast.llm.mixing import apply_mix, plan_mix
+from daycast.llm.mixing import apply_mix, plan_by_row, plan_mix
 from daycast.llm.pivotal import choose_units
 from daycast.storage import scratch_tables
 from tests.llm.support import documents, run_sql
@@ -84,7 +84,19 @@ def test_the_copies_of_a_row_that_fills_most_of_the_table_are_made_by_many_tasks
 
 def test_an_empty_table_gives_an_empty_mix(spark):
     docs = documents(spark, [])
-    assert apply_mix(docs, plan_mix(docs)).isEmpty()
+    plan = plan_mix(docs)
+    assert apply_mix(docs, plan).isEmpty() and plan_by_row(plan).isEmpty()
+
+
+def test_equal_rows_share_their_copies_evenly_and_every_copy_has_its_own_number(spark):
+    rows = [(1, "w", None, "a")] * 2000 + [(2, "w w", None, "b")] * 1000 + [(None, None, None, None)] * 2
+    docs = documents(spark, rows)
+    plan = plan_mix(docs, {"a": 3, "b": 1})
+    shares = plan_by_row(plan).groupBy("doc_id", "size", "taken").count()
+    assert tuples(shares) == [(None, 0, 0, 2), (1, 1, 1, 1000), (1, 1, 2, 1000), (2, 2, 0, 500), (2, 2, 2, 500)]
+    numbered = apply_mix(docs, plan, copy_column="copies")
+    assert numbered.columns == docs.columns
+    assert tuples(numbered, "doc_id", "copies") == [*((1, n) for n in range(3000)), *((2, n) for n in range(500))]
 
 
 def test_the_job_has_the_targets_of_its_sql_and_comes_near_them(spark, small_data):
