@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daycast.functions.expressions import as_column
 from daycast.llm.corpus import DOC_ID, TEXT
 from daycast.llm.tasks import ROW_BYTES
 from daycast.operators.ordering import scan_in_order
@@ -15,15 +16,15 @@ from daycast.operators.ordering import scan_in_order
 MAX_BLOCKS = 1 << 22
 
 
-def id_order() -> Column:
-    """A document's place in the order of ids. Rows without an id come last."""
-    return F.coalesce(F.col(DOC_ID).cast("bigint"), F.lit(np.iinfo(np.int64).max))
+def id_order(key: Column | str = DOC_ID) -> Column:
+    """A document's place in the order of ids, or of another integer ``key``. Rows without one come last."""
+    return F.coalesce(as_column(key).cast("bigint"), F.lit(np.iinfo(np.int64).max))
 
 
-def block_ends(docs: DataFrame, block_bytes: int) -> np.ndarray:
+def block_ends(docs: DataFrame, block_bytes: int, key: Column | str = DOC_ID) -> np.ndarray:
     """The ``id_order`` with which each block ends, ascending. An id with text for several blocks ends them all."""
     size = F.sum(F.zeroifnull(F.octet_length(TEXT)).cast("bigint") + ROW_BYTES)
-    sizes = docs.groupBy(id_order().alias("place")).agg(size.alias("bytes"))
+    sizes = docs.groupBy(id_order(key).alias("place")).agg(size.alias("bytes"))
     step = f"greatest({block_bytes}, total_bytes div {MAX_BLOCKS} + 1)"
     ended = F.expr(f"running_bytes div {step} - (running_bytes - bytes) div {step}")
     is_last = (F.col("running_bytes") == F.col("total_bytes")).cast("bigint")

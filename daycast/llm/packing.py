@@ -1,4 +1,4 @@
-"""Packing documents, in the order of their ids, into training sequences with little padding.
+"""Packing documents, in a given order, into training sequences with little padding.
 
 Texts are encoded where they are read, and their ids are shuffled once, into blocks of consecutive documents.
 Each block is cut optimally by ``window_cuts``. The division costs less than one sequence per block.
@@ -31,7 +31,7 @@ ID_FORMAT = "<u4"
 _SENTENCE_END = r"""[.!?。！？]["')\]]*$"""
 
 _PIECE = pa.struct(dict.fromkeys([DOC_ID, "occurrence", "start", "length", "doc_tokens", "offset"], pa.int64()))
-_ENCODED = pa.schema({"block": pa.int32(), DOC_ID: pa.int64(), "ids": pa.binary()})
+_ENCODED = pa.schema({"block": pa.int32(), "place": pa.int64(), DOC_ID: pa.int64(), "ids": pa.binary()})
 _SEQUENCES = pa.schema(
     {"sequence_id": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary(), "pieces": pa.list_(_PIECE)}
 )
@@ -44,6 +44,7 @@ def pack(
     end_id: int = END_OF_DOCUMENT,
     penalties: CutPenalties = CutPenalties(),
     block_bytes: int = BLOCK_BYTES,
+    order: Column | str = DOC_ID,
 ) -> DataFrame:
     """One row per sequence: ``sequence_id``, ``n_tokens``, ``ids``, ``pieces`` and ``padded_length``.
 
@@ -51,6 +52,9 @@ def pack(
     gaps. Every row of ``docs`` is packed whole and followed by ``end_id``, so a null or empty text is that id
     alone. Rows without an id come last. Rows that share an id are all packed, and their pieces differ in
     ``occurrence``, which is unique to an input row. Other columns are ignored. Reruns give the same rows.
+
+    ``order`` may be any integer that follows from a row's values. A hash of the id and the number of the copy
+    shuffles a mix at no extra cost, so that a document's copies do not share a sequence.
     """
     if window < 1:
         raise ValueError("The window must hold at least one token.")
@@ -59,8 +63,8 @@ def pack(
     ends_sentence[: len(spellings)] = pc.match_substring_regex(pa.array(spellings), _SENTENCE_END)
     in_transit = "<u2" if len(ends_sentence) <= 1 << 16 else ID_FORMAT
 
-    texts = docs.select(F.col(DOC_ID).cast("bigint"), id_order().alias("place"), whole_text().alias(TEXT))
-    encode = partial(_encode, tokenizer, end_id, in_transit, block_ends(docs, block_bytes))
+    texts = docs.select(F.col(DOC_ID).cast("bigint"), id_order(order).alias("place"), whole_text().alias(TEXT))
+    encode = partial(_encode, tokenizer, end_id, in_transit, block_ends(docs, block_bytes, order))
     cut = partial(_cut_block, in_transit, ends_sentence, window, penalties)
     sequences = map_numbered_groups(map_batches(texts, encode, _ENCODED), "block", cut, _SEQUENCES)
     return sequences.withColumn("padded_length", _padded_length(F.col("n_tokens"), window))
@@ -94,13 +98,13 @@ def _encode(
 
         ids = tokenizer.encode(documents[TEXT])
         ended = Ragged(np.insert(ids.values, ids.offsets[1:], end_id), ids.offsets + np.arange(len(ids.offsets)))
-        yield pa.record_batch([blocks, documents[DOC_ID], ended.to_binary(in_transit)], schema=_ENCODED)
+        yield pa.record_batch([blocks, places, documents[DOC_ID], ended.to_binary(in_transit)], schema=_ENCODED)
 
 
 def _cut_block(
     in_transit: str, ends_sentence: np.ndarray, window: int, penalties: CutPenalties, block: pa.Table
 ) -> pa.Table:
-    block = block.sort_by([(DOC_ID, "ascending"), ("ids", "ascending")])
+    block = block.sort_by([(name, "ascending") for name in ("place", DOC_ID, "ids")])
     stream = Ragged.from_binary(block["ids"], in_transit)
     sentence_ends = np.flatnonzero(ends_sentence[stream.values]) + 1
     positions, costs = possible_cuts(stream.offsets[1:], sentence_ends, window, penalties)

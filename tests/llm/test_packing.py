@@ -9,6 +9,7 @@ import pytest
 import tokenizers
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from daycast.llm import jobs
 from daycast.llm.packing import pack, pieces_of
@@ -69,6 +70,15 @@ def test_a_much_repeated_row_is_spread_over_blocks(spark):
     assert max(Counter(number >> 32 for number in occurrences).values()) < 120
 
 
+def test_a_hashed_order_is_kept_and_parts_the_copies_of_a_document(spark):
+    docs = documents(spark, [(n, f"text {n}") for n in range(300)]).withColumn("copy", F.explode(F.lit([0, 1, 2])))
+    order = F.xxhash64("doc_id", "copy")
+    sequences = pack(docs, Tokenizer.load(), window=20, block_bytes=10_000, order=order)
+    placed = tuples(pieces_of(sequences), "sequence_id", "offset", "doc_id")
+    assert [doc_id for *_, doc_id in placed] == [doc_id for _, doc_id in tuples(docs.select(order, "doc_id"))]
+    assert len({(sequence_id, doc_id) for sequence_id, _, doc_id in placed}) > 0.98 * len(placed)
+
+
 def test_an_empty_table_has_no_sequences(spark):
     assert pack(documents(spark, []), Tokenizer.load()).isEmpty()
 
