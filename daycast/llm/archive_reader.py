@@ -94,14 +94,19 @@ def read_ranges(ranges: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
 def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:
     """Give each revisit the ``columns`` of the record it refers to, and that record's page as ``refers_to``.
 
-    They are null where that record is absent. ``records`` is read several times, so store it first.
+    Many crawlers name no record. Such a revisit refers to the record with the same ``stated_digest``, and of
+    several to that of the largest page. The columns are null where there is none. ``records`` is read several
+    times, so store it first.
     """
-    revisits = F.col("record_type").eqNullSafe(warc.REVISIT)
-    originals = records.where(~revisits)
-    wanted = records.where(revisits).select(F.col("refers_to_record").alias("record_id")).distinct()
-    sources = originals.join(wanted, "record_id", "left_semi").dropDuplicates(["record_id"])
-    sources = stored(sources.select("record_id", "page_id", *columns).toDF("refers_to_record", "refers_to", *columns))
-    resolved = records.where(revisits).drop(*columns).join(sources, "refers_to_record", "left")
+    is_revisit = F.col("record_type").eqNullSafe(warc.REVISIT)
+    originals, revisits = records.where(~is_revisit), records.where(is_revisit)
+    asking = revisits.select(F.coalesce("refers_to_record", "stated_digest").alias("name"), F.struct("*").alias("own"))
+    source = F.struct(F.col("page_id").alias("refers_to"), *columns).alias("source")
+    offers = originals.select(F.explode(F.array("record_id", "stated_digest")).alias("name"), source)
+    wanted = offers.join(asking.select("name").distinct(), "name", "left_semi")
+    sources = stored(wanted.groupBy("name").agg(F.max("source").alias("source")))
+    own = [F.col("own")[name].alias(name) for name in records.columns if name not in columns]
+    resolved = asking.join(sources, "name", "left").select(*own, "source.*")
     return originals.unionByName(resolved, allowMissingColumns=True)
 
 

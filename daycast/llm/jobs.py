@@ -55,7 +55,7 @@ def archived_pages(
     write_archives(read_corpus(spark, input_dir, "pages"), archive_dir, min_revisit_bytes)
     measures = {"payload_bytes": F.length("payload").cast("bigint"), "payload_digest": warc.payload_digest("payload")}
     records = archive_reader.read_archives(spark, archive_dir).withColumns(measures)
-    records = stored(records.select("page_id", *measures, "record_type", "record_id", "refers_to_record"))
+    records = stored(records.drop("archive", "url", "date", "payload"))
     resolved = archive_reader.resolve_revisits(records, list(measures))
     return resolved.select("page_id", *measures, "record_type", "refers_to")
 

@@ -121,3 +121,29 @@ def test_the_job_reports_the_full_payload_of_responses_and_revisits(spark, tmp_p
 
     expected = [record(page_id, (html or "").encode(), 399 if html else 2) for page_id, _, html in rows]
     assert tuples(jobs.archived_pages(spark, str(tmp_path))) == expected
+
+
+def test_a_revisit_that_names_no_record_is_resolved_by_its_digest(spark, as_if_large):
+    schema = "page_id long, record_id string, record_type string, stated_digest string, refers_to_record string"
+    rows = [
+        (1, "<a>", "response", "sha1:A", None, b"a"),
+        *[(2, "<b>", "response", "sha1:A", None, b"a")] * 2,
+        (3, None, None, None, None, b"nameless"),
+        (4, "<d>", "revisit", "sha1:A", "<a>", None),
+        (5, "<e>", "revisit", "sha1:A", None, None),
+        (6, "<f>", "revisit", "sha1:ABSENT", None, None),
+        (7, "<g>", "revisit", None, None, None),
+    ]
+    records = spark.createDataFrame(rows, f"{schema}, payload binary")
+    records = records.withColumns(dict.fromkeys(["name", "own", "source"], F.lit("extra")))
+    resolved = resolve_revisits(records)
+    assert resolved.columns == [*records.columns, "refers_to"]
+    assert tuples(resolved, "page_id", "refers_to", "payload") == [
+        (1, None, b"a"),
+        *[(2, None, b"a")] * 2,
+        (3, None, b"nameless"),
+        (4, 1, b"a"),
+        (5, 2, b"a"),
+        (6, None, None),
+        (7, None, None),
+    ]
