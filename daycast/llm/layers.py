@@ -24,7 +24,11 @@ LOOKALIKES = (
     "\N{FULLWIDTH EXCLAMATION MARK}-\N{FULLWIDTH TILDE}"
 )
 # An RE2 pattern that every text with something to decode matches.
-DECODING_HINT = rf"%[0-9A-Fa-f]{{2}}|\\[uUx]|&[#a-z]|[{LOOKALIKES}]|\x00[ -~]\x00|[A-Za-z0-9+/_-]{{16}}"
+DECODING_HINT = rf"""%[0-9A-Fa-f]{{2}}|\\[uUxnrt"'/\\]|&[#a-z]|[{LOOKALIKES}]|\x00[ -~]\x00|[A-Za-z0-9+/_-]{{16}}"""
+
+_CONTROL_ESCAPES = {"n": "\n", "r": "\r", "t": "\t"}
+_DAMAGE = OSError, EOFError, zlib.error, lzma.LZMAError, zstandard.ZstdError
+_PACKED_BYTES_AT_ONCE = 4096
 
 
 class TooLarge(Exception):
@@ -71,6 +75,8 @@ def _byte_offsets(text: str) -> np.ndarray:
 def _unescape(escape: str) -> str:
     if escape[0] == "&":
         return html.unescape(escape)
+    if escape[0] == "\\" and len(escape) == 2:
+        return _CONTROL_ESCAPES.get(escape[1], escape[1])
     if escape[0] == "\\":
         code = int(escape[2:], 16)
         return "\N{REPLACEMENT CHARACTER}" if 0xD800 <= code <= 0xDFFF or code > 0x10FFFF else chr(code)
@@ -85,7 +91,7 @@ _ESCAPES = {
     ),
     "unicode": (
         re.compile(
-            r"\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\x[0-9A-Fa-f]{2}"
+            r"""\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\x[0-9A-Fa-f]{2}|\\[nrt"'/\\]"""
             r"|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};|&(?:amp|apos|colon|equals|quot);"
             f"|[{LOOKALIKES}]"
         ),
@@ -102,13 +108,20 @@ def _unzstd(content: bytes, limit: int) -> bytes:
     return zstandard.ZstdDecompressor().stream_reader(content, read_across_frames=True).read(limit)
 
 
-def _unpack_streams(new_decompressor: Callable, content: bytes, limit: int) -> bytes:
-    """Unpack up to a limit, through all the streams that follow each other and begin alike."""
-    unpacked, magic = bytearray(), content[:2]
-    while content.startswith(magic) and len(unpacked) < limit:
-        decompressor = new_decompressor()
-        unpacked += decompressor.decompress(content, limit - len(unpacked))
-        content = decompressor.unused_data
+def _unpack_streams(new_decompressor: Callable, content: bytes, limit: int, step: int = _PACKED_BYTES_AT_ONCE) -> bytes:
+    """Unpack up to a limit or the first damage, through all the streams that follow each other and begin alike."""
+    unpacked, position = bytearray(), 0
+    try:
+        while content.startswith(content[:2], position) and len(unpacked) < limit:
+            decompressor = new_decompressor()
+            while not decompressor.eof and position < len(content) and len(unpacked) < limit:
+                portion = content[position : position + step]
+                unpacked += decompressor.decompress(portion, limit - len(unpacked))
+                position += len(portion) - len(decompressor.unused_data)
+    except _DAMAGE:
+        # A call that fails loses all its output. Single bytes lose the least.
+        if step > 1:
+            return _unpack_streams(new_decompressor, content, limit, step=1)
     return bytes(unpacked)
 
 
@@ -139,7 +152,7 @@ def _decompressed(layer: Layer, limit: int) -> Iterator[Layer]:
         if head.startswith(magic):
             try:
                 content = unpack(_as_bytes(layer.text), limit + 1)
-            except (OSError, EOFError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
+            except _DAMAGE:
                 return
             if len(content) > limit:
                 raise TooLarge

@@ -4,8 +4,10 @@ import base64
 import bz2
 import gzip
 import hashlib
+import json
 import lzma
 import re
+import time
 import zlib
 from functools import reduce
 from urllib.parse import quote
@@ -98,6 +100,26 @@ def test_tokens_are_redacted_without_an_assignment(spark):
     assert [text for _, text in tuples(redacted)] == ["a [WEB_TOKEN] b", "[BEARER]", texts[2], "[ASSIGN]"]
 
 
+def test_secrets_inside_json_strings_are_redacted_whole(spark):
+    key = f"-----BEGIN PRIVATE KEY-----\n{'MadeUp00' * 8}\nMade/Up=\n-----END PRIVATE KEY-----"
+    texts = [json.dumps(json.dumps({"password": "made-up-1"})), json.dumps(key).replace("/", "\\/"), r"C:\new\table"]
+    redacted = documents(spark, enumerate(texts)).select("doc_id", without_secrets())
+    assert [text for _, text in tuples(redacted)] == [r'"{\"[ASSIGN]\"}"', '"[PRIVATE_KEY]"', texts[2]]
+
+
+@pytest.mark.parametrize("module", [gzip, zlib, lzma])
+def test_what_precedes_the_damage_of_a_compressed_stream_is_scanned(module):
+    damaged = base64.b64encode(module.compress(SECRET.encode())[:-4] + b"oops").decode()
+    assert [span[:3] for span in scan_text(damaged) if span[1] == 0] == [("assign", 0, len(damaged))]
+
+
+def test_many_tiny_compressed_streams_take_linear_time():
+    encoded = base64.b64encode(zlib.compress(b"") * 400_000 + zlib.compress(SECRET.encode())).decode()
+    began = time.process_time()
+    assert ("assign", 0, len(encoded), ("base64", "zlib")) in scan_text(encoded)
+    assert time.process_time() - began < 15
+
+
 def test_a_plain_secret_beside_an_escape_is_reported_once():
     assert scan_text(f"%20 {SECRET}") == [("assign", 4, 4 + len(SECRET), ())]
 
