@@ -74,6 +74,7 @@ class Recognizer:
     ``score`` is that of a valid match without context, and ``context`` lists the words that raise it. ``hint`` is an
     RE2 pattern that every valid match contains. A pattern that begins with a repeated class should name the
     class as ``opening``: the search then tries a run of it once, not once per character, and finds the same.
+    A pattern of groups that may run on into the words after it should name their ``separator``.
     """
 
     kind: str
@@ -83,16 +84,23 @@ class Recognizer:
     is_valid: Callable[[str], bool] = bool
     opening: str | None = None
     hint: str = "[0-9]"
+    separator: str | None = None
 
-    def matches(self, text: str) -> Iterator[re.Match]:
-        """The leftmost matches that do not overlap. One that fails validation is dropped, not tried shorter."""
+    def spans(self, text: str) -> Iterator[tuple[int, int]]:
+        """The valid ones of the leftmost matches that do not overlap.
+
+        Only if there is a ``separator`` is a match that fails tried again without its last groups.
+        """
         here = re.compile(self.pattern)
         later = re.compile(f"(?<!{self.opening}){self.pattern}") if self.opening else here
         position = 0
         while match := here.match(text, position) or later.search(text, position):
-            position = match.end()
-            if self.is_valid(match[0]):
-                yield match
+            value = match[0]
+            while value and not self.is_valid(value):
+                value = value.rpartition(self.separator)[0] if self.separator else ""
+            position = match.start() + len(value or match[0])
+            if value:
+                yield match.start(), position
 
     def score_in_context(self, text: str, start: int, end: int) -> float:
         around = f"{text[max(start - CONTEXT_CHARS, 0) : start]} {text[end : end + CONTEXT_CHARS]}"
@@ -126,6 +134,7 @@ RECOGNIZERS = (
         0.85,
         "account bank compte cuenta iban konto transfer",
         _is_iban,
+        separator=" ",
     ),
     Recognizer("ipv6", r"(?<![\w:])[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:])", 0.6, _ADDRESS_WORDS, _is_ipv6),
     Recognizer("ssn", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])", 0.3, "security social ssn taxpayer", _is_ssn),
@@ -148,7 +157,7 @@ def scan_text(
     """
     spans, marked = [], bytearray(len(text))
     for recognizer in recognizers:
-        for start, end in (match.span() for match in recognizer.matches(text)):
+        for start, end in recognizer.spans(text):
             score = recognizer.score_in_context(text, start, end)
             if score >= min_score and (recognizer.score >= min_score or not any(marked[start:end])):
                 spans.append((recognizer.kind, start, end, score))

@@ -68,6 +68,17 @@ def test_checksums_confirm_and_context_adjusts(text, expected):
     assert [(kind, score) for kind, _, _, score in scan_text(text)] == expected
 
 
+@pytest.mark.parametrize("after", [" BIC", " BANK CODE X", " 2021"])
+def test_an_account_number_ends_where_its_checksum_holds(after):
+    account = "BE68 5390 0754 7034"
+    assert [span[:3] for span in scan_text(account + after) if span[0] == "iban"] == [("iban", 0, len(account))]
+
+
+def test_account_numbers_side_by_side_are_both_found():
+    found = scan_text(f"BE68 5390 0754 7034 {IBAN}")
+    assert [span[1:3] for span in found if span[0] == "iban"] == [(0, 19), (20, 47)]
+
+
 def test_long_runs_take_linear_time():
     began, many = time.process_time(), 300_000
     assert scan_text(" ".join(["a" * many + "@", "1" * many + ".1.1.1", "7" * many, "+1" + "(" * many])) == []
