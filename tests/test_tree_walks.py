@@ -39,3 +39,10 @@ def test_walking_the_trees_gives_the_credits_of_predicting_every_point(spark, us
 def test_boosted_trees_are_explained_without_a_row_per_point(users, model):
     values = shapley.shapley_values(model, users, shapley.sample_background(users, KEY, size=5), KEY)
     assert "point_no" not in physical_plan(values)
+
+
+def test_features_are_ranked_without_a_row_per_point(users, model):
+    background = shapley.sample_background(users, KEY, size=5)
+    ranking = shapley.feature_importance(shapley.shapley_values(model, users, background, KEY))
+    assert "point_no" not in physical_plan(ranking)
+    assert tuples(ranking)[-1] == ("unused", 0, 4)
