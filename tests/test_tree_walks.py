@@ -7,7 +7,9 @@ import pytest
 from daycast.models import shapley
 from daycast.models.boosting import Boosting
 from daycast.models.classifier import Preparation, fit_classifier
+from daycast.models.tabular import TabularModel
 from daycast.models.tree_export import trees_of
+from daycast.plans import subscribers
 from tests.support import NAN, physical_plan, tuples
 
 FEATURES, KEY = ["a", "b", "c", "unused"], "id_for_vendor"
@@ -46,3 +48,15 @@ def test_features_are_ranked_without_a_row_per_point(users, model):
     ranking = shapley.feature_importance(shapley.shapley_values(model, users, background, KEY))
     assert "point_no" not in physical_plan(ranking)
     assert tuples(ranking)[-1] == ("unused", 0, 4)
+
+
+def test_the_top_features_are_chosen_without_predicting_every_point(spark, learnable_data, monkeypatch):
+    predict = TabularModel.predict
+
+    def predict_users(self, rows, name):
+        assert "point_no" not in rows.columns
+        return predict(self, rows, name)
+
+    monkeypatch.setattr(TabularModel, "predict", predict_users)
+    top = subscribers.top_features(spark, learnable_data, top=3, learner=Boosting(trees=2, depth=3))
+    assert tuples(top.select("importance_rank", "feature").distinct(), "importance_rank") == [(1,), (2,), (3,)]
