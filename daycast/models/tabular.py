@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from daycast.functions.expressions import as_column
 from daycast.functions.numeric import finite
+from daycast.models.packed_boosting import bin_thresholds, can_pack, fit_packed
 from daycast.operators.encoding import SCALING_SCHEMA
 from daycast.operators.rows import constant_table
-from daycast.storage import checkpoint, exists
+from daycast.storage import checkpoint, exists, scratch_tables
 
 # Stands for a missing feature. Counts and codes start at 0, so a tree can split it off.
 MISSING = -1.0
@@ -25,6 +26,13 @@ Scaling = tuple[tuple[str, float | None, float | None], ...]
 _ROWS_OF_A_LONE_TASK = 4_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
+# Boosted regressors are fitted on packed rows from this many on. With fewer, MLlib's shorter jobs are quicker.
+PACKING_SETTING = "spark.daycast.minPackedRows"
+DEFAULT_MIN_PACKED_ROWS = 500_000
+# Every task sends its own histograms, so beyond this many the tasks grow in size first.
+_PACKED_TASKS = 24
+_MAX_PACKED_ROWS_PER_TASK = 3_000_000
+
 _FEATURES, _TARGET, _WEIGHT, _OUTPUT = "_features", "_target", "_weight", "_output"
 _OUTPUT_PARAMS = ("predictionCol", "rawPredictionCol", "probabilityCol")
 
@@ -105,19 +113,40 @@ def fit_tabular(
     A learner's sampling follows the layout of its rows. They are therefore laid out by their unique ``keys`` and
     their number alone, so that neither their arrival nor the size of the cluster changes the model.
     """
-    columns = {_FEATURES: _feature_vector(features, scaling), _TARGET: as_column(target).cast("float").cast("double")}
-    settings = {learner.getParam("featuresCol"): _FEATURES, learner.getParam("labelCol"): _TARGET}
+    inputs = {f"{_FEATURES}_{number}": column for number, column in enumerate(_inputs(features, scaling))}
+    outcomes = {_TARGET: as_column(target).cast("float")}
     if weight is not None:
-        columns[_WEIGHT] = as_column(weight).cast("double")
-        settings[learner.getParam("weightCol")] = _WEIGHT
+        outcomes[_WEIGHT] = as_column(weight).cast("double")
+    rows = df.withColumns(inputs | outcomes).select(*keys, *inputs, *outcomes)
+    if not can_pack(learner):
+        return TabularModel(tuple(features), _fit_vectors(learner, checkpoint(rows), list(inputs), keys), scaling)
 
-    rows = checkpoint(df.withColumns(columns).select(*keys, *columns))
-    laid_out = rows.repartition(_task_count(rows), *keys).sortWithinPartitions(*keys).drop(*keys)
-    return TabularModel(tuple(features), learner.fit(laid_out, settings), scaling)
+    with scratch_tables(df.sparkSession, release_shuffles=False) as store:
+        rows, many = store(rows), int(df.sparkSession.conf.get(PACKING_SETTING, str(DEFAULT_MIN_PACKED_ROWS)))
+        fit = _fit_blocks if rows.count() >= many else _fit_vectors
+        return TabularModel(tuple(features), fit(learner, rows, list(inputs), keys), scaling)
 
 
-def _task_count(rows: DataFrame) -> int:
+def _fit_vectors(learner: Estimator, rows: DataFrame, inputs: Sequence[str], keys: Sequence[str]) -> Model:
+    columns = {_FEATURES: array_to_vector(F.array(*inputs)), _TARGET: F.col(_TARGET).cast("double")}
+    settings = {learner.getParam("featuresCol"): _FEATURES, learner.getParam("labelCol"): _TARGET}
+    if _WEIGHT in rows.columns:
+        settings[learner.getParam("weightCol")] = _WEIGHT
+    return learner.fit(_laid_out(rows, _task_count(rows.count()), keys).withColumns(columns).drop(*inputs), settings)
+
+
+def _fit_blocks(learner: Estimator, rows: DataFrame, inputs: Sequence[str], keys: Sequence[str]) -> Model:
     count = rows.count()
+    tasks = min(_task_count(count), _PACKED_TASKS * math.ceil(count / (_PACKED_TASKS * _MAX_PACKED_ROWS_PER_TASK)))
+    thresholds = bin_thresholds(rows, inputs, _WEIGHT if _WEIGHT in rows.columns else None, keys, learner.getMaxBins())
+    return fit_packed(learner, _laid_out(rows, tasks, keys), thresholds)
+
+
+def _laid_out(rows: DataFrame, tasks: int, keys: Sequence[str]) -> DataFrame:
+    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys).drop(*keys)
+
+
+def _task_count(count: int) -> int:
     if count == 0:
         raise ValueError("There are no rows to fit a model on.")
     return math.ceil(max(math.sqrt(count / _ROWS_OF_A_LONE_TASK), count / _MAX_ROWS_PER_TASK))

@@ -5,6 +5,7 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import SparkSession
 
 from daycast.storage import new_folder, write_file
@@ -32,6 +33,10 @@ class Node(NamedTuple):
     threshold: float | None = None
     left: int = _NONE
     right: int = _NONE
+    gain: float = 0.0
+    impurity: float = 0.0
+    sums: tuple[float, float, float] = (0.0, 0.0, 0.0)
+    rows: int = 0
 
     @property
     def is_leaf(self) -> bool:
@@ -53,21 +58,40 @@ def as_mllib_classifier(
     spark: SparkSession, trees: Sequence[Tree], features: int, learning_rate: float
 ) -> GBTClassificationModel:
     """A model that scores, saves and loads like a fitted one. It has no impurities, and so no importances."""
+    nodes, kind = [list(_in_preorder(tree)) for tree in trees], "classification.GBTClassificationModel"
+    return GBTClassificationModel.load(_write_model(spark, kind, nodes, features, learning_rate))
 
+
+def as_mllib_regressor(
+    spark: SparkSession, trees: Sequence[Sequence[Node]], features: int, learning_rate: float
+) -> GBTRegressionModel:
+    """A model that predicts, saves and loads like a fitted one."""
+
+    def record(number: int, node: Node) -> tuple:
+        split = node.feature, [] if node.is_leaf else [node.threshold], _NONE
+        return number, node.value, node.impurity, list(node.sums), node.rows, node.gain, node.left, node.right, split
+
+    nodes = [[record(number, node) for number, node in enumerate(tree)] for tree in trees]
+    return GBTRegressionModel.load(_write_model(spark, "regression.GBTRegressionModel", nodes, features, learning_rate))
+
+
+def _write_model(
+    spark: SparkSession, model_kind: str, trees: Sequence[Sequence[tuple]], features: int, learning_rate: float
+) -> str:
     def description(kind: str, **details: int) -> str:
         header = {"class": f"org.apache.spark.ml.{kind}", "timestamp": 0, "sparkVersion": spark.version, "uid": "joint"}
         return json.dumps({**header, "paramMap": {}, "defaultParamMap": {"impurity": "variance"}, **details})
 
     path = new_folder(spark, "trees")
-    whole = description("classification.GBTClassificationModel", numFeatures=features, numTrees=len(trees))
+    whole = description(model_kind, numFeatures=features, numTrees=len(trees))
     write_file(spark, f"{path}/metadata/part-00000", whole.encode())
     single = description("regression.DecisionTreeRegressionModel")
     weights = [(number, single, learning_rate if number else 1.0) for number in range(len(trees))]
-    nodes = [(number, node) for number, tree in enumerate(trees) for node in _in_preorder(tree)]
+    nodes = [(number, node) for number, tree in enumerate(trees) for node in tree]
     tables = {"treesMetadata": (weights, "treeID int, metadata string, weights double"), "data": (nodes, _NODES)}
     for name, (rows, schema) in tables.items():
         spark.createDataFrame(rows, schema).write.parquet(f"{path}/{name}")
-    return GBTClassificationModel.load(path)
+    return path
 
 
 def _in_preorder(tree: Tree, position: int = 0, number: int = 0) -> Iterator[tuple]:

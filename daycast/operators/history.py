@@ -10,7 +10,7 @@ from daycast.columns import DATE, SALES
 from daycast.functions.numeric import finite, total
 from daycast.operators import panel
 from daycast.operators.joins import broadcast_if_small
-from daycast.storage import checkpoint
+from daycast.storage import checkpoint, stored
 
 
 class SalesHistory:
@@ -38,7 +38,7 @@ class SalesHistory:
 
     @cached_property
     def _daily(self) -> DataFrame:
-        return checkpoint(panel.daily_means(self.rows, extra=[total(SALES).alias("volume")]).drop("n_rows"))
+        return stored(panel.daily_means(self.rows, extra=[total(SALES).alias("volume")]).drop("n_rows"))
 
     @cached_property
     def dates(self) -> DataFrame:

@@ -28,7 +28,7 @@ from daycast.plans.sales import sales_history
 from daycast.session import run_together
 from daycast.sources.outputs import Outputs
 from daycast.sources.tables import read_table
-from daycast.storage import checkpoint
+from daycast.storage import checkpoint, stored
 
 TRAIN_END = date(2017, 5, 31)
 VAL_START = date(2017, 6, 1)
@@ -133,7 +133,7 @@ def trend_model_search(
     on all days, as ``category_model`` with its ``sales_tiers``, for the ``reuse_dir`` of ``hybrid_forecast``.
     """
     outputs, history = Outputs(spark, output_dir), sales_history(spark, input_dir)
-    design, candidates = checkpoint(_split_design(history, train_end, val_start)), candidates or named_stages(orders)
+    design, candidates = stored(_split_design(history, train_end, val_start)), candidates or named_stages(orders)
 
     def backtest(name: str) -> DataFrame:
         model = fit_hybrid(design.where(F.col(SPLIT) == "train"), learner, candidates[name])

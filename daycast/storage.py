@@ -4,7 +4,7 @@ import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from functools import partial
 from urllib.parse import urlparse
 
@@ -90,9 +90,9 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def _write_table(df: DataFrame, parent: str) -> DataFrame:
+def _write_table(df: DataFrame, parent: str, release_shuffles: bool = True) -> DataFrame:
     spark, path = df.sparkSession, f"{parent}/table-{uuid.uuid4().hex}"
-    with with_setting(spark, _RELEASE_SHUFFLES, "true"):
+    with with_setting(spark, _RELEASE_SHUFFLES, "true") if release_shuffles else nullcontext():
         df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -106,11 +106,14 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Store]:
-    """Offer ``stored`` for tables that only a block needs. They go into a new folder, which ends with the block."""
+def scratch_tables(spark: SparkSession, release_shuffles: bool = True) -> Iterator[Store]:
+    """Offer ``stored`` for tables that only a block needs. They go into a new folder, which ends with the block.
+
+    Releasing shuffles is a setting of the whole session, so work that runs beside other work should do without.
+    """
     folder = new_folder(spark, "scratch")
     try:
-        yield partial(_write_table, parent=folder)
+        yield partial(_write_table, parent=folder, release_shuffles=release_shuffles)
     finally:
         file_system, location = _on_file_system(spark, folder)
         file_system.delete(location, True)
