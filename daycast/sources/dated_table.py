@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daycast.columns import DATE
+from daycast.operators.rows import last_row_per_key
 from daycast.sources.outputs import REVISION, UpsertTable
 
 OUTCOME = "outcome"
 
+_QUARTER = "_quarter"
+
 
 @dataclass(frozen=True)
 class DatedTable:
@@ -20,16 +23,24 @@ class DatedTable:
 
     So each date lives in exactly one revision, which a small manifest names. A merge reads and shuffles only the
     dates of its delivery, and reading the table shuffles nothing. ``keys`` must include the date.
+
+    A quarter's rows that agree in the keys of ``together`` are stored in the same file, so that aggregates over the
+    other keys or over the days shrink them before a shuffle.
     """
 
     path: str
     keys: Sequence[str]
     schema: str
+    together: Sequence[str] = ()
 
     def has_revision(self, spark: SparkSession, revision: int) -> bool:
         """Whether a merge of this revision has run to its end."""
         return self._manifest.has_revision(spark, revision)
 
+    def last_rows(self, rows: DataFrame, order: str) -> DataFrame:
+        """Each key's last row by ``order``, laid out for ``merge``."""
+        return last_row_per_key(self._gathered(rows), [*self.keys, _QUARTER], order).drop(_QUARTER)
+
     def merge(self, rows: DataFrame, revision: int) -> None:
         """Replace or add ``rows``, one per key. Revisions must rise, and the last may be repeated after a stop."""
         spark = rows.sparkSession
@@ -42,7 +53,7 @@ class DatedTable:
             figures = [F.max_by(name, "delivered").alias(name) for name in rows.columns if name not in self.keys]
             outcome = F.when(F.min("delivered"), "inserted").when(F.max("delivered"), "updated").alias(OUTCOME)
             both = before.unionByName(rows.withColumn("delivered", F.lit(True)))
-            rows = both.groupBy(*self.keys).agg(*figures, outcome)
+            rows = self._gathered(both).groupBy(*self.keys, _QUARTER).agg(*figures, outcome).drop(_QUARTER)
         # In date order, Parquet's statistics let a later merge skip the other dates.
         written = self._rows.upsert(rows.sortWithinPartitions(DATE), revision)
         self._manifest.upsert(written.select(DATE).distinct(), revision)
@@ -61,6 +72,9 @@ class DatedTable:
 
         return reduce(DataFrame.unionByName, (part(*home) for home in homes.collect() or [(0, [])]))
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_QUARTER, F.trunc(DATE, "quarter")).repartition(*(self.together or self.keys), _QUARTER)
+
     @property
     def _rows(self) -> UpsertTable:
         return UpsertTable(self.path, self.keys)

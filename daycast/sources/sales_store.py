@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from daycast.columns import CATEGORY, DATE, LINE_ID, PROMOTION, ROW_ID, SALES, STORE
 from daycast.functions.numeric import finite
-from daycast.operators.rows import last_row_per_key
 from daycast.sources.csv_lines import rejected_lines, valid_rows
 from daycast.sources.dated_table import DatedTable
 from daycast.sources.deliveries import check_sales_lines
@@ -45,17 +44,20 @@ class SalesDelivery:
 
     def merge_into_history(self, initial: DataFrame) -> DataFrame:
         """Upsert the train rows into ``stored_sales``, which starts as ``initial``, and return that table."""
-        table = DatedTable(self.outputs.path("stored_sales"), _KEYS, f"{_KEY_SCHEMA}, {SALES} double, {PROMOTION} int")
+        table = self._table("stored_sales", f"{SALES} double, {PROMOTION} int")
         return self._merge(table, initial, "train", [finite(SALES).alias(SALES), PROMOTION])
 
     def merge_into_plan(self, initial: DataFrame) -> DataFrame:
         """Upsert the test rows into ``stored_plan``, which starts as ``initial``, and return that table."""
-        table = DatedTable(self.outputs.path("stored_plan"), _KEYS, f"{_KEY_SCHEMA}, {PROMOTION} int")
+        table = self._table("stored_plan", f"{PROMOTION} int")
         return self._merge(table, initial, "test", [PROMOTION])
 
+    def _table(self, name: str, figures: str) -> DatedTable:
+        return DatedTable(self.outputs.path(name), _KEYS, f"{_KEY_SCHEMA}, {figures}", together=[CATEGORY])
+
     def _merge(self, table: DatedTable, initial: DataFrame, dataset: str, figures: list) -> DataFrame:
         spark, delivered = self.outputs.spark, self.rows.where(F.col("dataset") == dataset)
         for revision, rows, order in ((0, initial, ROW_ID), (self.number, delivered, LINE_ID)):
             if not table.has_revision(spark, revision):
-                table.merge(last_row_per_key(rows, _KEYS, order).select(*_KEYS, *figures), revision)
+                table.merge(table.last_rows(rows, order).select(*_KEYS, *figures), revision)
         return table.read(spark, self.number)
