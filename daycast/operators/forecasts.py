@@ -35,9 +35,17 @@ def in_period_of(df: DataFrame, forecasts: DataFrame) -> DataFrame:
 
 
 def with_category_forecast(df: DataFrame, forecasts: DataFrame, parts: Sequence[str] = ()) -> DataFrame:
-    """Keep the rows whose category and day have a forecast, and add it with any of its ``parts``."""
+    """Keep the rows whose category and day have a forecast, and add it with any of its ``parts``.
+
+    The join key is the category and a span of 32 days, and testing the day as a range keeps it out of that key. So a
+    shuffle leaves a series' neighbouring days in one task, where an aggregate over time can shrink them.
+    """
     lookup = broadcast_if_small(forecasts.select(CATEGORY, DATE, *parts, CATEGORY_FORECAST).dropna())
-    return in_period_of(df, lookup).join(lookup, [CATEGORY, DATE]).select(*df.columns, *parts, CATEGORY_FORECAST)
+    listed = lookup.withColumnsRenamed({CATEGORY: "_category", DATE: "_date"})
+    span, listed_span = (F.shiftright(F.unix_date(day), 5) for day in (DATE, "_date"))
+    same_day = (span == listed_span) & F.col(DATE).between(F.col("_date"), F.col("_date"))
+    paired = in_period_of(df, lookup).join(listed, (F.col(CATEGORY) == F.col("_category")) & same_day)
+    return paired.select(*df.columns, *parts, CATEGORY_FORECAST)
 
 
 def store_residuals(history: DataFrame, forecasts: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from daycast.operators import forecasts
 from daycast.plans import deliveries
-from tests.support import csv_file, sale, write_tables
+from tests.support import csv_file, sale, table, tuples, write_tables
 
 
 def test_a_merge_keeps_a_quarter_of_a_category_in_one_file(spark, as_if_large, tmp_path):
@@ -13,3 +14,16 @@ def test_a_merge_keeps_a_quarter_of_a_category_in_one_file(spark, as_if_large, t
     assert deliveries.merge_sales_delivery(spark, folder, str(tmp_path / "out")).count() == len(history)
     rows = spark.read.parquet(f"{tmp_path}/out/stored_sales")
     assert rows.select("revision", "sku_category", F.input_file_name()).distinct().count() == 2 * 6
+
+
+def with_forecasts(spark):
+    """Two stores' sales on twenty days, of which the last has no forecast."""
+    history = table(spark, "sales_history", [sale(no, float(no), store) for no in range(20) for store in (1, 2)])
+    planned = history.where("store_id = 1 AND sales < 19").withColumn("category_forecast", F.col("sales") + 0.5)
+    return forecasts.store_residuals(history, planned)
+
+
+def test_neighbouring_days_meet_their_forecasts_in_the_same_task(spark, as_if_large):
+    rows = tuples(with_forecasts(spark).select("residual", F.spark_partition_id()))
+    assert [residual for residual, _ in rows] == [0.5] * 38
+    assert len({task for _, task in rows}) <= 2
