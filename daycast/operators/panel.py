@@ -63,6 +63,13 @@ def daily_means(df: DataFrame, keys: Sequence[str] = (CATEGORY,), extra: Sequenc
     return df.groupBy(*keys, DATE).agg(F.count("*").alias("n_rows"), *means, *extra)
 
 
+def store_coverage(df: DataFrame) -> DataFrame:
+    """``n_stores``, the distinct stores per category and day. Up to 64 of them share a row of the shuffle, as bits."""
+    bits = F.bit_or(F.expr(f"shiftleft(1L, int({STORE} & 63))")).alias("stores")
+    words = df.groupBy(CATEGORY, DATE, F.shiftright(STORE, 6)).agg(bits)
+    return words.groupBy(CATEGORY, DATE).agg(F.zeroifnull(F.sum(F.bit_count("stores"))).alias("n_stores"))
+
+
 def sales_tiers(df: DataFrame, amount: str = SALES) -> DataFrame:
     """Each category's total sales and its quartile, 0 to 3, among all categories."""
     totals = checkpoint(sales_totals(df, [CATEGORY], amount).drop("n_rows"))

@@ -180,10 +180,10 @@ def covariate_backtest(
     each category's errors for both forecasts.
     """
     history = sales_history(spark, input_dir)
-    coverage = history.rows.groupBy(CATEGORY, DATE).agg(F.count_distinct(STORE).alias("n_stores"))
+    coverage = panel.store_coverage(history.rows)
     planned = _planner_forecasts(spark, input_dir).withColumnRenamed(CATEGORY_FORECAST, "planned")
     plain, further = _split_design(history, train_end, val_start), map(spark.read.parquet, covariate_tables)
-    design = checkpoint(reduce(panel.with_covariates, [coverage, planned, *further], plain))
+    design = stored(reduce(panel.with_covariates, [coverage, planned, *further], plain))
     covariates = design.columns[len(plain.columns) :]
 
     fit = partial(fit_hybrid, design.where(F.col(SPLIT) == "train"), learner, Polynomial(order))

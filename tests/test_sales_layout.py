@@ -2,9 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from daycast.operators import forecasts
+from daycast.operators import forecasts, panel
 from daycast.plans import deliveries
-from tests.support import csv_file, sale, table, tuples, write_tables
+from tests.support import csv_file, day, sale, table, tuples, write_tables
 
 
 def test_a_merge_keeps_a_quarter_of_a_category_in_one_file(spark, as_if_large, tmp_path):
@@ -27,3 +27,9 @@ def test_neighbouring_days_meet_their_forecasts_in_the_same_task(spark, as_if_la
     rows = tuples(with_forecasts(spark).select("residual", F.spark_partition_id()))
     assert [residual for residual, _ in rows] == [0.5] * 38
     assert len({task for _, task in rows}) <= 2
+
+
+def test_store_coverage_counts_each_store_once_whatever_its_id(spark):
+    stores = [0, 1, 1, 31, 32, 63, 64, -1, -64, -65, 2**63 - 1, -(2**63), None]
+    rows = table(spark, "sales_history", [*(sale(0, None, store) for store in stores), sale(1, 1.0, None)])
+    assert tuples(panel.store_coverage(rows)) == [(1, day(0), 11), (1, day(1), 0)]
