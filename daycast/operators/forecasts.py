@@ -16,6 +16,7 @@ from daycast.functions.numeric import finite, is_finite
 from daycast.operators.joins import broadcast_if_small
 from daycast.operators.ordering import with_row_number
 from daycast.operators.panel import PAIR
+from daycast.storage import stored
 
 CATEGORY_FORECAST = "category_forecast"
 STORE_OFFSET = "store_offset"
@@ -40,7 +41,7 @@ def with_category_forecast(df: DataFrame, forecasts: DataFrame, parts: Sequence[
     The join key is the category and a span of 32 days, and testing the day as a range keeps it out of that key. So a
     shuffle leaves a series' neighbouring days in one task, where an aggregate over time can shrink them.
     """
-    lookup = broadcast_if_small(forecasts.select(CATEGORY, DATE, *parts, CATEGORY_FORECAST).dropna())
+    lookup = broadcast_if_small(forecasts.select(CATEGORY, DATE, *parts, CATEGORY_FORECAST).dropna(), stored)
     listed = lookup.withColumnsRenamed({CATEGORY: "_category", DATE: "_date"})
     span, listed_span = (F.shiftright(F.unix_date(day), 5) for day in (DATE, "_date"))
     same_day = (span == listed_span) & F.col(DATE).between(F.col("_date"), F.col("_date"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daycast.session import ALWAYS_SPLIT_HOT_KEYS
-from daycast.storage import checkpoint
+from daycast.storage import Store, checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.daycast.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -15,13 +15,13 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _BYTES_PER_VALUE = 8
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+def broadcast_if_small(lookup: DataFrame, store: Store = checkpoint) -> DataFrame:
     """Compute a lookup once, measure it, and mark it for broadcast only if it is under the limit.
 
     A larger lookup is left to a shuffle join, in which adaptive execution splits hot keys. Unless the session has
     decided otherwise, it is told to do so even where a following aggregate must then shuffle again.
     """
-    settings, lookup = lookup.sparkSession.conf, checkpoint(lookup)
+    settings, lookup = lookup.sparkSession.conf, store(lookup)
     if _size_in_bytes(lookup) <= int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))):
         return F.broadcast(lookup)
     settings.set(ALWAYS_SPLIT_HOT_KEYS, settings.get(ALWAYS_SPLIT_HOT_KEYS, "true"))

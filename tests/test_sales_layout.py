@@ -33,3 +33,8 @@ def test_store_coverage_counts_each_store_once_whatever_its_id(spark):
     stores = [0, 1, 1, 31, 32, 63, 64, -1, -64, -65, 2**63 - 1, -(2**63), None]
     rows = table(spark, "sales_history", [*(sale(0, None, store) for store in stores), sale(1, 1.0, None)])
     assert tuples(panel.store_coverage(rows)) == [(1, day(0), 11), (1, day(1), 0)]
+
+
+def test_category_forecasts_are_looked_up_in_a_compressed_table(spark):
+    files = with_forecasts(spark).inputFiles()
+    assert files and all(name.endswith(".parquet") for name in files)
