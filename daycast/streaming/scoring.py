@@ -24,7 +24,7 @@ from daycast.operators.ordering import scan_in_order
 from daycast.operators.rows import constant_table
 from daycast.operators.user_features import assemble_features, with_known_user
 from daycast.sources.outputs import Outputs, UpsertTable
-from daycast.storage import checkpoint
+from daycast.storage import Store, scratch_tables
 from daycast.streaming.history import DAY, DayLog, UserRecords, split_batch, with_index
 from daycast.streaming.sinks import for_each_batch
 
@@ -91,7 +91,11 @@ def score_closed_days(
     is_first_day = all_of(cleaning_rules().values())
 
     def score(batch: DataFrame, batch_no: int) -> None:
-        spark, (arrivals, users) = batch.sparkSession, split_batch(batch, only=is_first_day)
+        with scratch_tables(batch.sparkSession, release_shuffles=False) as store:
+            score_through(store, batch, batch_no)
+
+    def score_through(store: Store, batch: DataFrame, batch_no: int) -> None:
+        spark, (arrivals, users) = batch.sparkSession, split_batch(batch, only=is_first_day, store=store)
         before = _clock_before(spark, clocks, batch_no)
         now = max(before, _time_reached(arrivals, quorum))
         clocks.upsert(constant_table(spark, [(now,)], "minute bigint"), batch_no)
@@ -99,12 +103,13 @@ def score_closed_days(
         first_day = arrivals.where(is_first_day).drop(DAY)
         proposed = _closing_times(first_day, before, grace_minutes)
         known = closing_times.previous(proposed, users, batch_no)
-        closing = checkpoint(known.unionByName(proposed.join(known, USER, "left_anti")))
+        both = proposed.withColumnRenamed("closes_at", "proposed").join(known, USER, "left")
+        closing = store(both.select(USER, F.coalesce("closes_at", "proposed").alias("closes_at")))
         closing_times.store(closing, users, batch_no)
 
         timed, is_late = first_day.join(closing, USER), F.col("closes_at") <= before
         late_events_table(outputs).upsert(timed.where(is_late).select(*events.columns), batch_no)
-        due = checkpoint(WaitingRoom(outputs).exchange(timed.where(~is_late), before, now, batch_no))
+        due = store(WaitingRoom(outputs).exchange(timed.where(~is_late), before, now, batch_no))
         if not batch_no or not due.isEmpty():
             decided = model.decide(assemble_features(due, tiers).select(USER, *model.classifier.features))
             user_scores_table(outputs).upsert(decided, batch_no)
