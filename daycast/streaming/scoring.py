@@ -107,9 +107,9 @@ def score_closed_days(
         closing = store(both.select(USER, F.coalesce("closes_at", "proposed").alias("closes_at")))
         closing_times.store(closing, users, batch_no)
 
-        timed, is_late = first_day.join(closing, USER), F.col("closes_at") <= before
+        timed, is_late = store(first_day.join(closing, USER)), F.col("closes_at") <= before
         late_events_table(outputs).upsert(timed.where(is_late).select(*events.columns), batch_no)
-        due = store(WaitingRoom(outputs).exchange(timed.where(~is_late), before, now, batch_no))
+        due = WaitingRoom(outputs).exchange(timed.where(~is_late), before, now, batch_no)
         if not batch_no or not due.isEmpty():
             decided = model.decide(assemble_features(due, tiers).select(USER, *model.classifier.features))
             user_scores_table(outputs).upsert(decided, batch_no)
