@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daycast.columns import DATE
-from daycast.operators.rows import last_row_per_key
 from daycast.sources.outputs import REVISION, UpsertTable
 
 OUTCOME = "outcome"
@@ -37,10 +36,6 @@ class DatedTable:
         """Whether a merge of this revision has run to its end."""
         return self._manifest.has_revision(spark, revision)
 
-    def last_rows(self, rows: DataFrame, order: str) -> DataFrame:
-        """Each key's last row by ``order``, laid out for ``merge``."""
-        return last_row_per_key(self._gathered(rows), [*self.keys, _QUARTER], order).drop(_QUARTER)
-
     def merge(self, rows: DataFrame, revision: int) -> None:
         """Replace or add ``rows``, one per key. Revisions must rise, and the last may be repeated after a stop."""
         spark = rows.sparkSession
@@ -53,9 +48,11 @@ class DatedTable:
             figures = [F.max_by(name, "delivered").alias(name) for name in rows.columns if name not in self.keys]
             outcome = F.when(F.min("delivered"), "inserted").when(F.max("delivered"), "updated").alias(OUTCOME)
             both = before.unionByName(rows.withColumn("delivered", F.lit(True)))
-            rows = self._gathered(both).groupBy(*self.keys, _QUARTER).agg(*figures, outcome).drop(_QUARTER)
+            rows = self._gathered(both).groupBy(*self.keys, _QUARTER).agg(*figures, outcome)
+        else:
+            rows = self._gathered(rows)
         # In date order, Parquet's statistics let a later merge skip the other dates.
-        written = self._rows.upsert(rows.sortWithinPartitions(DATE), revision)
+        written = self._rows.upsert(rows.drop(_QUARTER).sortWithinPartitions(DATE), revision)
         self._manifest.upsert(written.select(DATE).distinct(), revision)
 
     def read(self, spark: SparkSession, revision: int, dates: Sequence[date] | None = None) -> DataFrame:
