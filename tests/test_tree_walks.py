@@ -60,3 +60,14 @@ def test_the_top_features_are_chosen_without_predicting_every_point(spark, learn
     monkeypatch.setattr(TabularModel, "predict", predict_users)
     top = subscribers.top_features(spark, learnable_data, top=3, learner=Boosting(trees=2, depth=3))
     assert tuples(top.select("importance_rank", "feature").distinct(), "importance_rank") == [(1,), (2,), (3,)]
+
+
+def test_each_task_gets_one_block_of_similar_rows_even_if_most_rows_are_equal(spark, model):
+    block_rows = 4000
+    count = block_rows * spark.sparkContext.defaultParallelism
+    values = "if(id % 3 = 0, hash(id), 0) a", "1 b", "1 c", "1 unused"
+    rows = spark.range(count).selectExpr(f"string(id) {KEY}", *values)
+    spread = shapley._similar_rows_together(model, rows, KEY, block_rows)
+    by_task = spread.selectExpr("spark_partition_id() task", "_inputs[0] a").toPandas().groupby("task").a
+    assert by_task.size().sum() == count and by_task.size().max() <= block_rows
+    assert (by_task.max().to_numpy()[:-1] <= by_task.min().to_numpy()[1:]).all()
